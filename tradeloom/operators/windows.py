@@ -167,7 +167,7 @@ def ordered_scan(
     return joined.select(*out)
 
 
-def _join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on columns that may hold NULL, with NULL matching NULL; keeps the left's key columns."""
     lk, lnames = null_safe_keys(left, keys, "_jl")
     rk, rnames = null_safe_keys(right, keys, "_jl")
@@ -240,7 +240,7 @@ def rank_within(
         o = F.col(value).asc_nulls_last() if nulls_last else F.col(value).asc_nulls_first()
     rows = ordered_scan(df, by, [o, *tie_break], row_number="_rn", group_size="_n", chunks=chunks)
     ranks = value_ranks(df, by, value, descending=descending, nulls_last=nulls_last, chunks=chunks)
-    j = _join_on_keys(rows, ranks, [*by, value])
+    j = join_on_keys(rows, ranks, [*by, value])
     n = F.col("_n")
     return j.select(
         *df.columns,
@@ -280,7 +280,7 @@ def with_group_stats(df: DataFrame, by: Sequence[str], aggs: Sequence[Column]) -
     join back is broadcast by adaptive execution when the per-group table is small and
     split by its skew-join handling when one group is hot.
     """
-    return _join_on_keys(df, group_stats(df, by, aggs), by)
+    return join_on_keys(df, group_stats(df, by, aggs), by)
 
 
 def compare_to_group(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -355,6 +355,6 @@ def range_totals(
         *by, F.col(position), F.col("_c").alias(count_name), F.col("_s").alias(sum_name)
     )
     all_bands = bands.unionByName(null_bands.select(*bands.columns))
-    j = _join_on_keys(df, all_bands, [*by, position])
+    j = join_on_keys(df, all_bands, [*by, position])
     cols = [*df.columns, count_name] + ([sum_name] if value else [])
     return j.select(*cols)
