@@ -135,9 +135,10 @@ def spread_hot_keys(df: DataFrame, key: str, n: int, salt_from: str, out: str =
     total = df.select(F.count(F.lit(1))).scalar()
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     hot = counts.where(F.col("_rows") * F.lit(n) > total).select(
-        key, F.least(F.lit(n), F.ceil(F.col("_rows") * F.lit(n) / total)).cast("int").alias("_slots")
+        F.col(key).alias("_hot_key"),
+        F.least(F.lit(n), F.ceil(F.col("_rows") * F.lit(n) / total)).cast("int").alias("_slots"),
     )
-    joined = df.join(F.broadcast(hot), on=df[key].eqNullSafe(hot[key]), how="left").drop(hot[key])
+    joined = df.join(F.broadcast(hot), on=F.col(key).eqNullSafe(F.col("_hot_key")), how="left").drop("_hot_key")
     base = F.pmod(F.hash(F.col(key)), F.lit(n))
     slot = F.pmod(F.xxhash64(F.col(salt_from)), F.coalesce(F.col("_slots"), F.lit(1)).cast("bigint"))
     placed = joined.withColumn(out, F.pmod(base + slot, F.lit(n)).cast("int")).drop("_slots")
