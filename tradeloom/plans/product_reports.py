@@ -24,7 +24,11 @@ from tradeloom.operators.windows import (
 )
 from tradeloom.session import read_table
 
-REVENUE_ORDER = [F.col("revenue").desc_nulls_last(), F.col("product").asc_nulls_last()]
+
+
+def revenue_order() -> list:
+    """Revenue descending with NULL last, then product ascending with NULL last."""
+    return [F.col("revenue").desc_nulls_last(), F.col("product").asc_nulls_last()]
 
 
 def products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,7 +93,7 @@ SELECT category, product, revenue, CAST(pos AS INTEGER) AS position FROM (
 
 def first_rows(df: DataFrame, n: int = 2) -> DataFrame:
     top = top_n_per_group(
-        df.where(F.col("revenue").isNotNull()), ["category"], REVENUE_ORDER, n, ties="row_number", out="position"
+        df.where(F.col("revenue").isNotNull()), ["category"], revenue_order(), n, ties="row_number", out="position"
     )
     return top.select("category", "product", "revenue", F.col("position").cast("int"))
 
@@ -130,7 +134,7 @@ WINDOW w AS (PARTITION BY category ORDER BY revenue DESC NULLS LAST, product ASC
 
 def neighbours(df: DataFrame, chunks: int | None = None) -> DataFrame:
     scanned = ordered_scan(
-        df, ["category"], REVENUE_ORDER, previous={"previous_revenue": "revenue"},
+        df, ["category"], revenue_order(), previous={"previous_revenue": "revenue"},
         following={"next_revenue": "revenue"}, row_number=None, chunks=chunks,
     )
     with_best = with_group_stats(
@@ -162,7 +166,7 @@ def running_revenue(df: DataFrame, chunks: int | None = None) -> DataFrame:
 
     The RANGE total is the running sum over distinct (category, revenue) values, joined back.
     """
-    rows = ordered_scan(df, ["category"], REVENUE_ORDER, sums={"running_rows": "revenue"}, row_number=None,
+    rows = ordered_scan(df, ["category"], revenue_order(), sums={"running_rows": "revenue"}, row_number=None,
                         chunks=chunks)
     values = df.groupBy("category", "revenue").agg(F.sum("revenue").alias("_value_sum"))
     peers = ordered_scan(
