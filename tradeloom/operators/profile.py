@@ -34,12 +34,26 @@ def _as_text(field: T.StructField, c: Column) -> Column:
     return c.cast("string")
 
 
+def _distinct_key(field: T.StructField) -> Column:
+    """A text form of a value that is equal exactly when the values are equal."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        c = c + F.lit(0.0).cast(field.dataType)
+    if isinstance(field.dataType, T.BinaryType):
+        return F.base64(c)
+    return c.cast("string")
+
+
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column: ``column_name, non_null, nulls, blanks, distinct_values, min_value, max_value``.
 
     Blanks are strings that are empty or white space only (0 for other types). Distinct values
     are exact. Min and max compare strings by UTF-8 bytes and other types by value, and are
-    reported as text. All columns are profiled in one aggregation pass.
+    reported as text.
+
+    Counts, minima and maxima come from one aggregation pass. Distinct values are counted from a
+    narrow (column, value) projection whose repeats collapse map-side, instead of one
+    ``count(DISTINCT ...)`` per column, which would copy every row once per column.
     """
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     aggs = []
@@ -54,7 +68,6 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
             F.count(c).alias(f"nn{i}"),
             F.sum(F.when(c.isNull(), 1).otherwise(0)).alias(f"nu{i}"),
             blank.cast("bigint").alias(f"bl{i}"),
-            F.count_distinct(c).alias(f"dv{i}"),
             F.min(c).alias(f"mn{i}"),
             F.max(c).alias(f"mx{i}"),
         ]
@@ -62,18 +75,29 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     rows = F.array(
         *[
             F.struct(
+                F.lit(i).alias("_i"),
                 F.lit(f.name).alias("column_name"),
                 F.col(f"nn{i}").cast("bigint").alias("non_null"),
                 F.coalesce(F.col(f"nu{i}"), F.lit(0)).cast("bigint").alias("nulls"),
                 F.coalesce(F.col(f"bl{i}"), F.lit(0)).cast("bigint").alias("blanks"),
-                F.col(f"dv{i}").cast("bigint").alias("distinct_values"),
                 _as_text(f, F.col(f"mn{i}")).alias("min_value"),
                 _as_text(f, F.col(f"mx{i}")).alias("max_value"),
             )
             for i, f in enumerate(fields)
         ]
     )
-    return one.select(F.inline(rows))
+    stats = one.select(F.inline(rows))
+    stacked = df.select(
+        F.inline(F.array(*[F.struct(F.lit(i).alias("_i"), _distinct_key(f).alias("_v")) for i, f in enumerate(fields)]))
+    ).where(F.col("_v").isNotNull())
+    distinct = stacked.distinct().groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_values"))
+    return (
+        stats.join(distinct, "_i", "left")
+        .select(
+            "column_name", "non_null", "nulls", "blanks",
+            F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"), "min_value", "max_value",
+        )
+    )
 
 
 def hot_values(df: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:

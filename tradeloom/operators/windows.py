@@ -14,7 +14,11 @@ into range *chunks* of bounded size:
 4. joining that table back adds the earlier chunks' totals, which gives exact results.
 
 Step 4's join keys equal step 2's partitioning, so the large side is not shuffled again.
-Steps 3 and 4 read one persisted copy of step 2's output, so both see the same chunks.
+Steps 3 and 4 read one persisted copy of step 2's output, so both see the same chunks. The
+copy lives in executor storage (memory, spilling to disk) until the session drops it or the
+caller unpersists it with ``spark.catalog.clearCache()`` after writing the result; an
+eager ``checkpoint()`` would also keep both branches consistent but was more than twice as
+slow per scan, since it writes and re-reads every projected row.
 Ties of the whole ordering stay in one chunk; only they bound a chunk's size.
 Top-n filters stay plain windows: Spark plans them as ``WindowGroupLimit``, which keeps
 only the leading rows of every group in each task before the shuffle.

@@ -498,13 +498,14 @@ FROM c LEFT JOIN vocabularies v ON v.kind = 'currency' AND v.value = c.currency
 
 def currency_mix(contracts_df: DataFrame, vocab: DataFrame) -> DataFrame:
     d = distinct_by_id(contracts_df, ["notional_currency"])
-    total = d.select(F.count(F.lit(1))).scalar()
     counted = d.groupBy(F.upper(strip("notional_currency")).alias("currency")).agg(
         F.count(F.lit(1)).alias("contracts")
     )
     weights = small_dimension(
         vocab.where(F.col("kind") == "currency").select(F.col("value").alias("currency"), F.col("weight"))
     )
+    # one row per currency: the total over that small table needs no second pass over the data
+    total = F.sum("contracts").over(Window.partitionBy())
     return counted.join(weights, "currency", "left").select(
         "currency",
         "contracts",
