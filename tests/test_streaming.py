@@ -65,7 +65,7 @@ def test_totals_do_not_double_count_after_restart(spark, landing):
     out, ckpt = scratch_path(spark, "t-totals"), scratch_path(spark, "t-totals-ckpt")
     for _ in range(2):
         cs.maintain_totals(cs.currency_day_totals(cs.contract_file_stream(spark, landing)), out, ckpt).awaitTermination()
-    assert spark.read.parquet(out).agg(F.sum("rows")).first()[0] == rows.count()
+    assert cs.latest_totals(spark, out).agg(F.sum("rows")).first()[0] == rows.count()
     _drop_file(spark, rows.limit(10), landing, "contracts-2.parquet")
     cs.maintain_totals(cs.currency_day_totals(cs.contract_file_stream(spark, landing)), out, ckpt).awaitTermination()
-    assert spark.read.parquet(out).agg(F.sum("rows")).first()[0] == rows.count() + 10
+    assert cs.latest_totals(spark, out).agg(F.sum("rows")).first()[0] == rows.count() + 10

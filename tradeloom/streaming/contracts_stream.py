@@ -8,6 +8,8 @@ repeats input. The ``(spark, tables_dir)`` jobs run the stream over the files pr
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,11 +70,16 @@ def currency_day_totals(stream: DataFrame) -> DataFrame:
 
 
 def maintain_totals(totals: DataFrame, output_path: str, checkpoint: str) -> StreamingQuery:
-    """Keep the complete totals table at ``output_path``; each micro-batch overwrites it with
-    the totals after that batch, which is idempotent when a batch is replayed on restart."""
+    """Publish the complete totals after every micro-batch under ``output_path``.
+
+    Each micro-batch writes its complete result to a new folder
+    ``epoch=<batch id>/attempt=<random>``; nothing is overwritten or deleted. A batch replayed
+    after a restart writes the same totals to another attempt folder, so readers that take any
+    attempt of the newest epoch (``latest_totals``) never count a row twice.
+    """
 
-    def publish(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+    def publish(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("errorifexists").parquet(f"{output_path}/epoch={epoch}/attempt=a{uuid.uuid4().hex}")
 
     return (
         totals.writeStream.outputMode("complete")
@@ -83,13 +90,22 @@ def maintain_totals(totals: DataFrame, output_path: str, checkpoint: str) -> Str
     )
 
 
+def latest_totals(spark: SparkSession, output_path: str) -> DataFrame:
+    """The totals of the newest published epoch (one complete attempt of it)."""
+    published = spark.read.parquet(output_path)
+    newest = published.select(F.max("epoch")).scalar()
+    latest = published.where(F.col("epoch") == newest)
+    one = latest.select(F.min("attempt")).scalar()
+    return latest.where(F.col("attempt") == one).drop("epoch", "attempt")
+
+
 def streaming_currency_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running totals of contracts and notional per currency and reporting day from the stream."""
     output = scratch_path(spark, "currency-day-totals")
     query = maintain_totals(currency_day_totals(contract_file_stream(spark, tables_dir)), output,
                             scratch_path(spark, "currency-day-checkpoint"))
     query.awaitTermination()
-    return spark.read.parquet(output).select("notional_currency", "day", "rows", "total_notional")
+    return latest_totals(spark, output).select("notional_currency", "day", "rows", "total_notional")
 
 
 def first_occurrences(stream: DataFrame, key: str = "id") -> DataFrame:
