@@ -13,7 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark import StorageLevel
+
 from tradeloom.operators.windows import ordered_scan
+from tradeloom.sources.dimensions import bounded_rows
 
 
 def hash_partition(df: DataFrame, keys: Sequence[str], n: int, out: str = "partition") -> DataFrame:
@@ -145,23 +148,68 @@ def spread_hot_keys(df: DataFrame, key: str, n: int, salt_from: str, out: str =
     return placed.repartitionById(n, F.col(out))
 
 
-def equal_depth_bounds(df: DataFrame, value: str, k: int, chunks: int | None = None) -> DataFrame:
+def equal_depth_bounds(
+    df: DataFrame, value: str, k: int, accuracy: int = 10_000, chunks: int | None = None
+) -> DataFrame:
     """Upper bounds that split the non-null values into ``k`` equally deep ranges.
 
     For j = 1..k-1, ``upper_bound`` is the smallest value v with at least j*n/k values <= v,
-    and ``rows_at_or_below`` counts the values <= v. Distinct values are counted map-side,
-    scanned in order with a skew-safe running count, and each bound is read where the running
-    count first reaches its depth; nothing passes through the Spark driver but the count n.
+    and ``rows_at_or_below`` counts the values <= v. The answer is exact without sorting all
+    values:
+
+    1. one aggregation gives n and approximate quantiles at j/k +- 2/accuracy; their rank error
+       is at most n/accuracy, so each exact bound lies between its two approximate values;
+    2. a second pass counts the values below each band and keeps only the values inside a band
+       (about 4/accuracy of the rows per bound);
+    3. a skew-safe running count over each band's distinct values finds the exact bound.
+
+    Only the count, the 2(k-1) sketch values, the k-1 counts below the bands and the k-1
+    result rows reach the Spark driver. The single value column is kept in executor storage
+    for the passes, so upstream work (such as de-duplication) runs once, and released before
+    returning.
     """
     k = int(k)
-    values = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
-    n = values.select(F.sum("_c")).scalar()
-    scanned = ordered_scan(values, [], [F.col(value).asc()], sums={"_cum": "_c"}, row_number=None, chunks=chunks)
-    first_j = F.floor((F.col("_cum") - F.col("_c")) * F.lit(k) / n) + 1
-    last_j = F.least(F.floor(F.col("_cum") * F.lit(k) / n), F.lit(k - 1))
-    hits = scanned.where(last_j >= first_j)
-    return hits.select(
-        F.explode(F.sequence(first_j.cast("int"), last_j.cast("int"))).alias("bound_no"),
-        F.col(value).alias("upper_bound"),
-        F.col("_cum").cast("bigint").alias("rows_at_or_below"),
+    margin = 2.0 / int(accuracy)
+    values = df.where(F.col(value).isNotNull()).select(F.col(value).alias("_v")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _equal_depth_from(values, df.schema[value].dataType, k, margin, accuracy, chunks)
+    finally:
+        values.unpersist()
+
+
+def _equal_depth_from(values: DataFrame, dtype, k: int, margin: float, accuracy: int, chunks: int | None) -> DataFrame:
+    probs = []
+    for j in range(1, k):
+        probs += [max(0.0, j / k - margin), min(1.0, j / k + margin)]
+    first = values.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", probs, int(accuracy)).alias("q")).first()
+    n = int(first["n"])
+    schema = T.StructType(
+        [T.StructField("bound_no", T.IntegerType()), T.StructField("upper_bound", dtype),
+         T.StructField("rows_at_or_below", T.LongType())]
+    )
+    spark = values.sparkSession
+    if n == 0 or k < 2:
+        return spark.createDataFrame([], schema)
+    bands = [(j, first["q"][2 * (j - 1)], first["q"][2 * (j - 1) + 1]) for j in range(1, k)]
+    below = values.agg(
+        *[F.sum(F.when(F.col("_v") < F.lit(lo), 1).otherwise(0)).alias(f"b{j}") for j, lo, _ in bands]
+    ).first()
+    inside = None
+    for j, lo, hi in bands:
+        band = values.where(F.col("_v").between(F.lit(lo), F.lit(hi))).select(F.lit(j).alias("bound_no"), "_v")
+        inside = band if inside is None else inside.unionByName(band)
+    distinct = inside.groupBy("bound_no", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    scanned = ordered_scan(distinct, ["bound_no"], [F.col("_v").asc()], sums={"_cum": "_c"}, row_number=None,
+                           chunks=chunks)
+    below_col = F.lit(0).cast("bigint")
+    needed = F.lit(0).cast("bigint")
+    for j, _, _ in bands:
+        below_col = F.when(F.col("bound_no") == j, F.lit(int(below[f"b{j}"] or 0))).otherwise(below_col)
+        needed = F.when(F.col("bound_no") == j, F.lit((j * n + k - 1) // k)).otherwise(needed)
+    at_or_below = below_col + F.col("_cum")
+    hit = (at_or_below >= needed) & (at_or_below - F.col("_c") < needed)
+    found = scanned.where(hit).select(
+        F.col("bound_no").cast("int"), F.col("_v").cast(dtype).alias("upper_bound"),
+        at_or_below.cast("bigint").alias("rows_at_or_below"),
     )
+    return spark.createDataFrame(bounded_rows(found, limit=k), schema)
