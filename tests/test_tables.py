@@ -141,3 +141,31 @@ def test_grow_to_target(spark, sf):
     report = loading.grow_to_target(spark, db, 350, 100, vocab).orderBy("batch_no").collect()
     assert [(r.batch_no, r.rows_before, r.rows_after) for r in report] == [(1, 100, 200), (2, 200, 300), (3, 300, 400)]
     assert loading.grow_to_target(spark, db, 350, 100, vocab).count() == 0
+
+
+def test_write_partitioned_modes(spark, contracts):
+    db, _ = scratch_database(spark, "t_modes")
+    write_partitioned(contracts, db, "c", ["execution_date"])
+    day = dt.date(2026, 6, 30)
+    write_partitioned(contracts.where(F.col("execution_date") == day), db, "c", ["execution_date"], mode="append")
+    name = qualified(db, "c")
+    n_day = contracts.where(F.col("execution_date") == day).count()
+    assert spark.table(name).where(F.col("execution_date") == day).count() == 2 * n_day
+    write_partitioned(contracts.where(F.col("execution_date") == day).limit(3), db, "c", ["execution_date"],
+                      mode="overwrite")
+    assert spark.table(name).where(F.col("execution_date") == day).count() == 3
+    assert spark.table(name).count() == contracts.count() - n_day + 3
+
+
+def test_generic_create_dataset(spark, contracts):
+    from tradeloom.sources.catalog import create_dataset
+
+    db = "t_generic_" + os.urandom(4).hex()
+    location = f"{scratch_database(spark, 't_gloc')[1]}/{db}.db"
+    small = contracts.limit(7)
+    assert create_dataset(spark, db, {"contracts": small}, location=location) == {"contracts": 7}
+    assert create_dataset(spark, db, {"contracts": small}) == {"contracts": 7}
+    assert spark.table(qualified(db, "contracts")).count() == 14
+    reordered = small.select(*reversed(small.columns))
+    assert create_dataset(spark, db, {"contracts": reordered}, mode="overwrite") == {"contracts": 7}
+    assert spark.table(qualified(db, "contracts")).exceptAll(small).count() == 0

@@ -131,3 +131,31 @@ def test_compare_to_group_zero_sum_and_nulls(spark):
     assert got[(None, 2)] == (4, 0.25)
     assert got[("n", None)] == (None, None)
     assert got[("n", 4)] == (0, 1.0)
+
+
+@pytest.mark.parametrize("start,end", [(None, 0), (-4, 0), (-2, 2), (1, 3), (-5, -1), (0, 0)])
+def test_rolling_rows_matches_rows_frame(skewed, start, end):
+    from tradeloom.operators.windows import rolling_rows
+
+    order = [F.col("k").asc()]
+    got = rolling_rows(skewed, ["g"], order, "v", start, end, chunks=5)
+    frame_start = Window.unboundedPreceding if start is None else start
+    w = Window.partitionBy("g").orderBy(*order).rowsBetween(frame_start, end)
+    expected = skewed.select("k", F.sum("v").over(w).alias("rolling_sum"), F.count("v").over(w).alias("rolling_count"))
+    assert _rows(got, ["k", "rolling_sum", "rolling_count"]) == _rows(expected, ["k", "rolling_sum", "rolling_count"])
+
+
+def test_neighbor_values_match_window(skewed):
+    from tradeloom.operators.windows import neighbor_values
+
+    order = [F.col("v").desc_nulls_last(), F.col("k").asc()]
+    got = neighbor_values(skewed, ["g"], order, "v", chunks=4)
+    w = Window.partitionBy("g").orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    expected = skewed.select(
+        "k", F.lag("v").over(w).alias("previous"), F.lead("v").over(w).alias("next"),
+        F.first("v").over(whole).alias("first"), F.last("v").over(whole).alias("last"),
+        (F.col("v") - F.lag("v").over(w)).alias("change"),
+    )
+    cols = ["k", "previous", "next", "first", "last", "change"]
+    assert _rows(got, cols) == _rows(expected, cols)

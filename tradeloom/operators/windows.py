@@ -362,3 +362,71 @@ def range_totals(
     j = join_on_keys(df, all_bands, [*by, position])
     cols = [*df.columns, count_name] + ([sum_name] if value else [])
     return j.select(*cols)
+
+
+def neighbor_values(
+    df: DataFrame, by: Sequence[str], order: Sequence[Column], value: str, chunks: int | None = None
+) -> DataFrame:
+    """Add ``previous``, ``next``, ``first`` and ``last`` (the value in the neighbouring rows and at
+    both ends of the group in ``order``) and ``change`` (value minus previous), skew-safe."""
+    scanned = ordered_scan(
+        df, by, order, previous={"previous": value}, following={"next": value}, row_number="_rn",
+        group_size="_n", chunks=chunks,
+    )
+    ends = scanned.where((F.col("_rn") == 1) | (F.col("_rn") == F.col("_n"))).groupBy(*by).agg(
+        F.max_by(F.col(value), F.col("_rn") == 1).alias("first"),
+        F.max_by(F.col(value), F.col("_rn") == F.col("_n")).alias("last"),
+    )
+    joined = join_on_keys(scanned, ends, by)
+    return joined.select(
+        *df.columns, "previous", "next", "first", "last", (F.col(value) - F.col("previous")).alias("change")
+    )
+
+
+def rolling_rows(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    start: int | None,
+    end: int = 0,
+    *,
+    sum_name: str = "rolling_sum",
+    count_name: str = "rolling_count",
+    chunks: int | None = None,
+) -> DataFrame:
+    """Sum and count of the non-null ``value`` over the rows ``start .. end`` relative to each row
+    (a ROWS frame; ``start=None`` means from the first row of the group), skew-safe.
+
+    Rows are numbered with a skew-safe ordered scan. A frame from the group's first row reads the
+    running sum at row ``r + end``. A finite frame sends each row to the (at most end - start + 1)
+    frames it belongs to and sums them there, so every sum adds only the frame's own values, with
+    no cancellation between large running totals. Both steps key on (group, row number), which has
+    no hot values however skewed the groups are. The sum is NULL when the frame holds no non-null
+    value.
+    """
+    end = int(end)
+    if start is None:
+        marked = df.withColumn("_nn", F.when(F.col(value).isNotNull(), 1).otherwise(0))
+        scanned = ordered_scan(marked, by, order, sums={"_s": value, "_c": "_nn"}, row_number="_rn",
+                               group_size="_n", chunks=chunks)
+        keyed_cols, keys = null_safe_keys(scanned, by, "_r")
+        base = scanned.select("*", *keyed_cols).withColumn("_at", F.least(F.col("_rn") + F.lit(end), F.col("_n")))
+        running = base.select(*keys, F.col("_rn").alias("_at"), F.col("_s").alias("_fs"), F.col("_c").alias("_fc"))
+        out = base.join(running, on=[*keys, "_at"], how="left")
+        count = F.when(F.col("_at") >= 1, F.coalesce("_fc", F.lit(0))).otherwise(F.lit(0))
+        return out.select(*df.columns, F.when(count > 0, F.col("_fs")).alias(sum_name),
+                          count.cast("bigint").alias(count_name))
+    start = int(start)
+    scanned = ordered_scan(df, by, order, row_number="_rn", chunks=chunks)
+    keyed_cols, keys = null_safe_keys(scanned, by, "_r")
+    base = scanned.select("*", *keyed_cols)
+    # row r belongs to the frames of rows r - end .. r - start
+    offsets = F.sequence(F.lit(-end), F.lit(-start)) if start <= end else F.array().cast("array<int>")
+    fanned = base.select(*keys, F.col(value).alias("_v"), F.explode(offsets).alias("_d"), "_rn").select(
+        *keys, (F.col("_rn") + F.col("_d")).alias("_rn"), "_v"
+    )
+    frames = fanned.groupBy(*keys, "_rn").agg(F.sum("_v").alias("_fs"), F.count("_v").alias("_fc"))
+    out = base.join(frames, on=[*keys, "_rn"], how="left")
+    return out.select(*df.columns, F.col("_fs").alias(sum_name),
+                      F.coalesce("_fc", F.lit(0)).cast("bigint").alias(count_name))

@@ -25,7 +25,7 @@ from tradeloom.operators.profile import (
     hot_values,
 )
 from tradeloom.operators.quality import distinct_by_id, strip, unknown_values
-from tradeloom.operators.windows import null_safe_keys, ordered_scan, top_n_per_group, value_ranks
+from tradeloom.operators.windows import null_safe_keys, ordered_scan, rolling_rows, top_n_per_group, value_ranks
 from tradeloom.session import read_table
 
 DISTINCT_CONTRACTS = "WITH d AS (SELECT DISTINCT * FROM contracts)"
@@ -432,6 +432,43 @@ def counterparty_rolling_7day_notional(spark: SparkSession, tables_dir: str) ->
     return rolling_week(contracts(spark, tables_dir))
 
 
+COUNTERPARTY_MOVING_NOTIONAL_SQL = """
+WITH d AS (SELECT DISTINCT id, counterparty_id_1, reporting_timestamp, notional_amount FROM contracts)
+SELECT id, counterparty_id_1, reporting_timestamp,
+       SUM(CAST(notional_amount AS DOUBLE)) OVER w AS moving_notional,
+       COUNT(notional_amount) OVER w AS moving_amounts,
+       AVG(CAST(notional_amount AS DOUBLE)) OVER w AS moving_average
+FROM d WINDOW w AS (PARTITION BY counterparty_id_1 ORDER BY reporting_timestamp, id
+                    ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+
+
+def moving_notional(contracts_df: DataFrame, contracts_back: int = 4, chunks: int | None = None) -> DataFrame:
+    """Notional over each contract and the ``contracts_back`` before it of the same side-one
+    counterparty, by reporting time then id: sum, number of amounts and their average."""
+    d = distinct_by_id(contracts_df, ["counterparty_id_1", "reporting_timestamp", "notional_amount"])
+    rolled = rolling_rows(
+        d.withColumn("_amount", F.col("notional_amount").cast("double")),
+        ["counterparty_id_1"],
+        [F.col("reporting_timestamp").asc(), F.col("id").asc()],
+        "_amount",
+        -int(contracts_back),
+        0,
+        sum_name="moving_notional",
+        count_name="moving_amounts",
+        chunks=chunks,
+    )
+    return rolled.select(
+        "id", "counterparty_id_1", "reporting_timestamp", "moving_notional", "moving_amounts",
+        (F.col("moving_notional") / F.col("moving_amounts")).alias("moving_average"),
+    )
+
+
+def counterparty_moving_notional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum and average notional of each contract and the four before it, per side-one counterparty."""
+    return moving_notional(contracts(spark, tables_dir))
+
+
 COUNTERPARTY_REPORTING_GAPS_SQL = """
 WITH d AS (SELECT DISTINCT id, counterparty_id_1, reporting_timestamp FROM contracts)
 SELECT id, counterparty_id_1, reporting_timestamp, lag(id) OVER w AS previous_id,

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tradeloom.session import quote_identifier, quote_string, work_dir
-from tradeloom.sources.tables import qualified, table_exists
+from tradeloom.sources.tables import append_table, qualified, table_exists
 
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> bool:
@@ -19,6 +19,34 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
     return existed
 
 
+def create_dataset(
+    spark: SparkSession,
+    database: str,
+    tables: Mapping[str, DataFrame],
+    mode: str = "append",
+    location: str | None = None,
+) -> dict[str, int]:
+    """Create the database if absent and load each named DataFrame into its table.
+
+    ``mode="append"`` adds the rows to tables that exist (a repeated run adds them again);
+    ``mode="overwrite"`` replaces each named table's rows. Returns the rows written per table.
+    """
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"unknown mode {mode!r}")
+    create_database(spark, database, location)
+    written = {}
+    for name, df in tables.items():
+        target = qualified(database, name)
+        existed = table_exists(spark, database, name)
+        before = spark.table(target).count() if existed and mode == "append" else 0
+        if mode == "overwrite" and existed:
+            df.select(*spark.table(target).columns).write.insertInto(target, overwrite=True)
+        else:
+            append_table(df, database, name)
+        written[name] = spark.table(target).count() - before
+    return written
+
+
 def session_warehouse(spark: SparkSession, database: str) -> str:
     """A location for a database under the shared work folder, private to this Spark
     application, so that files left by an earlier session never collide with new tables."""

@@ -67,15 +67,22 @@ def create_empty_table(
         spark.createDataFrame([], schema).write.format(fmt).mode("append").saveAsTable(qualified(database, table))
 
 
-def write_partitioned(df: DataFrame, database: str, table: str, by: Sequence[str], fmt: str = DEFAULT_FORMAT) -> None:
-    """Create a table partitioned by ``by`` or append to it; partitions come from the data.
+def write_partitioned(
+    df: DataFrame, database: str, table: str, by: Sequence[str], mode: str = "append", fmt: str = DEFAULT_FORMAT
+) -> None:
+    """Write rows into a table partitioned by ``by``; partitions come from the data.
 
-    Rows whose partition value is NULL go to the table's NULL partition. A blank string
-    partition value reads back as NULL, as it does for any file-based partitioned table.
+    The first write creates the table. Later writes either append (``mode="append"``) or
+    replace only the partitions the rows fall into (``mode="overwrite"``), leaving all other
+    partitions untouched. Rows whose partition value is NULL go to the table's NULL
+    partition; a blank string partition value reads back as NULL, as for any file-based
+    partitioned table.
     """
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"unknown mode {mode!r}")
     spark = df.sparkSession
-    if table_exists(spark, database, table):
-        append_table(df, database, table, fmt)
+    if mode == "overwrite" and table_exists(spark, database, table):
+        overwrite_partitions(df, database, table)
     else:
         df.write.format(fmt).mode("append").partitionBy(*by).saveAsTable(qualified(database, table))
 
