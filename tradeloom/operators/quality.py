@@ -12,7 +12,6 @@ from tradeloom.schemas import CONTRACT_COLUMNS
 
 UUID_TEXT = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
 TRADE_ID_TEXT = r"^trade_[1-9][0-9]*$"
-WHITESPACE_EDGES = r"^\s+|\s+$"
 
 # Names of the contract checks, in the order they are reported.
 CONTRACT_CHECKS = ["id", "trade_id", "party", "jurisdiction", "sector", "currency", "amount", "timestamp", "date"]
@@ -30,10 +29,15 @@ def distinct_by_id(df: DataFrame, columns: Sequence[str] | None = None, key: str
     return df.select(*cols).dropDuplicates([key])
 
 
+# The white-space characters stripped from codes and names: space, tab, line feed,
+# vertical tab, form feed and carriage return (the characters of the regular expression \s).
+WHITESPACE = " \t\n\x0b\x0c\r"
+
+
 def strip(col) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, WHITESPACE_EDGES, "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def contract_check_flags(vocab: Mapping[str, Sequence[str]]) -> dict[str, Column]:

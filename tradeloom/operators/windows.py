@@ -34,7 +34,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeloom.session import shuffle_partitions
 
 
 def _col(c) -> Column:
@@ -97,12 +96,12 @@ def ordered_scan(
 
     ``order`` must be a total order up to interchangeable rows (rows equal in every order
     column may come in any order). ``chunks`` is the number of range slices (default: the
-    session's shuffle partitions); a hot group spreads over many of them.
+    session's shuffle partitions, merged by adaptive execution when they are small); a hot
+    group spreads over many of them.
     """
     sums = dict(sums or {})
     previous = dict(previous or {})
     following = dict(following or {})
-    n = int(chunks or shuffle_partitions(df.sparkSession))
     key_exprs, gk = null_safe_keys(df, by)
 
     value_exprs = (
@@ -111,9 +110,12 @@ def ordered_scan(
         + [_col(c).alias(f"_fv{i}") for i, c in enumerate(following.values())]
     )
     base = df.select("*", *key_exprs, *value_exprs)
-    sliced = base.repartitionByRange(n, *[F.col(k).asc() for k in gk], *order).withColumn(
-        "_chunk", F.spark_partition_id()
-    )
+    range_keys = [*[F.col(k).asc() for k in gk], *order]
+    # Without an explicit count the range exchange has the session's shuffle partitions and
+    # adaptive execution may merge neighbouring ones; merged ranges stay contiguous and in
+    # order, so partition ids still number the chunks in the group's order.
+    ranged = base.repartitionByRange(int(chunks), *range_keys) if chunks else base.repartitionByRange(*range_keys)
+    sliced = ranged.withColumn("_chunk", F.spark_partition_id())
 
     local_w = Window.partitionBy(*gk, "_chunk").orderBy(*order)
     local_run = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
