@@ -81,3 +81,14 @@ def test_ordered_measures_never_window_a_whole_group(spark, sf, job):
     plan = job(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" in plan
     assert "Python" not in plan
+
+
+def test_bucketed_dedupe_output_needs_no_shuffle_by_id(spark, sf):
+    from tradeloom.operators.quality import distinct_by_id
+    from tradeloom.plans import table_jobs
+
+    deduped = table_jobs.dedupe_contracts(spark, sf, buckets=8)
+    again = distinct_by_id(deduped, ["counterparty_id_1", "notional_amount"])
+    plan = executed(again)
+    assert "Exchange" not in plan
+    assert again.count() == deduped.count()

@@ -30,6 +30,7 @@ from tradeloom.sources.tables import (
     create_empty_table,
     overwrite_partitions,
     qualified,
+    write_bucketed,
     write_partitioned,
 )
 
@@ -125,10 +126,15 @@ def idempotent_append_contracts(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.table(qualified(database, "contracts")).select(*CONTRACT_COLUMNS)
 
 
-def dedupe_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the contracts with one row per id to a table and return it."""
+def dedupe_contracts(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
+    """Write the contracts with one row per id to a table bucketed by id and return it.
+
+    The de-duplication shuffles the rows by id once; the table keeps that layout in its
+    buckets, so reports that read it and count each id once need no further shuffle by id.
+    """
     database, _ = scratch_database(spark, "dedupe")
-    append_table(distinct_by_id(_contracts(spark, tables_dir)), database, "contracts")
+    n = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
+    write_bucketed(distinct_by_id(_contracts(spark, tables_dir)), database, "contracts", "id", n)
     return spark.table(qualified(database, "contracts")).select(*CONTRACT_COLUMNS)
 
 

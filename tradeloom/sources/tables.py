@@ -59,6 +59,21 @@ def append_table(df: DataFrame, database: str, table: str, fmt: str = DEFAULT_FO
     df.write.format(fmt).mode("append").saveAsTable(qualified(database, table))
 
 
+def write_bucketed(df: DataFrame, database: str, table: str, key: str, buckets: int, fmt: str = DEFAULT_FORMAT) -> None:
+    """Write a table hash-bucketed and sorted by ``key``.
+
+    Later aggregations, de-duplications and joins on ``key`` over this table read each bucket
+    as one partition that is already clustered by the key, so they need no shuffle.
+    """
+    (
+        df.write.format(fmt)
+        .mode("append")
+        .bucketBy(int(buckets), key)
+        .sortBy(key)
+        .saveAsTable(qualified(database, table))
+    )
+
+
 def create_empty_table(
     spark: SparkSession, database: str, table: str, schema: T.StructType, fmt: str = DEFAULT_FORMAT
 ) -> None:
