@@ -35,7 +35,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -176,7 +175,7 @@ def ordered_scan(
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on columns that may hold NULL, with NULL matching NULL; keeps the left's key columns."""
     lk, lnames = null_safe_keys(left, keys, "_jl")
-    rk, rnames = null_safe_keys(right, keys, "_jl")
+    rk, _ = null_safe_keys(right, keys, "_jl")
     r = right.select(*rk, *[c for c in right.columns if c not in keys])
     out = left.select("*", *lk).join(r, on=lnames, how=how)
     return out.drop(*lnames)
