@@ -109,3 +109,16 @@ def test_equal_depth_bounds_brute_force(spark):
     for j in range(1, 4):
         v = min(x for x in present if sum(1 for y in present if y <= x) * 4 >= j * n)
         assert got[j] == (v, sum(1 for y in present if y <= v))
+
+
+def test_hot_key_layout_comparison(sf, spark):
+    rows = {r.layout: r for r in layouts.hot_key_layout_comparison(spark, sf).collect()}
+    c = spark.read.parquet(f"{sf}/contracts.parquet")
+    total = c.count()
+    hottest = c.groupBy("counterparty_id_1").count().agg(F.max("count")).first()[0]
+    assert set(rows) == {"hash", "spread"}
+    assert rows["hash"].max_rows >= hottest
+    assert rows["spread"].max_rows < rows["hash"].max_rows
+    for r in rows.values():
+        assert abs(r.mean_rows * r.partitions - total) < 1e-6 * total
+        assert abs(r.max_share - r.max_rows / total) < 1e-12

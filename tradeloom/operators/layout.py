@@ -126,8 +126,8 @@ def size_profile(df: DataFrame, by: Sequence[str], target_bytes: int, bytes_col:
     )
 
 
-def spread_hot_keys(df: DataFrame, key: str, n: int, salt_from: str, out: str = "partition") -> DataFrame:
-    """Hash layout by ``key`` that splits keys too large for one partition.
+def spread_partition_of(df: DataFrame, key: str, n: int, salt_from: str, out: str = "partition") -> DataFrame:
+    """Add the partition ``spread_hot_keys`` gives each row, without moving rows.
 
     A key is hot when it has more than rows/n rows; at most n keys can be. A hot key with r
     rows is spread over ``min(n, ceil(r * n / rows))`` consecutive partitions starting at its
@@ -144,8 +144,26 @@ def spread_hot_keys(df: DataFrame, key: str, n: int, salt_from: str, out: str =
     joined = df.join(F.broadcast(hot), on=F.col(key).eqNullSafe(F.col("_hot_key")), how="left").drop("_hot_key")
     base = F.pmod(F.hash(F.col(key)), F.lit(n))
     slot = F.pmod(F.xxhash64(F.col(salt_from)), F.coalesce(F.col("_slots"), F.lit(1)).cast("bigint"))
-    placed = joined.withColumn(out, F.pmod(base + slot, F.lit(n)).cast("int")).drop("_slots")
-    return placed.repartitionById(n, F.col(out))
+    return joined.withColumn(out, F.pmod(base + slot, F.lit(n)).cast("int")).drop("_slots")
+
+
+def spread_hot_keys(df: DataFrame, key: str, n: int, salt_from: str, out: str = "partition") -> DataFrame:
+    """Hash layout by ``key`` that splits keys too large for one partition over several
+    (see ``spread_partition_of``), delivered physically split into the n partitions."""
+    return spread_partition_of(df, key, n, salt_from, out).repartitionById(int(n), F.col(out))
+
+
+def layout_balance(placed: DataFrame, layout: str, partition: str = "partition") -> DataFrame:
+    """Balance of one layout: used partitions, rows in the largest, mean rows per used
+    partition and the largest partition's share of all rows."""
+    per_partition = placed.groupBy(partition).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_partition.agg(
+        F.lit(layout).alias("layout"),
+        F.count(F.lit(1)).alias("partitions"),
+        F.max("_rows").alias("max_rows"),
+        F.avg("_rows").alias("mean_rows"),
+        (F.max("_rows") / F.sum("_rows")).cast("double").alias("max_share"),
+    )
 
 
 def equal_depth_bounds(

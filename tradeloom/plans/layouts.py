@@ -72,3 +72,12 @@ def spread_hot_keys(spark: SparkSession, tables_dir: str, n: int = 200) -> DataF
     """Hash layout by side-one counterparty with keys too large for one partition split over several."""
     c = contracts(spark, tables_dir).select("id", "counterparty_id_1")
     return layout.spread_hot_keys(c, "counterparty_id_1", n, salt_from="id")
+
+
+def hot_key_layout_comparison(spark: SparkSession, tables_dir: str, n: int = 200) -> DataFrame:
+    """Balance of the side-one counterparty layout over n partitions, plain hash against hot
+    keys spread: partitions used, largest partition, mean and the largest partition's share."""
+    c = contracts(spark, tables_dir).select("id", "counterparty_id_1")
+    hashed = c.select(layout.hash_partition_of(["counterparty_id_1"], n).alias("partition"))
+    spread = layout.spread_partition_of(c, "counterparty_id_1", n, salt_from="id")
+    return layout.layout_balance(hashed, "hash").unionByName(layout.layout_balance(spread, "spread"))
