@@ -159,3 +159,55 @@ def test_neighbor_values_match_window(skewed):
     )
     cols = ["k", "previous", "next", "first", "last", "change"]
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+@pytest.fixture(scope="module")
+def copies(spark):
+    """Half of the rows are copies of one row; the rest are mixed, with NULLs."""
+    rng = random.Random(2)
+    rows = [("hot", 5, "same")] * 1500 + [
+        (rng.choice(["hot", "a", None]), rng.choice([None, 1, 2, 5, 7]), rng.choice(["p", "q", None]))
+        for _ in range(1500)
+    ]
+    return spark.createDataFrame(rows, "g string, v bigint, p string")
+
+
+def test_expand_copies_balances_large_groups(spark):
+    from tradeloom.operators.windows import expand_copies
+
+    df = spark.createDataFrame([("x", 2500), ("y", 3), ("z", 1)], "k string, m bigint")
+    out = expand_copies(df, "m", "j", block=100)
+    assert out.count() == 2504
+    assert sorted(r.j for r in out.where("k = 'x'").collect()) == list(range(1, 2501))
+    per_task = out.where("k = 'x'").withColumn("t", F.spark_partition_id()).groupBy("t").count().collect()
+    assert len(per_task) > 1
+
+
+def test_ordered_scan_with_copies_matches_window(copies):
+    from tradeloom.operators.windows import ordered_scan_with_copies
+
+    order = [F.col("v").desc_nulls_last(), F.col("p").asc_nulls_last()]
+    got = ordered_scan_with_copies(copies, ["g"], order, sums={"rs": "v"}, previous={"pv": "v"},
+                                   following={"nv": "v"}, group_size="n", chunks=5, block=100)
+    w = Window.partitionBy("g").orderBy(*order)
+    expected = copies.select(
+        "g", "v", "p", F.row_number().over(w).alias("row_number"),
+        F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n"),
+        F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("rs"),
+        F.lag("v").over(w).alias("pv"), F.lead("v").over(w).alias("nv"),
+    )
+    cols = ["g", "v", "p", "row_number", "n", "rs", "pv", "nv"]
+    assert _rows(got, cols) == _rows(expected, cols)
+
+
+def test_rank_within_with_copies(copies):
+    got = rank_within(copies, ["g"], "v", [F.col("p").asc_nulls_last()], copies=True, chunks=3)
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    wt = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), F.col("p").asc_nulls_last())
+    expected = copies.select(
+        "g", "v", "p", F.row_number().over(wt).alias("row_number"), F.rank().over(w).alias("rank"),
+        F.dense_rank().over(w).alias("dense_rank"), F.cume_dist().over(w).alias("cume_dist"),
+        F.ntile(2).over(wt).alias("tile"),
+    )
+    cols = ["g", "v", "p", "row_number", "rank", "dense_rank", "cume_dist", "tile"]
+    assert _rows(got, cols) == _rows(expected, cols)

@@ -19,7 +19,9 @@ copy lives in executor storage (memory, spilling to disk) until the session drop
 caller unpersists it with ``spark.catalog.clearCache()`` after writing the result; an
 eager ``checkpoint()`` would also keep both branches consistent but was more than twice as
 slow per scan, since it writes and re-reads every projected row.
-Ties of the whole ordering stay in one chunk; only they bound a chunk's size.
+Ties of the whole ordering stay in one chunk; only they bound a chunk's size. Where rows equal
+in every column are interchangeable copies, ``ordered_scan_with_copies`` counts the copies
+map-side first, so even a group of copies holding a third of the table is split.
 Top-n filters stay plain windows: Spark plans them as ``WindowGroupLimit``, which keeps
 only the leading rows of every group in each task before the shuffle.
 """
@@ -233,17 +235,21 @@ def rank_within(
     nulls_last: bool = True,
     tiles: int = 2,
     chunks: int | None = None,
+    copies: bool = False,
 ) -> DataFrame:
     """All standard ranking measures of every row in its group, skew-safe.
 
     Adds ``row_number`` (in the order value, then ``tie_break``), ``rank``, ``dense_rank``,
-    ``percent_rank`` ((rank - 1) / (n - 1), 0 for n = 1), ``cume_dist`` and ``tile``.
+    ``percent_rank`` ((rank - 1) / (n - 1), 0 for n = 1), ``cume_dist`` and ``tile``. With
+    ``copies=True`` rows equal in every column are treated as interchangeable copies and
+    collapsed before the scan (see ``ordered_scan_with_copies``).
     """
     if descending:
         o = F.col(value).desc_nulls_last() if nulls_last else F.col(value).desc_nulls_first()
     else:
         o = F.col(value).asc_nulls_last() if nulls_last else F.col(value).asc_nulls_first()
-    rows = ordered_scan(df, by, [o, *tie_break], row_number="_rn", group_size="_n", chunks=chunks)
+    scan = ordered_scan_with_copies if copies else ordered_scan
+    rows = scan(df, by, [o, *tie_break], row_number="_rn", group_size="_n", chunks=chunks)
     ranks = value_ranks(df, by, value, descending=descending, nulls_last=nulls_last, chunks=chunks)
     j = join_on_keys(rows, ranks, [*by, value])
     n = F.col("_n")
@@ -431,3 +437,85 @@ def rolling_rows(
     out = base.join(frames, on=[*keys, "_rn"], how="left")
     return out.select(*df.columns, F.col("_fs").alias(sum_name),
                       F.coalesce("_fc", F.lit(0)).cast("bigint").alias(count_name))
+
+
+def expand_copies(df: DataFrame, copies: str, out: str = "_copy", block: int = 100_000) -> DataFrame:
+    """One row per copy: a row with ``copies`` = m becomes m rows numbered 1..m in ``out``.
+
+    Rows with at most ``block`` copies expand where they are. Rows with more are first cut into
+    blocks of ``block`` copies, the (few) block rows are spread round-robin over the tasks, and
+    each block expands in its own task, so a row standing for a third of the table never expands
+    in one task.
+    """
+    block = int(block)
+    small = df.where(F.col(copies) <= block).withColumn(out, F.explode(F.sequence(F.lit(1).cast("bigint"),
+                                                                                  F.col(copies).cast("bigint"))))
+    big = df.where(F.col(copies) > block)
+    blocks = big.withColumn(
+        "_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col(copies) / F.lit(block)).cast("bigint") - 1))
+    ).repartition(F.xxhash64(F.col("_block"), *[F.col(c) for c in big.columns]))
+    first = F.col("_block") * F.lit(block) + 1
+    last = F.least((F.col("_block") + 1) * F.lit(block), F.col(copies).cast("bigint"))
+    spread = blocks.withColumn(out, F.explode(F.sequence(first, last))).drop("_block")
+    return small.unionByName(spread)
+
+
+def ordered_scan_with_copies(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    *,
+    sums: Mapping[str, str] | None = None,
+    previous: Mapping[str, str] | None = None,
+    following: Mapping[str, str] | None = None,
+    row_number: str | None = "row_number",
+    group_size: str | None = None,
+    chunks: int | None = None,
+    block: int = 100_000,
+) -> DataFrame:
+    """``ordered_scan`` for tables whose rows equal in every column are interchangeable copies.
+
+    Copies are counted map-side into one weighted row before any shuffle, the weighted rows are
+    scanned, and the copies are expanded again in balanced blocks (``expand_copies``). A group of
+    copies holding a large share of the table therefore never sits in one chunk or one task.
+    ``sums``, ``previous`` and ``following`` name columns of ``df``.
+    """
+    sums = dict(sums or {})
+    previous = dict(previous or {})
+    following = dict(following or {})
+    cols = list(df.columns)
+    weighted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    scan_sums = {"_rows": "_m"}
+    for i, c in enumerate(sums.values()):
+        weighted = weighted.withColumn(f"_wx{i}", F.col(c) * F.col("_m")).withColumn(
+            f"_wc{i}", F.when(F.col(c).isNotNull(), F.col("_m"))
+        )
+        scan_sums[f"_sx{i}"] = f"_wx{i}"
+        scan_sums[f"_sc{i}"] = f"_wc{i}"
+    scanned = ordered_scan(
+        weighted, by, order, sums=scan_sums,
+        previous={f"_pd{i}": c for i, c in enumerate(previous.values())},
+        following={f"_fd{i}": c for i, c in enumerate(following.values())},
+        row_number=None, chunks=chunks,
+    )
+    if group_size:
+        scanned = with_group_stats(scanned, by, [F.sum("_m").alias("_gsize")])
+    rows = expand_copies(scanned, "_m", "_j", block)
+    j = F.col("_j")
+    out = [F.col(c) for c in cols]
+    if row_number:
+        out.append((F.col("_rows") - F.col("_m") + j).cast("bigint").alias(row_number))
+    if group_size:
+        out.append(F.col("_gsize").cast("bigint").alias(group_size))
+    for i, (name, c) in enumerate(sums.items()):
+        nonnull_before = F.coalesce(F.col(f"_sc{i}"), F.lit(0)) - F.when(F.col(c).isNotNull(), F.col("_m")).otherwise(0)
+        before = F.when(F.col(c).isNotNull(), F.col(f"_sx{i}") - F.col(c) * F.col("_m")).otherwise(F.col(f"_sx{i}"))
+        value = F.when(
+            F.col(c).isNotNull(), F.when(nonnull_before > 0, before).otherwise(F.lit(0)) + F.col(c) * j
+        ).otherwise(F.when(nonnull_before > 0, before))
+        out.append(value.alias(name))
+    for i, (name, c) in enumerate(previous.items()):
+        out.append(F.when(j == 1, F.col(f"_pd{i}")).otherwise(F.col(c)).alias(name))
+    for i, (name, c) in enumerate(following.items()):
+        out.append(F.when(j == F.col("_m"), F.col(f"_fd{i}")).otherwise(F.col(c)).alias(name))
+    return rows.select(*out)

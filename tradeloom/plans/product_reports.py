@@ -3,7 +3,9 @@
 Groups are compared exactly as stored (case and spaces matter) and a NULL group is a
 group of its own. Every ordered measure runs through the skew-safe operators of
 ``tradeloom.operators.windows``: a category holding a quarter of all rows is split into
-range chunks instead of landing in one task.
+range chunks instead of landing in one task. Product rows equal in all three columns are
+interchangeable, so the row-level scans count such copies first and expand them again in
+balanced blocks.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from tradeloom.operators.windows import (
     join_on_keys,
     compare_to_group,
     ordered_scan,
+    ordered_scan_with_copies,
     range_totals,
     rank_within,
     top_n_per_group,
@@ -52,7 +55,7 @@ WINDOW w AS (PARTITION BY category ORDER BY revenue DESC NULLS LAST),
 def product_ranks(df: DataFrame, chunks: int | None = None) -> DataFrame:
     ranked = rank_within(
         df, ["category"], "revenue", [F.col("product").asc_nulls_last()], descending=True, nulls_last=True,
-        tiles=2, chunks=chunks,
+        tiles=2, chunks=chunks, copies=True,
     )
     return ranked.select(
         "category", "product", "revenue", "row_number", "rank", "dense_rank", "percent_rank", "cume_dist", "tile"
@@ -133,7 +136,7 @@ WINDOW w AS (PARTITION BY category ORDER BY revenue DESC NULLS LAST, product ASC
 
 
 def neighbours(df: DataFrame, chunks: int | None = None) -> DataFrame:
-    scanned = ordered_scan(
+    scanned = ordered_scan_with_copies(
         df, ["category"], revenue_order(), previous={"previous_revenue": "revenue"},
         following={"next_revenue": "revenue"}, row_number=None, chunks=chunks,
     )
@@ -166,8 +169,8 @@ def running_revenue(df: DataFrame, chunks: int | None = None) -> DataFrame:
 
     The RANGE total is the running sum over distinct (category, revenue) values, joined back.
     """
-    rows = ordered_scan(df, ["category"], revenue_order(), sums={"running_rows": "revenue"}, row_number=None,
-                        chunks=chunks)
+    rows = ordered_scan_with_copies(df, ["category"], revenue_order(), sums={"running_rows": "revenue"},
+                                    row_number=None, chunks=chunks)
     values = df.groupBy("category", "revenue").agg(F.sum("revenue").alias("_value_sum"))
     peers = ordered_scan(
         values, ["category"], [F.col("revenue").desc_nulls_last()], sums={"running_peers": "_value_sum"},
