@@ -453,7 +453,11 @@ def expand_copies(df: DataFrame, copies: str, out: str = "_copy", block: int = 1
     big = df.where(F.col(copies) > block)
     blocks = big.withColumn(
         "_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col(copies) / F.lit(block)).cast("bigint") - 1))
-    ).repartition(F.xxhash64(F.col("_block"), *[F.col(c) for c in big.columns]))
+    )
+    # an explicit partition count: adaptive execution must not merge the few block rows back
+    # into one task, since each of them expands into ``block`` rows
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks.repartition(tasks, F.xxhash64(F.col("_block"), *[F.col(c) for c in big.columns]))
     first = F.col("_block") * F.lit(block) + 1
     last = F.least((F.col("_block") + 1) * F.lit(block), F.col(copies).cast("bigint"))
     spread = blocks.withColumn(out, F.explode(F.sequence(first, last))).drop("_block")
