@@ -36,7 +36,7 @@ PRODUCTS_SCHEMA = T.StructType(
     ]
 )
 
-# The ten product rows the course's create job writes: (product, category, revenue).
+# The ten rows of the products dimension that a create run loads: (product, category, revenue).
 # 'Vey thin' is kept exactly as the data set spells it.
 PRODUCT_ROWS = [
     ("Thin", "Cell phone", 6000),
