@@ -169,3 +169,17 @@ def test_generic_create_dataset(spark, contracts):
     reordered = small.select(*reversed(small.columns))
     assert create_dataset(spark, db, {"contracts": reordered}, mode="overwrite") == {"contracts": 7}
     assert spark.table(qualified(db, "contracts")).exceptAll(small).count() == 0
+
+
+def test_batch_load_completes_an_interrupted_batch_once(spark, sf):
+    """A batch logged as started whose rows partly landed is completed without repeats."""
+    vocab = ContractVocabulary.read(spark, sf)
+    db, _ = scratch_database(spark, "t_interrupted")
+    assert loading.load_batches(spark, db, 3, 1, 400, vocab) == [0]
+    # simulate a stop in the middle of batch 1: its start is logged and half its rows landed
+    from tradeloom.plans.generation import contract_rows
+    loading._log(spark, db, 3, 1, 400, 400, "started")
+    append_table(contract_rows(spark, 200, vocab, start=400), db, "contracts")
+    assert loading.load_batches(spark, db, 3, 3, 400, vocab) == [1, 2]
+    table = spark.table(qualified(db, "contracts"))
+    assert table.count() == 1200 and table.select("id").distinct().count() == 1200
