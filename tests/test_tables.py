@@ -183,3 +183,14 @@ def test_batch_load_completes_an_interrupted_batch_once(spark, sf):
     assert loading.load_batches(spark, db, 3, 3, 400, vocab) == [1, 2]
     table = spark.table(qualified(db, "contracts"))
     assert table.count() == 1200 and table.select("id").distinct().count() == 1200
+
+
+def test_compaction_recovers_a_finished_copy(spark, contracts):
+    db, _ = scratch_database(spark, "t_compact_recover")
+    append_table(contracts.repartition(4), db, "c")
+    # simulate a run that stopped after writing its copy and dropping the old table
+    append_table(spark.table(qualified(db, "c")).repartition(1), db, "c_compact_0000abcd")
+    spark.sql(f"DROP TABLE {qualified(db, 'c')}")
+    assert compact_table(spark, db, "c") == 0
+    assert spark.table(qualified(db, "c")).count() == contracts.count()
+    assert not table_exists(spark, db, "c_compact_0000abcd")

@@ -162,17 +162,29 @@ def data_file_count(spark: SparkSession, database: str, table: str) -> int:
     return len(spark.table(qualified(database, table)).inputFiles())
 
 
+COMPACT_SUFFIX = "_compact_"
+
+
 def compact_table(
     spark: SparkSession, database: str, table: str, target_bytes: int = 128 * 1024 * 1024, fmt: str = DEFAULT_FORMAT
 ) -> int:
     """Rewrite a table into ``max(1, ceil(stored bytes / target))`` evenly sized files.
 
     The compacted copy is written as a new table first; only then is the old table dropped
-    and the copy renamed to its name, so a failure leaves the old table whole. Returns the
-    number of files written.
+    and the copy renamed to its name, so a failure while writing leaves the old table whole.
+    If an earlier run stopped after dropping the old table, its finished copy is renamed back
+    instead. Returns the number of files written (0 when a finished copy was recovered).
     """
+    if not table_exists(spark, database, table):
+        copies = sorted(
+            t.name for t in spark.catalog.listTables(database) if t.name.startswith(f"{table}{COMPACT_SUFFIX}")
+        )
+        if not copies:
+            raise ValueError(f"no table {database}.{table} to compact")
+        spark.sql(f"ALTER TABLE {qualified(database, copies[-1])} RENAME TO {qualified(database, table)}")
+        return 0
     files = max(1, math.ceil(stored_bytes(spark, database, table) / int(target_bytes)))
-    staging = f"{table}_compact_{uuid.uuid4().hex[:8]}"
+    staging = f"{table}{COMPACT_SUFFIX}{uuid.uuid4().hex[:8]}"
     source = spark.table(qualified(database, table))
     source.repartition(files).write.format(fmt).saveAsTable(qualified(database, staging))
     spark.sql(f"DROP TABLE {qualified(database, table)}")
