@@ -132,6 +132,20 @@ def test_create_then_repeat_appends_again(spark, sf):
         ("contracts", 200, "loaded"), ("products", 10, "loaded")]
     assert create_database(spark, db) is True
     assert spark.table(qualified(db, "products")).count() == 10
+    again = loading.create_from_request(spark, req, vocab).collect()
+    assert sorted((r.table_name, r.rows_written) for r in again) == [("contracts", 200), ("products", 10)]
+    assert spark.table(qualified(db, "contracts")).count() == 400
+    assert spark.table(qualified(db, "products")).count() == 20
+
+
+def test_plan_attempt():
+    steps = [0, 1, 2, -1]
+    assert loading.plan_attempt({}, steps, True) == (1, steps)
+    assert loading.plan_attempt({0: (1, 1), 1: (1, 1)}, steps, True) == (1, [2, -1])
+    complete = {s: (1, 1) for s in steps}
+    assert loading.plan_attempt(complete, steps, True) == (2, steps)
+    assert loading.plan_attempt(complete, steps, False) == (1, [])
+    assert loading.plan_attempt({0: (2, 2), 1: (2, 2), 2: (1, 2), -1: (1, 1)}, steps, True) == (2, [2, -1])
 
 
 def test_grow_to_target(spark, sf):
