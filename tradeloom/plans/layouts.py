@@ -32,6 +32,16 @@ def range_partition_contracts(spark: SparkSession, tables_dir: str, n: int = 64)
     return layout.range_partition(c, "notional_amount", n)
 
 
+PARTITION_BY_BOUNDS_SQL = """
+SELECT id, notional_amount,
+       CAST(CASE WHEN notional_amount IS NULL THEN 0
+                 ELSE (notional_amount > 10000000)::INT + (notional_amount > 25000000)::INT
+                      + (notional_amount > 50000000)::INT + (notional_amount > 75000000)::INT END AS INTEGER)
+         AS partition
+FROM contracts
+"""
+
+
 def partition_by_bounds(spark: SparkSession, tables_dir: str, bounds=None) -> DataFrame:
     """Contracts placed by inclusive upper notional bounds; NULL amounts go to partition 0."""
     c = contracts(spark, tables_dir).select("id", "notional_amount")
@@ -57,6 +67,9 @@ def equal_depth_bounds(spark: SparkSession, tables_dir: str, k: int = 4) -> Data
     return layout.equal_depth_bounds(d, "notional_amount", k)
 
 
+SET_PARALLELISM_SQL = "SELECT * FROM contracts"
+
+
 def set_parallelism(spark: SparkSession, tables_dir: str, n: int = 16) -> DataFrame:
     """All contract rows spread round-robin over exactly n partitions."""
     return layout.set_parallelism(contracts(spark, tables_dir), n)
