@@ -460,7 +460,7 @@ def moving_notional(contracts_df: DataFrame, contracts_back: int = 4, chunks: in
     )
     return rolled.select(
         "id", "counterparty_id_1", "reporting_timestamp", "moving_notional", "moving_amounts",
-        (F.col("moving_notional") / F.col("moving_amounts")).alias("moving_average"),
+        F.try_divide(F.col("moving_notional"), F.col("moving_amounts")).alias("moving_average"),
     )
 
 
