@@ -58,7 +58,8 @@ def compact_contracts_table(spark: SparkSession, tables_dir: str, target_bytes:
     """Rewrite a contracts table stored in many small files into evenly sized files."""
     database, _ = scratch_database(spark, "compact")
     rows = _contracts(spark, tables_dir)
-    append_table(rows.repartition(max(2, spark.sparkContext.defaultParallelism)), database, "contracts")
+    # start from a table stored in many small files, one per shuffle partition
+    append_table(rows.repartition(max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))), database, "contracts")
     compact_table(spark, database, "contracts", target_bytes)
     return spark.table(qualified(database, "contracts")).select(*CONTRACT_COLUMNS)
 

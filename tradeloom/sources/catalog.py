@@ -50,7 +50,7 @@ def create_dataset(
 def session_warehouse(spark: SparkSession, database: str) -> str:
     """A location for a database under the shared work folder, private to this Spark
     application, so that files left by an earlier session never collide with new tables."""
-    return f"{work_dir(spark)}/tradeloom/warehouse-{spark.sparkContext.applicationId}/{database}.db"
+    return f"{work_dir(spark)}/tradeloom/warehouse-{spark.conf.get('spark.app.id')}/{database}.db"
 
 
 def drop_dataset(spark: SparkSession, database: str, tables: Sequence[str]) -> list[tuple[str, str, bool, bool]]:
