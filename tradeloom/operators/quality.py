@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradeloom.functions.timecols import MICROS_PER_SECOND, utc_micros_of_day
 from tradeloom.schemas import CONTRACT_COLUMNS
@@ -21,12 +22,22 @@ def distinct_by_id(df: DataFrame, columns: Sequence[str] | None = None, key: str
     """One row per ``key``, keeping only ``columns`` (all by default).
 
     Rows sharing a key are copies, so any one of them stands for the rest. Pruning the
-    columns first keeps the shuffle narrow, and repeats collapse map-side before it.
+    columns first keeps the shuffle narrow, and repeats collapse map-side before it. The
+    non-floating columns are grouped on together with the key and floating columns are carried
+    with ``first``: this plans as a hash aggregate, keeps -0.0 and NaN exactly as stored, and
+    needs no shuffle on a table bucketed by the key.
     """
     cols = list(columns) if columns else list(df.columns)
     if key not in cols:
         cols = [key, *cols]
-    return df.select(*cols).dropDuplicates([key])
+    projected = df.select(*cols)
+    floating = [f.name for f in projected.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))]
+    if not floating:
+        return projected.distinct()
+    grouped = projected.groupBy(*[c for c in cols if c not in floating]).agg(
+        *[F.first(c).alias(c) for c in floating]
+    )
+    return grouped.select(*cols)
 
 
 # The white-space characters stripped from codes and names: space, tab, line feed,
