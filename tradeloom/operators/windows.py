@@ -14,7 +14,9 @@ into range *chunks* of bounded size:
 4. joining that table back adds the earlier chunks' totals, which gives exact results.
 
 Step 4's join keys equal step 2's partitioning, so the large side is not shuffled again.
-Steps 3 and 4 read one persisted copy of step 2's output, so both see the same chunks. The
+Only groups larger than an average partition go through these steps; the others take one
+plain window each (see ``ordered_scan``). Steps 3 and 4 read one persisted copy of step 2's
+output, so both see the same chunks. The
 copy lives in executor storage (memory, spilling to disk) until the session drops it or the
 caller unpersists it with ``spark.catalog.clearCache()`` after writing the result; an
 eager ``checkpoint()`` would also keep both branches consistent but was more than twice as
@@ -86,6 +88,85 @@ def ordered_scan(
 ) -> DataFrame:
     """Exact running aggregates down each group of ``by`` in the order ``order``, skew-safe.
 
+    Adds, for every row, ``row_number`` (its 1-based position in its group), for each
+    ``name -> column`` of ``sums`` the sum of the column's non-null values over this row and all
+    earlier rows of the group (NULL while there is none), for each entry of ``previous`` /
+    ``following`` the column's value in the row just before / after (NULL at the ends of the
+    group), and ``group_size`` (the group's row count) when a name is given.
+
+    Only hot groups are split. Rows are counted per group map-side; a group is hot when it holds
+    more than rows / p rows, p being ``chunks`` or the session's shuffle partitions, so there are
+    at most p hot groups and their list is broadcast. Rows of the other groups take one plain
+    window partitioned by group, each group being no larger than an average partition; rows of
+    hot groups take the chunked scan described in this module.
+
+    ``order`` must be a total order up to interchangeable rows (rows equal in every order
+    column may come in any order).
+    """
+    parts = int(chunks or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    options = dict(sums=sums, previous=previous, following=following, row_number=row_number, group_size=group_size)
+    if not by:
+        # the whole table is one group, larger than any partition as soon as there are two
+        if parts > 1:
+            return _chunked_scan(df, by, order, chunks=chunks, **options)
+        return _plain_scan(df, by, order, **options)
+    key_exprs, gk = null_safe_keys(df, by, "_h")
+    keyed = df.select("*", *key_exprs)
+    total = keyed.select(F.count(F.lit(1))).scalar()
+    counts = keyed.groupBy(*gk).agg(F.count(F.lit(1)).alias("_group_rows"))
+    hot = counts.where(F.col("_group_rows") * F.lit(parts) > total).select(*gk, F.lit(True).alias("_hot"))
+    tagged = keyed.join(F.broadcast(hot), on=gk, how="left")
+    cold_rows = tagged.where(F.col("_hot").isNull()).drop("_hot", *gk)
+    hot_rows = tagged.where(F.col("_hot")).drop("_hot", *gk)
+    cold = _plain_scan(cold_rows, by, order, **options)
+    warm = _chunked_scan(hot_rows, by, order, chunks=chunks, **options)
+    return cold.unionByName(warm)
+
+
+def _plain_scan(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    *,
+    sums: Mapping[str, object] | None = None,
+    previous: Mapping[str, object] | None = None,
+    following: Mapping[str, object] | None = None,
+    row_number: str | None = "row_number",
+    group_size: str | None = None,
+) -> DataFrame:
+    """``ordered_scan`` with one window per group, for groups known to be small."""
+    key_exprs, gk = null_safe_keys(df, by)
+    base = df.select("*", *key_exprs)
+    w = Window.partitionBy(*gk).orderBy(*order)
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = [F.col(c) for c in df.columns]
+    if row_number:
+        out.append(F.row_number().over(w).cast("bigint").alias(row_number))
+    if group_size:
+        out.append(F.count(F.lit(1)).over(Window.partitionBy(*gk)).cast("bigint").alias(group_size))
+    for name, c in (sums or {}).items():
+        out.append(F.sum(_col(c)).over(run).alias(name))
+    for name, c in (previous or {}).items():
+        out.append(F.lag(_col(c)).over(w).alias(name))
+    for name, c in (following or {}).items():
+        out.append(F.lead(_col(c)).over(w).alias(name))
+    return base.select(*out)
+
+
+def _chunked_scan(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    *,
+    sums: Mapping[str, object] | None = None,
+    previous: Mapping[str, object] | None = None,
+    following: Mapping[str, object] | None = None,
+    row_number: str | None = "row_number",
+    group_size: str | None = None,
+    chunks: int | None = None,
+) -> DataFrame:
+    """``ordered_scan`` over range chunks, for groups that may be larger than a task.
+
     Adds, for every row:
 
     * ``row_number``: its 1-based position in its group;
