@@ -77,7 +77,7 @@ def test_hash_layout_has_exact_partition_count(spark, sf):
     product_reports.product_revenue_within_band, product_reports.customer_order_rolling_totals,
 ])
 def test_ordered_measures_never_window_a_whole_group(spark, sf, job):
-    """Hot groups go through range chunks; only groups no larger than a partition are windowed whole."""
+    """Every window over rows is partitioned by a range chunk as well as the group."""
     plan = job(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" in plan
     assert "Python" not in plan
