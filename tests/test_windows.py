@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tradeloom.operators.windows import (
     compare_to_group,
     ordered_scan,
-    range_totals,
+    rolling_range,
     rank_within,
     top_n_per_group,
     value_ranks,
@@ -101,7 +101,7 @@ def test_value_ranks_one_row_per_value(skewed):
 
 @pytest.mark.parametrize("below,above", [(3, 3), (0, 0), (5, 0), (0, 7)])
 def test_range_totals_match_range_frame(skewed, below, above):
-    got = range_totals(skewed, ["g"], "v", below, above, value="x", count_name="c", sum_name="s", chunks=6)
+    got = rolling_range(skewed, ["g"], "v", below, above, value="x", count_name="c", sum_name="s", chunks=6)
     w = Window.partitionBy("g").orderBy("v").rangeBetween(-below, above)
     expected = skewed.select("k", F.count(F.lit(1)).over(w).alias("c"), F.sum("x").over(w).alias("s"))
     assert _rows(got, ["k", "c", "s"]) == _rows(expected, ["k", "c", "s"])

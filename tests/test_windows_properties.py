@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tradeloom.operators.windows import ordered_scan, range_totals
+from tradeloom.operators.windows import ordered_scan, rolling_range
 
 rows_strategy = st.lists(
     st.tuples(
@@ -44,7 +44,7 @@ def test_scan_equals_window(spark, rows, chunks):
 @given(rows=rows_strategy, below=st.integers(0, 3), above=st.integers(0, 3), chunks=st.integers(1, 5))
 def test_range_totals_equal_range_frame(spark, rows, below, above, chunks):
     df = spark.createDataFrame([(g, v, x, i) for i, (g, v, x) in enumerate(rows)], "g string, v int, x int, k int")
-    got = range_totals(df, ["g"], "v", below, above, value="x", count_name="c", sum_name="s", chunks=chunks)
+    got = rolling_range(df, ["g"], "v", below, above, value="x", count_name="c", sum_name="s", chunks=chunks)
     w = Window.partitionBy("g").orderBy("v").rangeBetween(-below, above)
     expected = df.select("k", F.count(F.lit(1)).over(w).alias("c"), F.sum("x").over(w).alias("s"))
     assert _sorted(got.select("k", "c", "s").collect()) == _sorted(expected.collect())

@@ -225,3 +225,18 @@ def with_entity(
         .withColumn(f"{out}_jurisdiction", F.col(f"{tmp}.jurisdiction"))
         .drop(tmp)
     )
+
+
+def entity_pool(
+    names: DataFrame, name: str, seed: int, sectors: Sequence[str], jurisdictions: Sequence[str]
+) -> DataFrame:
+    """Give each named entity a sector and a jurisdiction drawn from its name and the seed.
+
+    The draw depends only on (seed, name), so a name keeps its attributes across batches,
+    calls and task counts; different seeds draw independently.
+    """
+    return names.select(
+        F.col(name).alias("name"),
+        choice_expr(F.col(name), seed, "pool:sector", sectors).alias("sector"),
+        choice_expr(F.col(name), seed, "pool:jurisdiction", jurisdictions).alias("jurisdiction"),
+    )

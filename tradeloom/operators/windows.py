@@ -304,7 +304,7 @@ def compare_to_group(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     )
 
 
-def range_totals(
+def rolling_range(
     df: DataFrame,
     by: Sequence[str],
     position: str,

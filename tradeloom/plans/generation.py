@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tradeloom.functions.generate import (
     amount_expr,
     business_timestamp_expr,
-    choice_expr,
+    entity_pool,
     entity_struct_expr,
     random_date_expr,
     random_string_expr,
@@ -159,18 +159,8 @@ def add_business_timestamp(
     return _orders_keys(spark, tables_dir).withColumn("ts", business_timestamp_expr("key", seed, "ts", anchor))
 
 
-def entity_attributes(names: DataFrame, name: str, seed: int, sectors: Sequence[str], jurisdictions: Sequence[str]) -> DataFrame:
-    """Give each name a sector and a jurisdiction drawn from the name itself and the seed,
-    so a name keeps its attributes across batches, calls and task counts."""
-    return names.select(
-        F.col(name).alias("name"),
-        choice_expr(F.col(name), seed, "pool:sector", sectors).alias("sector"),
-        choice_expr(F.col(name), seed, "pool:jurisdiction", jurisdictions).alias("jurisdiction"),
-    )
-
-
 def build_entity_pool(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Each pooled counterparty name with a sector and jurisdiction fixed for the seed."""
     vocab = read_table(spark, tables_dir, "vocabularies")
     names = read_table(spark, tables_dir, "counterparties").select("name")
-    return entity_attributes(names, "name", seed, vocabulary(vocab, "sector"), vocabulary(vocab, "jurisdiction"))
+    return entity_pool(names, "name", seed, vocabulary(vocab, "sector"), vocabulary(vocab, "jurisdiction"))

@@ -20,7 +20,7 @@ from tradeloom.operators.windows import (
     compare_to_group,
     ordered_scan,
     ordered_scan_with_copies,
-    range_totals,
+    rolling_range,
     rank_within,
     top_n_per_group,
     with_group_stats,
@@ -196,7 +196,7 @@ WINDOW w AS (PARTITION BY category ORDER BY revenue RANGE BETWEEN 1000 PRECEDING
 
 
 def revenue_band(df: DataFrame, band: int = 1000, chunks: int | None = None) -> DataFrame:
-    banded = range_totals(
+    banded = rolling_range(
         df, ["category"], "revenue", band, band, value="revenue", count_name="band_rows",
         sum_name="band_revenue", chunks=chunks,
     )
@@ -286,7 +286,7 @@ def order_rolling_totals(orders: DataFrame, days: int = 90, chunks: int | None =
         chunks=chunks,
     )
     positioned = scanned.withColumn("_at", local_micros("o_orderdate"))
-    counted = range_totals(
+    counted = rolling_range(
         positioned, ["o_custkey"], "_at", days * MICROS_PER_DAY, 0, count_name="orders_90d", chunks=chunks
     )
     return counted.select(
