@@ -100,7 +100,7 @@ def test_value_ranks_one_row_per_value(skewed):
 
 
 @pytest.mark.parametrize("below,above", [(3, 3), (0, 0), (5, 0), (0, 7)])
-def test_range_totals_match_range_frame(skewed, below, above):
+def test_rolling_range_matches_range_frame(skewed, below, above):
     got = rolling_range(skewed, ["g"], "v", below, above, value="x", count_name="c", sum_name="s", chunks=6)
     w = Window.partitionBy("g").orderBy("v").rangeBetween(-below, above)
     expected = skewed.select("k", F.count(F.lit(1)).over(w).alias("c"), F.sum("x").over(w).alias("s"))

@@ -42,7 +42,7 @@ def test_scan_equals_window(spark, rows, chunks):
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=rows_strategy, below=st.integers(0, 3), above=st.integers(0, 3), chunks=st.integers(1, 5))
-def test_range_totals_equal_range_frame(spark, rows, below, above, chunks):
+def test_rolling_range_equals_range_frame(spark, rows, below, above, chunks):
     df = spark.createDataFrame([(g, v, x, i) for i, (g, v, x) in enumerate(rows)], "g string, v int, x int, k int")
     got = rolling_range(df, ["g"], "v", below, above, value="x", count_name="c", sum_name="s", chunks=chunks)
     w = Window.partitionBy("g").orderBy("v").rangeBetween(-below, above)
