@@ -211,3 +211,22 @@ def test_rank_within_with_copies(copies):
     )
     cols = ["g", "v", "p", "row_number", "rank", "dense_rank", "cume_dist", "tile"]
     assert _rows(got, cols) == _rows(expected, cols)
+
+
+@pytest.mark.parametrize("partitions,adaptive", [("1", "true"), ("7", "false"), ("64", "true")])
+def test_scans_do_not_depend_on_session_layout(spark, skewed, partitions, adaptive):
+    """Same answers for any shuffle partition count, with or without adaptive execution."""
+    order = [F.col("v").desc_nulls_last(), F.col("k").asc()]
+    w = Window.partitionBy("g").orderBy(*order)
+    expected = _rows(skewed.select("k", F.row_number().over(w).alias("row_number"),
+                                   F.sum("x").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("rs")),
+                     ["k", "row_number", "rs"])
+    before = (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.adaptive.enabled"))
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        got = ordered_scan(skewed, ["g"], order, sums={"rs": "x"})
+        assert _rows(got, ["k", "row_number", "rs"]) == expected
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before[0])
+        spark.conf.set("spark.sql.adaptive.enabled", before[1])
