@@ -21,7 +21,8 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v, digits: int):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, digits)
+        # significant digits, not decimal places: engines add large sums in different orders
+        return None if math.isnan(v) else float(f"{v:.{digits}g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, list):
@@ -33,11 +34,11 @@ def _sort_key(row):
     return tuple((x is None, type(x).__name__, x if x is not None else 0) for x in row)
 
 
-def normalized(rows, digits: int = 6) -> list[tuple]:
+def normalized(rows, digits: int = 11) -> list[tuple]:
     return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=_sort_key)
 
 
-def assert_same_rows(df, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6) -> None:
+def assert_same_rows(df, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 11) -> None:
     """The DataFrame and the SQL give the same columns and the same multiset of rows."""
     res = con.execute(sql)
     names = [d[0] for d in res.description]
