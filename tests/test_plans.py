@@ -92,3 +92,10 @@ def test_bucketed_dedupe_output_needs_no_shuffle_by_id(spark, sf):
     plan = executed(again)
     assert "Exchange" not in plan
     assert again.count() == deduped.count()
+
+
+def test_bucketed_table_has_one_file_per_bucket(spark, sf):
+    from tradeloom.plans import table_jobs
+
+    deduped = table_jobs.dedupe_contracts(spark, sf, buckets=8)
+    assert len(deduped.inputFiles()) == 8

@@ -135,7 +135,10 @@ def dedupe_contracts(spark: SparkSession, tables_dir: str, buckets: int | None =
     """
     database, _ = scratch_database(spark, "dedupe")
     n = int(buckets or spark.conf.get("spark.sql.shuffle.partitions"))
-    write_bucketed(distinct_by_id(_contracts(spark, tables_dir)), database, "contracts", "id", n)
+    # partitioned by id into the buckets first, so the de-duplication and the bucketed write
+    # share one shuffle
+    rows = _contracts(spark, tables_dir).repartition(n, "id")
+    write_bucketed(distinct_by_id(rows), database, "contracts", "id", n)
     return spark.table(qualified(database, "contracts")).select(*CONTRACT_COLUMNS)
 
 

@@ -65,8 +65,10 @@ def write_bucketed(df: DataFrame, database: str, table: str, key: str, buckets:
     Later aggregations, de-duplications and joins on ``key`` over this table read each bucket
     as one partition that is already clustered by the key, so they need no shuffle.
     """
+    # one task per bucket, so each bucket is one file instead of one file per task and bucket
     (
-        df.write.format(fmt)
+        df.repartition(int(buckets), key)
+        .write.format(fmt)
         .mode("append")
         .bucketBy(int(buckets), key)
         .sortBy(key)
