@@ -28,7 +28,6 @@ from tradeloom.sources.tables import (
     compact_table,
     conform,
     create_empty_table,
-    overwrite_partitions,
     qualified,
     write_bucketed,
     write_partitioned,
@@ -75,7 +74,7 @@ def partition_counts(spark: SparkSession, database: str, table: str, by: str) ->
 def write_contracts_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write contracts into a table partitioned by execution date; rows per partition."""
     database, _ = scratch_database(spark, "partitioned")
-    write_partitioned(_contracts(spark, tables_dir), database, "contracts", ["execution_date"])
+    write_partitioned(_contracts(spark, tables_dir), database, "contracts", ["execution_date"], within=["id"])
     return partition_counts(spark, database, "contracts", "execution_date")
 
 
@@ -96,7 +95,7 @@ def replace_days(
     """Replace the partitions of days ``first .. last`` with their rows, one per id; every
     other partition keeps its files untouched."""
     fresh = distinct_by_id(contracts_df.where(F.col("execution_date").between(F.lit(first), F.lit(last))))
-    overwrite_partitions(fresh, database, table)
+    write_partitioned(fresh, database, table, ["execution_date"], mode="overwrite", within=["id"])
 
 
 def replace_contract_days(
@@ -105,7 +104,7 @@ def replace_contract_days(
     """Partitioned contracts with the recent execution days replaced by their de-duplicated rows."""
     database, _ = scratch_database(spark, "replace_days")
     rows = _contracts(spark, tables_dir)
-    write_partitioned(rows, database, "contracts", ["execution_date"])
+    write_partitioned(rows, database, "contracts", ["execution_date"], within=["id"])
     replace_days(spark, rows, database, "contracts", first, last)
     return partition_counts(spark, database, "contracts", "execution_date")
 

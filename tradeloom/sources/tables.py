@@ -84,8 +84,25 @@ def create_empty_table(
         spark.createDataFrame([], schema).write.format(fmt).mode("append").saveAsTable(qualified(database, table))
 
 
+def _by_partition_ranges(df: DataFrame, by: Sequence[str], within: Sequence[str] | None) -> DataFrame:
+    """Rows in sorted ranges of (partition columns, ``within`` columns).
+
+    Each task then holds a contiguous slice and writes few partition values, instead of one file
+    per partition value in every task; a partition value too large for one task is split by the
+    ``within`` columns (all other columns by default) across several.
+    """
+    keys = [*by, *(within if within is not None else [c for c in df.columns if c not in by])]
+    return df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in keys])
+
+
 def write_partitioned(
-    df: DataFrame, database: str, table: str, by: Sequence[str], mode: str = "append", fmt: str = DEFAULT_FORMAT
+    df: DataFrame,
+    database: str,
+    table: str,
+    by: Sequence[str],
+    mode: str = "append",
+    fmt: str = DEFAULT_FORMAT,
+    within: Sequence[str] | None = None,
 ) -> None:
     """Write rows into a table partitioned by ``by``; partitions come from the data.
 
@@ -93,15 +110,17 @@ def write_partitioned(
     replace only the partitions the rows fall into (``mode="overwrite"``), leaving all other
     partitions untouched. Rows whose partition value is NULL go to the table's NULL
     partition; a blank string partition value reads back as NULL, as for any file-based
-    partitioned table.
+    partitioned table. Rows are laid out in ranges of the partition columns first (see
+    ``_by_partition_ranges``), so the file count stays near the task count.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"unknown mode {mode!r}")
     spark = df.sparkSession
+    ranged = _by_partition_ranges(df, by, within)
     if mode == "overwrite" and table_exists(spark, database, table):
-        overwrite_partitions(df, database, table)
+        overwrite_partitions(ranged, database, table)
     else:
-        df.write.format(fmt).mode("append").partitionBy(*by).saveAsTable(qualified(database, table))
+        ranged.write.format(fmt).mode("append").partitionBy(*by).saveAsTable(qualified(database, table))
 
 
 def overwrite_partitions(df: DataFrame, database: str, table: str) -> None:
