@@ -24,9 +24,13 @@ STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
 def contract_file_stream(spark: SparkSession, source_dir: str, pattern: str = "contracts*.parquet",
-                         files_per_trigger: int | None = None) -> DataFrame:
+                         files_per_trigger: int | None = 1000) -> DataFrame:
     """Contract files arriving in ``source_dir`` (names matching ``pattern``) as a stream,
-    read with the declared twelve-column schema."""
+    read with the declared twelve-column schema.
+
+    At most ``files_per_trigger`` files go into one micro-batch, also when a large backlog is
+    processed at once, so every commit stays bounded and a restart repeats little work.
+    """
     reader = spark.readStream.schema(CONTRACTS_SCHEMA).option("pathGlobFilter", pattern)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
