@@ -74,3 +74,24 @@ def test_sample_is_reproducible(spark):
     assert sorted(a.collect()) == sorted(b.collect())
     n = spark.read.parquet(f"{sf}/contracts.parquet").count()
     assert abs(a.count() - 0.01 * n) <= 5 * (0.01 * 0.99 * n) ** 0.5
+
+
+def test_contract_profile_brute_force_on_odd_rows(spark):
+    import re
+
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    df = spark.read.parquet(f"{sf}/contracts.parquet")
+    prof = {r.column_name: r for r in column_profile(df).collect()}
+    pdf = df.toPandas()
+    for f in df.schema.fields:
+        col = pdf[f.name]
+        values = [v for v in col.tolist() if v is not None and v == v]
+        r = prof[f.name]
+        assert r.non_null == len(values) and r.nulls == len(col) - len(values), f.name
+        if f.dataType.typeName() == "string":
+            assert r.blanks == sum(1 for v in values if re.fullmatch(r"\s*", v)), f.name
+            assert r.distinct_values == len(set(values)), f.name
+            by_bytes = sorted(values, key=lambda v: v.encode("utf-8"))
+            assert (r.min_value, r.max_value) == (by_bytes[0], by_bytes[-1]), f.name
+        else:
+            assert r.blanks == 0
