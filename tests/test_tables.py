@@ -104,6 +104,7 @@ def test_batch_load_resumes_after_stop(spark, sf):
     table = spark.table(qualified(db, "contracts"))
     assert table.count() == 2000 and table.select("id").distinct().count() == 2000
     assert loading.load_batches(spark, db, 7, 4, 500, vocab) == []
+    assert loading.committed_batches(spark, db, 7) == {0, 1, 2, 3}
 
 
 def test_create_rejects_invalid_request(spark, sf):

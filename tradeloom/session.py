@@ -65,8 +65,3 @@ def scratch_database(spark: SparkSession, label: str) -> tuple[str, str]:
     location = scratch_path(spark, name)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_identifier(name)} LOCATION {quote_string(location)}")
     return name, location
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -158,14 +158,6 @@ def append_new_keys(df: DataFrame, database: str, table: str, key: str = "id") -
     append_table(fresh.select(*target.columns), database, table)
 
 
-def table_location(spark: SparkSession, database: str, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}").collect()
-    for r in rows:
-        if r["col_name"] == "Location":
-            return r["data_type"]
-    raise ValueError(f"no location for {database}.{table}")
-
-
 def stored_bytes(spark: SparkSession, database: str, table: str) -> int:
     """Bytes of the table's data files, from the catalog's file statistics (no data scan)."""
     name = qualified(database, table)
