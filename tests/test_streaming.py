@@ -69,3 +69,19 @@ def test_totals_do_not_double_count_after_restart(spark, landing):
     _drop_file(spark, rows.limit(10), landing, "contracts-2.parquet")
     cs.maintain_totals(cs.currency_day_totals(cs.contract_file_stream(spark, landing)), out, ckpt).awaitTermination()
     assert cs.latest_totals(spark, out).agg(F.sum("rows")).first()[0] == rows.count() + 10
+
+
+def test_totals_over_many_micro_batches(spark, landing):
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    rows = conform(spark.read.parquet(f"{sf}/contracts.parquet"), CONTRACTS_SCHEMA)
+    for part in range(3):
+        _drop_file(spark, rows.where(F.pmod(F.xxhash64("id"), F.lit(3)) == part), landing, f"contracts-{part}.parquet")
+    out, ckpt = scratch_path(spark, "t-many"), scratch_path(spark, "t-many-ckpt")
+    stream = cs.contract_file_stream(spark, landing, files_per_trigger=1)
+    cs.maintain_totals(cs.currency_day_totals(stream), out, ckpt).awaitTermination()
+    epochs = spark.read.parquet(out).select("epoch").distinct().count()
+    assert epochs == 3
+    totals = cs.latest_totals(spark, out)
+    assert totals.agg(F.sum("rows")).first()[0] == rows.count()
+    expected = rows.groupBy("notional_currency", F.to_date("reporting_timestamp").alias("day")).count()
+    assert totals.select("notional_currency", "day", F.col("rows").alias("count")).exceptAll(expected).count() == 0
