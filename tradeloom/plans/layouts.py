@@ -20,6 +20,60 @@ def contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "contracts")
 
 
+# Spark's hash() of each side-one counterparty name in DuckDB: 32-bit MurmurHash3 with seed 42 over
+# the UTF-8 bytes, four-byte little-endian words first, then each remaining byte as a signed value,
+# finished with the byte length. ``hashed`` holds (name, signed hash).
+COUNTERPARTY_MURMUR3_CTES = r"""
+WITH s AS (
+  SELECT DISTINCT counterparty_id_1 AS k FROM contracts WHERE counterparty_id_1 IS NOT NULL),
+b AS (
+  SELECT k, hex(encode(k)) AS hx, octet_length(encode(k)) AS n FROM s),
+l AS (
+  SELECT k, n,
+         list_transform(range(0, n), lambda i: ('0x' || substr(hx, 2 * i + 1, 2))::UBIGINT) AS bytes
+  FROM b),
+w AS (
+  SELECT k, n, bytes,
+         list_transform(range(0, n // 4), lambda j:
+           bytes[4 * j + 1] | (bytes[4 * j + 2] << 8) | (bytes[4 * j + 3] << 16) | (bytes[4 * j + 4] << 24)) AS words,
+         list_transform(range((n // 4) * 4, n), lambda i:
+           CASE WHEN bytes[i + 1] >= 128 THEN bytes[i + 1] + 4294967040 ELSE bytes[i + 1] END) AS tail
+  FROM l),
+m AS (
+  SELECT k, n, list_transform(list_concat(words, tail), lambda x:
+           ((((((x * 3432918353) & 4294967295) << 15) | (((x * 3432918353) & 4294967295) >> 17)) & 4294967295)
+             * 461845907) & 4294967295) AS ks
+  FROM w),
+h AS (
+  SELECT k, n, list_reduce(ks, lambda acc, x:
+           ((((xor(acc, x) << 13) | (xor(acc, x) >> 19)) & 4294967295) * 5 + 3864292196) & 4294967295,
+           42::UBIGINT) AS h1
+  FROM m),
+f1 AS (SELECT k, xor(h1, n::UBIGINT) AS h FROM h),
+f2 AS (SELECT k, (xor(h, h >> 16) * 2246822507) & 4294967295 AS h FROM f1),
+f3 AS (SELECT k, (xor(h, h >> 13) * 3266489909) & 4294967295 AS h FROM f2),
+f4 AS (SELECT k, xor(h, h >> 16) AS h FROM f3),
+hashed AS (
+  SELECT k, CASE WHEN h >= 2147483648 THEN CAST(h AS BIGINT) - 4294967296 ELSE CAST(h AS BIGINT) END AS hs FROM f4)
+"""
+
+HASH_PARTITION_CONTRACTS_SQL = COUNTERPARTY_MURMUR3_CTES + """
+SELECT c.id, c.counterparty_id_1, CAST(((COALESCE(h.hs, 42) % 200) + 200) % 200 AS INTEGER) AS partition
+FROM contracts c LEFT JOIN hashed h ON c.counterparty_id_1 = h.k
+"""
+
+PARTITION_PROFILE_SQL = COUNTERPARTY_MURMUR3_CTES + """,
+placed AS (
+  SELECT c.counterparty_id_1, CAST(((COALESCE(h.hs, 42) % 200) + 200) % 200 AS INTEGER) AS partition
+  FROM contracts c LEFT JOIN hashed h ON c.counterparty_id_1 = h.k),
+t AS (SELECT COUNT(*) AS n FROM contracts)
+SELECT partition, COUNT(*) AS rows, COUNT(*) / CAST(MIN(t.n) AS DOUBLE) AS share,
+       COUNT(DISTINCT counterparty_id_1) AS distinct_keys, MIN(counterparty_id_1) AS min_key,
+       MAX(counterparty_id_1) AS max_key
+FROM placed, t GROUP BY partition
+"""
+
+
 def hash_partition_contracts(spark: SparkSession, tables_dir: str, n: int = 200) -> DataFrame:
     """Contracts in n hash partitions of side-one counterparty; a counterparty lives in one partition."""
     c = contracts(spark, tables_dir).select("id", "counterparty_id_1")
