@@ -143,7 +143,7 @@ def spread_partition_of(df: DataFrame, key: str, n: int, salt_from: str, out: st
     )
     joined = df.join(F.broadcast(hot), on=F.col(key).eqNullSafe(F.col("_hot_key")), how="left").drop("_hot_key")
     base = F.pmod(F.hash(F.col(key)), F.lit(n))
-    slot = F.pmod(F.xxhash64(F.col(salt_from)), F.coalesce(F.col("_slots"), F.lit(1)).cast("bigint"))
+    slot = F.pmod(F.hash(F.col(salt_from)), F.coalesce(F.col("_slots"), F.lit(1)).cast("int"))
     return joined.withColumn(out, F.pmod(base + slot, F.lit(n)).cast("int")).drop("_slots")
 
 

@@ -20,52 +20,57 @@ def contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "contracts")
 
 
-# Spark's hash() of each side-one counterparty name in DuckDB: 32-bit MurmurHash3 with seed 42 over
-# the UTF-8 bytes, four-byte little-endian words first, then each remaining byte as a signed value,
-# finished with the byte length. ``hashed`` holds (name, signed hash).
-COUNTERPARTY_MURMUR3_CTES = r"""
-WITH s AS (
-  SELECT DISTINCT counterparty_id_1 AS k FROM contracts WHERE counterparty_id_1 IS NOT NULL),
-b AS (
-  SELECT k, hex(encode(k)) AS hx, octet_length(encode(k)) AS n FROM s),
-l AS (
+def murmur3_ctes(name: str, keys_sql: str) -> str:
+    """DuckDB CTEs ending in ``<name>_hashed(k, hs)``: Spark's ``hash()`` of every string ``k`` that
+    ``keys_sql`` selects, i.e. 32-bit MurmurHash3 with seed 42 over the UTF-8 bytes, four-byte
+    little-endian words first, then each remaining byte as a signed value, finished with the
+    byte length; ``hs`` is the signed result."""
+    m = "4294967295"
+    return f"""{name}_s AS ({keys_sql}),
+{name}_l AS (
+  SELECT k, octet_length(encode(k)) AS n,
+         list_transform(range(0, octet_length(encode(k))),
+                        lambda i: ('0x' || substr(hex(encode(k)), 2 * i + 1, 2))::UBIGINT) AS bytes
+  FROM {name}_s),
+{name}_w AS (
   SELECT k, n,
-         list_transform(range(0, n), lambda i: ('0x' || substr(hx, 2 * i + 1, 2))::UBIGINT) AS bytes
-  FROM b),
-w AS (
-  SELECT k, n, bytes,
-         list_transform(range(0, n // 4), lambda j:
-           bytes[4 * j + 1] | (bytes[4 * j + 2] << 8) | (bytes[4 * j + 3] << 16) | (bytes[4 * j + 4] << 24)) AS words,
-         list_transform(range((n // 4) * 4, n), lambda i:
-           CASE WHEN bytes[i + 1] >= 128 THEN bytes[i + 1] + 4294967040 ELSE bytes[i + 1] END) AS tail
-  FROM l),
-m AS (
-  SELECT k, n, list_transform(list_concat(words, tail), lambda x:
-           ((((((x * 3432918353) & 4294967295) << 15) | (((x * 3432918353) & 4294967295) >> 17)) & 4294967295)
-             * 461845907) & 4294967295) AS ks
-  FROM w),
-h AS (
+         list_concat(
+           list_transform(range(0, n // 4), lambda j:
+             bytes[4 * j + 1] | (bytes[4 * j + 2] << 8) | (bytes[4 * j + 3] << 16) | (bytes[4 * j + 4] << 24)),
+           list_transform(range((n // 4) * 4, n), lambda i:
+             CASE WHEN bytes[i + 1] >= 128 THEN bytes[i + 1] + 4294967040 ELSE bytes[i + 1] END)) AS words
+  FROM {name}_l),
+{name}_m AS (
+  SELECT k, n, list_transform(words, lambda x:
+           ((((((x * 3432918353) & {m}) << 15) | (((x * 3432918353) & {m}) >> 17)) & {m}) * 461845907) & {m}) AS ks
+  FROM {name}_w),
+{name}_h AS (
   SELECT k, n, list_reduce(ks, lambda acc, x:
-           ((((xor(acc, x) << 13) | (xor(acc, x) >> 19)) & 4294967295) * 5 + 3864292196) & 4294967295,
-           42::UBIGINT) AS h1
-  FROM m),
-f1 AS (SELECT k, xor(h1, n::UBIGINT) AS h FROM h),
-f2 AS (SELECT k, (xor(h, h >> 16) * 2246822507) & 4294967295 AS h FROM f1),
-f3 AS (SELECT k, (xor(h, h >> 13) * 3266489909) & 4294967295 AS h FROM f2),
-f4 AS (SELECT k, xor(h, h >> 16) AS h FROM f3),
-hashed AS (
-  SELECT k, CASE WHEN h >= 2147483648 THEN CAST(h AS BIGINT) - 4294967296 ELSE CAST(h AS BIGINT) END AS hs FROM f4)
-"""
-
-HASH_PARTITION_CONTRACTS_SQL = COUNTERPARTY_MURMUR3_CTES + """
+           ((((xor(acc, x) << 13) | (xor(acc, x) >> 19)) & {m}) * 5 + 3864292196) & {m}, 42::UBIGINT) AS h1
+  FROM {name}_m),
+{name}_f AS (
+  SELECT k, xor(h, h >> 16) AS h FROM (
+    SELECT k, (xor(h, h >> 13) * 3266489909) & {m} AS h FROM (
+      SELECT k, (xor(h, h >> 16) * 2246822507) & {m} AS h FROM (
+        SELECT k, xor(h1, n::UBIGINT) AS h FROM {name}_h)))),
+{name}_hashed AS (
+  SELECT k, CASE WHEN h >= 2147483648 THEN CAST(h AS BIGINT) - 4294967296 ELSE CAST(h AS BIGINT) END AS hs
+  FROM {name}_f)"""
+
+
+COUNTERPARTY_HASH_CTES = "WITH " + murmur3_ctes(
+    "cp", "SELECT DISTINCT counterparty_id_1 AS k FROM contracts WHERE counterparty_id_1 IS NOT NULL"
+)
+
+HASH_PARTITION_CONTRACTS_SQL = COUNTERPARTY_HASH_CTES + """
 SELECT c.id, c.counterparty_id_1, CAST(((COALESCE(h.hs, 42) % 200) + 200) % 200 AS INTEGER) AS partition
-FROM contracts c LEFT JOIN hashed h ON c.counterparty_id_1 = h.k
+FROM contracts c LEFT JOIN cp_hashed h ON c.counterparty_id_1 = h.k
 """
 
-PARTITION_PROFILE_SQL = COUNTERPARTY_MURMUR3_CTES + """,
+PARTITION_PROFILE_SQL = COUNTERPARTY_HASH_CTES + """,
 placed AS (
   SELECT c.counterparty_id_1, CAST(((COALESCE(h.hs, 42) % 200) + 200) % 200 AS INTEGER) AS partition
-  FROM contracts c LEFT JOIN hashed h ON c.counterparty_id_1 = h.k),
+  FROM contracts c LEFT JOIN cp_hashed h ON c.counterparty_id_1 = h.k),
 t AS (SELECT COUNT(*) AS n FROM contracts)
 SELECT partition, COUNT(*) AS rows, COUNT(*) / CAST(MIN(t.n) AS DOUBLE) AS share,
        COUNT(DISTINCT counterparty_id_1) AS distinct_keys, MIN(counterparty_id_1) AS min_key,
@@ -148,3 +153,37 @@ def hot_key_layout_comparison(spark: SparkSession, tables_dir: str, n: int = 200
     hashed = c.select(layout.hash_partition_of(["counterparty_id_1"], n).alias("partition"))
     spread = layout.spread_partition_of(c, "counterparty_id_1", n, salt_from="id")
     return layout.layout_balance(hashed, "hash").unionByName(layout.layout_balance(spread, "spread"))
+
+
+# Spread layout over 200 partitions: a counterparty with more than rows/200 rows is hot and gets
+# min(200, ceil(rows * 200 / all rows)) consecutive partitions from its hash partition on; the slot
+# of a row is its id's hash modulo that count. ``placed`` holds (id, counterparty_id_1, hash_partition,
+# partition) for every contracts row.
+SPREAD_PLACEMENT_CTES = COUNTERPARTY_HASH_CTES + ",\n" + murmur3_ctes("id", "SELECT DISTINCT id AS k FROM contracts") + """,
+t AS (SELECT COUNT(*) AS n FROM contracts),
+counts AS (SELECT counterparty_id_1 AS k, COUNT(*) AS r FROM contracts GROUP BY 1),
+hot AS (SELECT k, CAST(LEAST(200, CEIL(r * 200.0 / t.n)) AS BIGINT) AS slots FROM counts, t WHERE r * 200 > t.n),
+placed AS (
+  SELECT c.id, c.counterparty_id_1,
+         CAST((COALESCE(ch.hs, 42) % 200 + 200) % 200 AS INTEGER) AS hash_partition,
+         CAST((((COALESCE(ch.hs, 42) % 200 + 200) % 200
+                + ((ih.hs % COALESCE(hot.slots, 1)) + COALESCE(hot.slots, 1)) % COALESCE(hot.slots, 1)) % 200)
+              AS INTEGER) AS partition
+  FROM contracts c
+  LEFT JOIN cp_hashed ch ON c.counterparty_id_1 = ch.k
+  LEFT JOIN id_hashed ih ON c.id = ih.k
+  LEFT JOIN hot ON c.counterparty_id_1 IS NOT DISTINCT FROM hot.k)"""
+
+SPREAD_HOT_KEYS_SQL = SPREAD_PLACEMENT_CTES + """
+SELECT id, counterparty_id_1, partition FROM placed
+"""
+
+HOT_KEY_LAYOUT_COMPARISON_SQL = SPREAD_PLACEMENT_CTES + """,
+per AS (
+  SELECT 'hash' AS layout, hash_partition AS partition, COUNT(*) AS r FROM placed GROUP BY 2
+  UNION ALL
+  SELECT 'spread', partition, COUNT(*) FROM placed GROUP BY 2)
+SELECT layout, COUNT(*) AS partitions, MAX(r) AS max_rows, AVG(r) AS mean_rows,
+       MAX(r) / CAST(SUM(r) AS DOUBLE) AS max_share
+FROM per GROUP BY layout
+"""
