@@ -122,3 +122,16 @@ def test_hot_key_layout_comparison(sf, spark):
     for r in rows.values():
         assert abs(r.mean_rows * r.partitions - total) < 1e-6 * total
         assert abs(r.max_share - r.max_rows / total) < 1e-12
+
+
+def test_sql_murmur3_matches_spark_hash(spark):
+    import duckdb
+
+    # made-up strings: every tail length, multi-byte letters, an empty string and a long name
+    words = ["", "a", "ab", "abc", "abcd", "abcde", "Łąkowa Bank", "Crédit Mutuel", "ééé", "日本", "x" * 251]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE w (k VARCHAR)")
+    con.executemany("INSERT INTO w VALUES (?)", [(w,) for w in words])
+    got = dict(con.execute("WITH " + layouts.murmur3_ctes("t", "SELECT DISTINCT k FROM w") + " SELECT k, hs FROM t_hashed").fetchall())
+    expected = {r[0]: r[1] for r in spark.createDataFrame([(w,) for w in words], "k string").select("k", F.hash("k")).collect()}
+    assert got == expected
