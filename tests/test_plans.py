@@ -99,3 +99,22 @@ def test_bucketed_table_has_one_file_per_bucket(spark, sf):
 
     deduped = table_jobs.dedupe_contracts(spark, sf, buckets=8)
     assert len(deduped.inputFiles()) == 8
+
+
+def test_reports_over_a_bucketed_distinct_table_shuffle_only_for_their_grouping(spark, sf):
+    """The production pattern: one shuffle by id into a bucketed table, then reports without one."""
+    from tradeloom.operators.quality import distinct_by_id
+    from tradeloom.session import scratch_database
+    from tradeloom.sources.tables import append_table, qualified, write_bucketed
+
+    db, _ = scratch_database(spark, "t_pattern")
+    append_table(spark.read.parquet(f"{sf}/contracts.parquet"), db, "contracts")
+    raw = spark.table(qualified(db, "contracts")).repartition(8, "id")
+    write_bucketed(distinct_by_id(raw), db, "contracts_distinct", "id", 8)
+    distinct = spark.table(qualified(db, "contracts_distinct"))
+    exposure = contract_reports.exposure_by_party(distinct)
+    assert executed(exposure).count("Exchange") == 1
+    from helpers import normalized
+
+    expected = contract_reports.counterparty_exposure(spark, sf)
+    assert normalized(exposure.collect()) == normalized(expected.collect())
