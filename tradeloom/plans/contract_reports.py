@@ -25,7 +25,7 @@ from tradeloom.operators.profile import (
     hot_values,
 )
 from tradeloom.operators.quality import distinct_by_id, strip, unknown_values
-from tradeloom.operators.windows import null_safe_keys, ordered_scan, rolling_rows, top_n_per_group, value_ranks
+from tradeloom.operators.windows import join_on_keys, ordered_scan, rolling_rows, top_n_per_group, value_ranks
 from tradeloom.session import read_table
 
 DISTINCT_CONTRACTS = "WITH d AS (SELECT DISTINCT * FROM contracts)"
@@ -311,11 +311,7 @@ def rank_in_jurisdiction(contracts_df: DataFrame) -> DataFrame:
     d = distinct_by_id(contracts_df, ["counterparty_jurisdiction_1", "counterparty_id_1"])
     counts = d.groupBy("counterparty_jurisdiction_1", "counterparty_id_1").agg(F.count(F.lit(1)).alias("contracts"))
     ranks = value_ranks(counts, ["counterparty_jurisdiction_1"], "contracts", descending=True)
-    k_counts, names = null_safe_keys(counts, ["counterparty_jurisdiction_1"], "_j")
-    k_ranks, _ = null_safe_keys(ranks, ["counterparty_jurisdiction_1"], "_j")
-    joined = counts.select("*", *k_counts).join(
-        ranks.select(*k_ranks, "contracts", "rank", "dense_rank"), on=[*names, "contracts"], how="inner"
-    )
+    joined = join_on_keys(counts, ranks, ["counterparty_jurisdiction_1", "contracts"], how="inner")
     return joined.select("counterparty_jurisdiction_1", "counterparty_id_1", "contracts", "rank", "dense_rank")
 
 
