@@ -1,7 +1,10 @@
 """Physical layouts of the contracts table and profiles of their balance.
 
 Each layout delivers the rows physically split into its partitions (the ``partition``
-column is the Spark partition each row sits in) and keeps every row.
+column is the Spark partition each row sits in) and keeps every row. Hash placements use
+Spark's own ``hash()`` (MurmurHash3, seed 42), so they are fixed by the key alone; the
+``*_SQL`` statements re-create that hash in DuckDB (``murmur3_ctes``) to state the layouts
+exactly.
 """
 
 from __future__ import annotations
