@@ -1,18 +1,13 @@
-"""Shared fixtures: one local Spark session and the raw test tables."""
+"""Shared fixture: one local Spark session with its own work folder; tests read TEST_DATA_DIR."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
 
-def _data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="tradeloom-tests-")
@@ -30,19 +25,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(_data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def sf01() -> str:
-    return os.path.join(_data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd_dir() -> str:
-    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
-    return os.path.join(_data_root(), "odd")
