@@ -58,6 +58,7 @@ def with_unique_id(df: DataFrame, out: str, key, seed: int) -> DataFrame:
 
 
 def sparse_key_expr(key, seed: int, tag: str, prefix: str, lo: int, hi: int, blank_rate: float) -> Column:
+    """``prefix`` + a uniform integer in ``lo..hi``, or '' for a ``blank_rate`` share of keys."""
     blank = draw_unit(seed, f"{tag}:blank", _key(key)) < F.lit(float(blank_rate))
     number = draw_int(seed, f"{tag}:number", lo, hi, _key(key))
     return F.when(blank, F.lit("")).otherwise(F.concat(F.lit(prefix), number.cast("string")))
@@ -78,6 +79,7 @@ def with_sparse_key(
 
 
 def random_string_expr(key, seed: int, tag: str, length: int = 4, alphabet: str = LOWERCASE) -> Column:
+    """A ``length``-character token, each character uniform over ``alphabet``."""
     n = len(alphabet)
     chars = [
         F.substring(F.lit(alphabet), draw_index(seed, f"{tag}:char{i}", n, _key(key)), 1) for i in range(length)
@@ -93,6 +95,7 @@ def with_random_string(
 
 
 def choice_expr(key, seed: int, tag: str, values: Sequence[str]) -> Column:
+    """A value drawn uniformly from ``values``."""
     if not values:
         raise ValueError("empty vocabulary")
     arr = F.array(*[F.lit(v) for v in values])
@@ -105,6 +108,7 @@ def with_choice(df: DataFrame, out: str, key, seed: int, values: Sequence[str])
 
 
 def weighted_choice_expr(key, seed: int, tag: str, tiers: Sequence[tuple[float, Sequence[str]]]) -> Column:
+    """A tier drawn by weight, then a value drawn uniformly within the tier."""
     total = float(sum(w for w, _ in tiers))
     if total <= 0:
         raise ValueError("tier weights must add up to more than zero")
@@ -126,6 +130,7 @@ def with_weighted_choice(
 
 
 def amount_expr(key, seed: int, tag: str, lo: int = 0, hi: int = 100_000_000, dtype: str = "float") -> Column:
+    """A uniform whole number in ``lo..hi`` plus a uniform fraction, cast to ``dtype``."""
     whole = draw_int(seed, f"{tag}:whole", lo, hi, _key(key)).cast("double")
     fraction = draw_unit(seed, f"{tag}:fraction", _key(key))
     return (whole + fraction).cast(dtype)
@@ -139,6 +144,7 @@ def with_amount(
 
 
 def random_date_expr(key, seed: int, tag: str, anchor, before: int = 100, after: int = 100) -> Column:
+    """A date uniform over ``anchor - before .. anchor + after - 1``."""
     offset = draw_int(seed, f"{tag}:day", -int(before), int(after) - 1, _key(key)).cast("int")
     return F.date_add(F.lit(_as_date(anchor)), offset)
 
@@ -151,6 +157,7 @@ def with_random_date(df: DataFrame, out: str, key, seed: int, anchor, before: in
 def business_timestamp_expr(
     key, seed: int, tag: str, anchor, before: int = 100, after: int = 100, start_hour: int = 8, hours: int = 8
 ) -> Column:
+    """A UTC timestamp: a uniform day around ``anchor`` and a uniform whole second in office hours."""
     day = random_date_expr(key, seed, tag, anchor, before, after)
     second = draw_int(seed, f"{tag}:second", start_hour * 3600, (start_hour + hours) * 3600 - 1, _key(key))
     return utc_timestamp(day, second)

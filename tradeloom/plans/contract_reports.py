@@ -34,6 +34,7 @@ MAX_POOL_ROWS = 10_000
 
 
 def contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw contracts table of ``tables_dir``."""
     return read_table(spark, tables_dir, "contracts")
 
 
@@ -120,6 +121,7 @@ FROM contracts WHERE counterparty_id_1 = counterparty_id_2
 
 
 def self_dealing(contracts_df: DataFrame) -> DataFrame:
+    """Contracts, one per id, whose two counterparties are the same text."""
     cols = ["id", "counterparty_id_1", "notional_currency", "notional_amount"]
     same = contracts_df.where(F.col("counterparty_id_1") == F.col("counterparty_id_2"))
     return distinct_by_id(same, cols)
@@ -143,6 +145,7 @@ FROM d GROUP BY notional_currency
 
 
 def reported_early(contracts_df: DataFrame) -> DataFrame:
+    """Per currency: contracts with an execution date, those reported on an earlier UTC day, and their share."""
     d = distinct_by_id(
         contracts_df.where(F.col("execution_date").isNotNull()),
         ["notional_currency", "reporting_timestamp", "execution_date"],
@@ -170,6 +173,7 @@ GROUP BY trade_id HAVING COUNT(*) >= 2
 
 
 def shared_trade_ids(contracts_df: DataFrame) -> DataFrame:
+    """Non-blank trade ids held by two or more contracts, with their first and last report."""
     keyed = contracts_df.where(F.col("trade_id").isNotNull() & (F.col("trade_id") != ""))
     d = distinct_by_id(keyed, ["trade_id", "reporting_timestamp"])
     return (
@@ -202,6 +206,7 @@ FROM sides GROUP BY party, notional_currency
 
 
 def exposure_by_party(contracts_df: DataFrame) -> DataFrame:
+    """Per party and currency: contracts as side 1 and as side 2, and gross notional over both roles."""
     d = distinct_by_id(contracts_df, ["counterparty_id_1", "counterparty_id_2", "notional_currency", "notional_amount"])
     sides = _sides(d, {"party": ("counterparty_id_1", "counterparty_id_2")})
     return sides.groupBy("party", "notional_currency").agg(
@@ -226,6 +231,7 @@ FROM d GROUP BY notional_currency, execution_date
 
 
 def notional_per_currency_day(contracts_df: DataFrame) -> DataFrame:
+    """Per currency and execution date: contracts, notional total and contracts without an amount."""
     d = distinct_by_id(contracts_df, ["notional_currency", "execution_date", "notional_amount"])
     return d.groupBy("notional_currency", "execution_date").agg(
         F.count(F.lit(1)).alias("contracts"),
@@ -250,6 +256,7 @@ FROM d GROUP BY CUBE (counterparty_jurisdiction_1, counterparty_sector_1)
 
 
 def jurisdiction_sector_totals(contracts_df: DataFrame) -> DataFrame:
+    """Contracts and notional per side-one jurisdiction and sector, with subtotals and a grand total."""
     d = distinct_by_id(contracts_df, ["counterparty_jurisdiction_1", "counterparty_sector_1", "notional_amount"])
     return d.cube("counterparty_jurisdiction_1", "counterparty_sector_1").agg(
         (F.grouping("counterparty_jurisdiction_1") == 1).alias("all_jurisdictions"),
@@ -277,6 +284,7 @@ FROM r WHERE position <= 3
 
 
 def largest_contracts(contracts_df: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` largest contracts per side-one counterparty and currency, ties broken by id."""
     d = distinct_by_id(
         contracts_df.where(F.col("notional_amount").isNotNull()),
         ["counterparty_id_1", "notional_currency", "notional_amount"],
@@ -308,6 +316,7 @@ FROM c WINDOW w AS (PARTITION BY counterparty_jurisdiction_1 ORDER BY contracts
 
 
 def rank_in_jurisdiction(contracts_df: DataFrame) -> DataFrame:
+    """Contracts per (jurisdiction, side-one counterparty) with rank and dense rank within the jurisdiction."""
     d = distinct_by_id(contracts_df, ["counterparty_jurisdiction_1", "counterparty_id_1"])
     counts = d.groupBy("counterparty_jurisdiction_1", "counterparty_id_1").agg(F.count(F.lit(1)).alias("contracts"))
     ranks = value_ranks(counts, ["counterparty_jurisdiction_1"], "contracts", descending=True)
@@ -364,6 +373,7 @@ FROM d WINDOW w AS (PARTITION BY counterparty_id_1, notional_currency ORDER BY r
 
 
 def running_notional(contracts_df: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Running contract count and notional per side-one counterparty and currency over reporting time."""
     d = distinct_by_id(contracts_df, ["counterparty_id_1", "notional_currency", "reporting_timestamp", "notional_amount"])
     scanned = ordered_scan(
         d.withColumn("_amount", F.col("notional_amount").cast("double")),
@@ -474,6 +484,7 @@ FROM d WINDOW w AS (PARTITION BY counterparty_id_1 ORDER BY reporting_timestamp,
 
 
 def reporting_gaps(contracts_df: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Each contract with the previous one of its side-one counterparty and the seconds between them."""
     d = distinct_by_id(contracts_df, ["counterparty_id_1", "reporting_timestamp"])
     scanned = ordered_scan(
         d,
@@ -507,6 +518,7 @@ WHERE epoch_us(reporting_timestamp) % 86400000000 < 28800000000
 
 
 def outside_office_hours(contracts_df: DataFrame, start_hour: int = 8, end_hour: int = 16) -> DataFrame:
+    """Contracts, one per id, reported before ``start_hour`` or from ``end_hour`` UTC."""
     of_day = utc_micros_of_day("reporting_timestamp")
     outside = (of_day < F.lit(start_hour * 3600 * MICROS_PER_SECOND)) | (
         of_day >= F.lit(end_hour * 3600 * MICROS_PER_SECOND)
@@ -530,6 +542,7 @@ FROM c LEFT JOIN vocabularies v ON v.kind = 'currency' AND v.value = c.currency
 
 
 def currency_mix(contracts_df: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Per trimmed, upper-cased currency: contracts, observed share and intended share."""
     d = distinct_by_id(contracts_df, ["notional_currency"])
     counted = d.groupBy(F.upper(strip("notional_currency")).alias("currency")).agg(
         F.count(F.lit(1)).alias("contracts")
@@ -562,6 +575,7 @@ FROM d LEFT JOIN counterparties a ON d.counterparty_id_1 = a.name
 
 
 def enrich_with_pool(contracts_df: DataFrame, pool: DataFrame) -> DataFrame:
+    """Each contract with the pooled bank record (slot, sector, jurisdiction) of each side, where one matches."""
     d = distinct_by_id(contracts_df, ["counterparty_id_1", "counterparty_id_2"])
     out = d
     for side in (1, 2):
@@ -608,6 +622,7 @@ CODE_COLUMNS = {
 
 
 def unknown_codes(contracts_df: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Per code column and value: contracts holding a value no vocabulary entry of its kind equals."""
     d = distinct_by_id(contracts_df, list(CODE_COLUMNS))
     return unknown_values(d, small_dimension(vocab), CODE_COLUMNS)
 

@@ -20,6 +20,7 @@ DEFAULT_NOTIONAL_BOUNDS = [10_000_000.0, 25_000_000.0, 50_000_000.0, 75_000_000.
 
 
 def contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw contracts table of ``tables_dir``."""
     return read_table(spark, tables_dir, "contracts")
 
 

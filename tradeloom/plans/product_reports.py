@@ -35,6 +35,7 @@ def revenue_order() -> list:
 
 
 def products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw products table of ``tables_dir``, three columns."""
     return read_table(spark, tables_dir, "products").select("product", "category", "revenue")
 
 
@@ -53,6 +54,7 @@ WINDOW w AS (PARTITION BY category ORDER BY revenue DESC NULLS LAST),
 
 
 def product_ranks(df: DataFrame, chunks: int | None = None) -> DataFrame:
+    """All ranking measures of every product row within its category."""
     ranked = rank_within(
         df, ["category"], "revenue", [F.col("product").asc_nulls_last()], descending=True, nulls_last=True,
         tiles=2, chunks=chunks, copies=True,
@@ -75,6 +77,7 @@ SELECT category, product, revenue, CAST(dr AS INTEGER) AS dense_rank FROM (
 
 
 def top_revenue_values(df: DataFrame, n: int = 2) -> DataFrame:
+    """Product rows holding one of the ``n`` highest distinct revenues of their category."""
     top = top_n_per_group(
         df.where(F.col("revenue").isNotNull()), ["category"], [F.col("revenue").desc()], n, ties="dense_rank",
         out="dense_rank",
@@ -95,6 +98,7 @@ SELECT category, product, revenue, CAST(pos AS INTEGER) AS position FROM (
 
 
 def first_rows(df: DataFrame, n: int = 2) -> DataFrame:
+    """The first ``n`` product rows per category by revenue, ties broken by product name."""
     top = top_n_per_group(
         df.where(F.col("revenue").isNotNull()), ["category"], revenue_order(), n, ties="row_number", out="position"
     )
@@ -116,6 +120,7 @@ FROM products WINDOW g AS (PARTITION BY category)
 
 
 def gap_and_share(df: DataFrame) -> DataFrame:
+    """Each product row's gap to its category's best revenue and its share of the category total."""
     return compare_to_group(df, ["category"], "revenue").select("category", "product", "revenue", "gap", "share")
 
 
@@ -136,6 +141,7 @@ WINDOW w AS (PARTITION BY category ORDER BY revenue DESC NULLS LAST, product ASC
 
 
 def neighbours(df: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Revenues of each product row's neighbours in its category's ranking, and the category's best and worst."""
     scanned = ordered_scan_with_copies(
         df, ["category"], revenue_order(), previous={"previous_revenue": "revenue"},
         following={"next_revenue": "revenue"}, row_number=None, chunks=chunks,
@@ -196,6 +202,7 @@ WINDOW w AS (PARTITION BY category ORDER BY revenue RANGE BETWEEN 1000 PRECEDING
 
 
 def revenue_band(df: DataFrame, band: int = 1000, chunks: int | None = None) -> DataFrame:
+    """Rows and revenue of the category within ``band`` of each product row's revenue."""
     banded = rolling_range(
         df, ["category"], "revenue", band, band, value="revenue", count_name="band_rows",
         sum_name="band_revenue", chunks=chunks,
@@ -218,6 +225,7 @@ FROM products GROUP BY ROLLUP (category)
 
 
 def category_summary(df: DataFrame) -> DataFrame:
+    """Per category and in total: rows, distinct products and revenue sum, maximum and minimum."""
     return df.rollup("category").agg(
         (F.grouping("category") == 1).alias("is_total"),
         F.count(F.lit(1)).alias("rows"),
@@ -275,6 +283,7 @@ FROM orders
 
 
 def order_rolling_totals(orders: DataFrame, days: int = 90, chunks: int | None = None) -> DataFrame:
+    """Each order with its customer's running total, previous order date and orders in the last ``days`` days."""
     o = orders.select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
     scanned = ordered_scan(
         o,

@@ -142,6 +142,7 @@ def dedupe_contracts(spark: SparkSession, tables_dir: str, buckets: int | None =
 
 
 def contract_vocabulary(spark: SparkSession, tables_dir: str) -> dict[str, list[str]]:
+    """Allowed jurisdictions, sectors and currencies from the vocabularies table."""
     vocab = read_table(spark, tables_dir, "vocabularies")
     return {kind: vocabulary(vocab, kind) for kind in ("jurisdiction", "sector", "currency")}
 
