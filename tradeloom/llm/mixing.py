@@ -156,3 +156,9 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     mixed = mix_to_targets(docs, by_source_language_topic())
     return mixed.select("doc_id", "source", "lang", "mix_probability", "mix_sampled")
+
+
+def sample_to_mix(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that enter the training mix."""
+    mixed = mix_to_targets(docs, by_source_language_topic())
+    return mixed.where("mix_sampled").select(*(F.col(f"`{c}`") for c in docs.columns))
