@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.llm.storage import unused_name, whole_text
+from tradeloom.llm.storage import stored, unused_name, whole_text
 from tradeloom.session import read_table
 
 OTHER = "other"
@@ -117,17 +117,21 @@ def mix_to_targets(
     """
     targets = dict(targets or {})
     names = [unused_name(docs, f"mix_{name}") for name in dimensions]
-    weigh, factor = unused_name(docs, "mix_weight"), unused_name(docs, "mix_factor")
+    factor = unused_name(docs, "mix_factor")
     weight = weight if weight is not None else F.regexp_count(whole_text("text"), F.lit(r"\S+"))
-    values = [F.coalesce(c.cast("string"), F.lit("unknown")) for c in dimensions.values()]
-    tagged = docs.select("*", *(v.alias(n) for v, n in zip(values, names, strict=True)), weight.alias(weigh))
+    groups = [F.coalesce(c.cast("string"), F.lit("unknown")) for c in dimensions.values()]
+    tagged = [group.alias(name) for group, name in zip(groups, names, strict=True)]
+    # One pass over the texts; all margins come from this small table.
+    weights = stored(docs.groupBy(*tagged).agg(F.sum(weight).cast("double").alias("weight")), "mix-weights")
+    merged = {}
     for dimension, name in zip(dimensions, names, strict=True):
         listed = list(targets.get(dimension, ()))
         if not listed:
-            heaviest = tagged.groupBy(name).agg(F.sum(weigh).alias("n")).orderBy(F.desc("n"), name)
+            heaviest = weights.groupBy(name).agg(F.sum("weight").alias("n")).orderBy(F.desc("n"), name)
             listed = [row[0] for row in heaviest.limit(max_values).collect()]
-        tagged = tagged.withColumn(name, F.when(F.col(name).isin(listed), F.col(name)).otherwise(OTHER))
-    cells = {tuple(row[:-1]): float(row[-1] or 0) for row in tagged.groupBy(*names).agg(F.sum(weigh)).collect()}
+        merged[name] = F.when(F.col(name).isin(listed), F.col(name)).otherwise(OTHER)
+    merged_weights = weights.withColumns(merged).groupBy(*names).agg(F.sum("weight"))
+    cells = {tuple(row[:-1]): row[-1] or 0.0 for row in merged_weights.collect()}
     for at, dimension in enumerate(dimensions):
         if dimension not in targets:
             margin: dict[str, float] = defaultdict(float)
@@ -141,7 +145,7 @@ def mix_to_targets(
     chance = F.coalesce(factor, F.lit(1.0))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 53)) / float(1 << 53)
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("mix_probability", "mix_sampled")]
-    return tagged.join(F.broadcast(table), names, "left").select(
+    return docs.select("*", *tagged).withColumns(merged).join(F.broadcast(table), names, "left").select(
         *kept, chance.alias("mix_probability"), (draw < chance).alias("mix_sampled")
     )
 
