@@ -34,6 +34,9 @@ CANDIDATE = "[A-Za-z0-9+/_=-]{20,}+"
 ALPHABET = ascii_letters + digits + "+/_=-"
 _WIDTH = len(ALPHABET) + 1  # 0 stands for any other character
 
+#: How many sightings of a character outweigh the frequencies of single characters.
+PRIOR = 20
+
 #: Mean log-likelihood ratio per character from which a string counts as random.
 RANDOM_FROM = 0.5
 
@@ -88,9 +91,9 @@ def train_character_model(texts: DataFrame, text_col: str = "text") -> list[floa
     """Log-likelihood ratios of character pairs, random strings against ordinary identifiers.
 
     The fixed patterns label the samples: what they find are random strings, and all other long
-    strings are ordinary. Both models give the chance of a character after another, with every
-    pair counted once more than seen; without samples a model is uniform. The result has one
-    value per pair of the alphabet, whatever the input size.
+    strings are ordinary. Both models give the chance of a character after another. Rare pairs
+    lean on how frequent the second character is alone; without samples a model is uniform. The
+    result has one value per pair of the alphabet, whatever the input size.
     """
     text = whole_text(text_col)
     secrets = F.transform(_base_spans(text), lambda span: span["held"])
@@ -106,12 +109,15 @@ def train_character_model(texts: DataFrame, text_col: str = "text") -> list[floa
     for random, pair, n in pairs.groupBy("random", "pair").count().collect():
         counts[random][pair] = n
     before = {kind: Counter() for kind in counts}
+    after = {kind: Counter() for kind in counts}
     for kind, seen in counts.items():
         for pair, n in seen.items():
             before[kind][pair // _WIDTH] += n
+            after[kind][pair % _WIDTH] += n
 
     def log_chance(kind: bool, pair: int) -> float:
-        return math.log((counts[kind][pair] + 1) / (before[kind][pair // _WIDTH] + _WIDTH))
+        alone = (after[kind][pair % _WIDTH] + 1) / (after[kind].total() + _WIDTH)
+        return math.log((counts[kind][pair] + PRIOR * alone) / (before[kind][pair // _WIDTH] + PRIOR))
 
     return [log_chance(True, pair) - log_chance(False, pair) for pair in range(_WIDTH * _WIDTH)]
 
