@@ -76,11 +76,19 @@ def test_hash_layout_has_exact_partition_count(spark, sf):
     contract_reports.contract_percentile_in_currency, product_reports.rank_products_in_category,
     product_reports.product_revenue_within_band, product_reports.customer_order_rolling_totals,
 ])
-def test_ordered_measures_never_window_a_whole_group(spark, sf, job):
-    """Every window over rows is partitioned by a range chunk as well as the group."""
-    plan = job(spark, sf)._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan
-    assert "Python" not in plan
+def test_ordered_measures_never_window_a_whole_group(spark, sf, job, monkeypatch):
+    """The rows of a scan are windowed within range chunks before the scan is checkpointed."""
+    plans, frame = [], type(spark.range(1))
+    checkpoint = frame.checkpoint
+
+    def recorded(self, *args, **kwargs):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(self, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    final = job(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert plans and all("rangepartitioning" in p and "_chunk" in p[p.index("Window") :] for p in plans)
+    assert all("Python" not in p for p in [*plans, final])
 
 
 def test_bucketed_dedupe_output_needs_no_shuffle_by_id(spark, sf):

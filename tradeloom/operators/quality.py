@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 from tradeloom.functions.timecols import MICROS_PER_SECOND, utc_micros_of_day
 from tradeloom.schemas import CONTRACT_COLUMNS
 
-UUID_TEXT = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
-TRADE_ID_TEXT = r"^trade_[1-9][0-9]*$"
+UUID_TEXT = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+TRADE_ID_TEXT = r"^trade_[1-9][0-9]*\z"
 
 # Names of the contract checks, in the order they are reported.
 CONTRACT_CHECKS = ["id", "trade_id", "party", "jurisdiction", "sector", "currency", "amount", "timestamp", "date"]
@@ -57,7 +57,7 @@ def contract_check_flags(vocab: Mapping[str, Sequence[str]]) -> dict[str, Column
     def known(col: str, kind: str) -> Column:
         return F.coalesce(F.col(col).isin(list(vocab[kind])), F.lit(False))
 
-    trade_number = F.regexp_extract(F.col("trade_id"), r"^trade_([0-9]+)$", 1).try_cast("bigint")
+    trade_number = F.regexp_extract(F.col("trade_id"), r"^trade_([0-9]+)\z", 1).try_cast("bigint")
     trade_ok = (F.col("trade_id") == "") | (
         F.col("trade_id").rlike(TRADE_ID_TEXT) & trade_number.between(100_000, 10_000_000)
     )

@@ -14,11 +14,9 @@ into range *chunks* of bounded size:
 4. joining that table back adds the earlier chunks' totals, which gives exact results.
 
 Step 4's join keys equal step 2's partitioning, so the large side is not shuffled again.
-Steps 3 and 4 read one persisted copy of step 2's output, so both see the same chunks. The
-copy lives in executor storage (memory, spilling to disk) until the session drops it or the
-caller unpersists it with ``spark.catalog.clearCache()`` after writing the result; an
-eager ``checkpoint()`` would also keep both branches consistent but was more than twice as
-slow per scan, since it writes and re-reads every projected row.
+Steps 3 and 4 read one checkpoint of step 2's output in the shared work folder, so both see
+the same chunks. Every call writes its own, so a changed input always shows, and Spark
+removes it with the result.
 Ties of the whole ordering stay in one chunk; only they bound a chunk's size. Where rows equal
 in every column are interchangeable copies, ``ordered_scan_with_copies`` counts the copies
 map-side first, so even a group of copies holding a third of the table is split.
@@ -31,11 +29,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradeloom.session import work_dir
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -130,8 +129,8 @@ def ordered_scan(
     local_cols += [F.lead(f"_fv{i}").over(local_w).alias(f"_lf{i}") for i in range(len(following))]
     # Both the per-chunk totals and the rows read this one materialisation: two separate
     # range exchanges would sample their bounds independently and could cut different chunks.
-    # Recomputing a lost partition reuses the same shuffle dependency, so chunks stay stable.
-    local = sliced.select("*", *local_cols).persist(StorageLevel.MEMORY_AND_DISK)
+    work_dir(df.sparkSession)  # sets the checkpoint folder of a local session
+    local = sliced.select("*", *local_cols).checkpoint()
 
     totals = local.groupBy(*gk, "_chunk").agg(
         F.max("_lrn").alias("_cnt"),

@@ -30,22 +30,12 @@ from tradeloom.session import read_table
 
 DISTINCT_CONTRACTS = "WITH d AS (SELECT DISTINCT * FROM contracts)"
 
-MAX_POOL_ROWS = 10_000
-
 
 def contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw contracts table of ``tables_dir``."""
     return read_table(spark, tables_dir, "contracts")
 
 
-def small_dimension(df: DataFrame, max_rows: int = MAX_POOL_ROWS) -> DataFrame:
-    """Broadcast a dimension table after checking that it holds at most ``max_rows`` rows;
-    a larger one is joined by shuffle instead."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def _sides(d: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
     """Stack side 1 and side 2 of each contract: ``columns`` maps an output name to its
     (side-1 column, side-2 column); adds ``side``."""
@@ -95,8 +85,7 @@ def attribute_conflicts(contracts_df: DataFrame, pool: DataFrame) -> DataFrame:
             "jurisdiction": ("counterparty_jurisdiction_1", "counterparty_jurisdiction_2"),
         },
     )
-    banks = small_dimension(pool.select(F.col("name"), F.col("sector").alias("bank_sector"),
-                                        F.col("jurisdiction").alias("bank_jurisdiction")))
+    banks = pool.select("name", F.col("sector").alias("bank_sector"), F.col("jurisdiction").alias("bank_jurisdiction"))
     matched = sides.join(banks, sides["party"] == banks["name"], "inner")
     return matched.groupBy("name", F.col("side").cast("int").alias("side")).agg(
         F.count(F.lit(1)).alias("contracts"),
@@ -547,9 +536,7 @@ def currency_mix(contracts_df: DataFrame, vocab: DataFrame) -> DataFrame:
     counted = d.groupBy(F.upper(strip("notional_currency")).alias("currency")).agg(
         F.count(F.lit(1)).alias("contracts")
     )
-    weights = small_dimension(
-        vocab.where(F.col("kind") == "currency").select(F.col("value").alias("currency"), F.col("weight"))
-    )
+    weights = vocab.where(F.col("kind") == "currency").select(F.col("value").alias("currency"), F.col("weight"))
     # one row per currency: the total over that small table needs no second pass over the data
     total = F.sum("contracts").over(Window.partitionBy())
     return counted.join(weights, "currency", "left").select(
@@ -579,13 +566,11 @@ def enrich_with_pool(contracts_df: DataFrame, pool: DataFrame) -> DataFrame:
     d = distinct_by_id(contracts_df, ["counterparty_id_1", "counterparty_id_2"])
     out = d
     for side in (1, 2):
-        bank = small_dimension(
-            pool.select(
-                F.col("name").alias(f"_name_{side}"),
-                F.col("slot").alias(f"slot_{side}"),
-                F.col("sector").alias(f"pool_sector_{side}"),
-                F.col("jurisdiction").alias(f"pool_jurisdiction_{side}"),
-            )
+        bank = pool.select(
+            F.col("name").alias(f"_name_{side}"),
+            F.col("slot").alias(f"slot_{side}"),
+            F.col("sector").alias(f"pool_sector_{side}"),
+            F.col("jurisdiction").alias(f"pool_jurisdiction_{side}"),
         )
         out = out.join(bank, out[f"counterparty_id_{side}"] == bank[f"_name_{side}"], "left")
     return out.select(
@@ -624,7 +609,7 @@ CODE_COLUMNS = {
 def unknown_codes(contracts_df: DataFrame, vocab: DataFrame) -> DataFrame:
     """Per code column and value: contracts holding a value no vocabulary entry of its kind equals."""
     d = distinct_by_id(contracts_df, list(CODE_COLUMNS))
-    return unknown_values(d, small_dimension(vocab), CODE_COLUMNS)
+    return unknown_values(d, vocab, CODE_COLUMNS)
 
 
 def vocabulary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -733,10 +718,14 @@ def scan_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_window(contracts(spark, tables_dir))
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction`` (Bernoulli sampling per task);
-    the same seed over the same input files gives the same rows."""
-    return df.sample(withReplacement=False, fraction=float(fraction), seed=int(seed))
+def sample_rows(table: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """Keep each row of a table read from files independently with probability ``fraction``.
+
+    The draw hashes the seed with the row's file and place in it, so the same seed over the same
+    files gives the same rows, however Spark splits them into tasks.
+    """
+    draw = F.xxhash64(F.lit(int(seed)), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return table.where(F.pmod(draw, F.lit(1 << 53)) < int(fraction * (1 << 53)))
 
 
 def sample_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ balanced blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.timecols import MICROS_PER_DAY, local_micros
@@ -283,25 +283,40 @@ FROM orders
 
 
 def order_rolling_totals(orders: DataFrame, days: int = 90, chunks: int | None = None) -> DataFrame:
-    """Each order with its customer's running total, previous order date and orders in the last ``days`` days."""
+    """Each order with its customer's running total, previous order date and orders in the last ``days`` days.
+
+    A customer has few orders, so plain windows do. Orders without a customer form one group that
+    can be large; it is scanned in chunks.
+    """
     o = orders.select("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
+    in_order = [F.col("o_orderdate").asc_nulls_first(), F.col("o_orderkey").asc()]
+    by_customer = Window.partitionBy("o_custkey")
+    earlier = by_customer.orderBy(*in_order)
+    recent = by_customer.orderBy(F.col("_at").asc_nulls_first()).rangeBetween(-days * MICROS_PER_DAY, 0)
+    known = o.where("o_custkey IS NOT NULL").withColumn("_at", local_micros("o_orderdate")).select(
+        "*",
+        F.sum("o_totalprice").over(earlier.rowsBetween(Window.unboundedPreceding, 0)).alias("running_total"),
+        F.count(F.lit(1)).over(recent).alias("orders_90d"),
+        F.lag("o_orderdate").over(earlier).alias("previous_orderdate"),
+    )
     scanned = ordered_scan(
-        o,
+        o.where("o_custkey IS NULL"),
         ["o_custkey"],
-        [F.col("o_orderdate").asc_nulls_first(), F.col("o_orderkey").asc()],
+        in_order,
         sums={"running_total": "o_totalprice"},
         previous={"previous_orderdate": "o_orderdate"},
         row_number=None,
         chunks=chunks,
     )
     positioned = scanned.withColumn("_at", local_micros("o_orderdate"))
-    counted = rolling_range(
+    unknown = rolling_range(
         positioned, ["o_custkey"], "_at", days * MICROS_PER_DAY, 0, count_name="orders_90d", chunks=chunks
     )
-    return counted.select(
+    columns = [
         "o_orderkey", "o_custkey", "o_orderdate", F.col("running_total").cast("double"),
         F.col("orders_90d").cast("bigint"), "previous_orderdate",
-    )
+    ]
+    return known.select(*columns).union(unknown.select(*columns))
 
 
 def customer_order_rolling_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

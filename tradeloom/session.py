@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
+_IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def is_identifier(name: str | None) -> bool:
     """True for a plain SQL identifier: a letter or underscore, then letters, digits, underscores."""
-    return bool(name) and bool(_IDENTIFIER.match(name))
+    return bool(name) and bool(_IDENTIFIER.fullmatch(name))
 
 
 def quote_identifier(name: str) -> str:

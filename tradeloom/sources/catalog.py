@@ -68,7 +68,8 @@ def drop_dataset(spark: SparkSession, database: str, tables: Sequence[str]) -> l
             spark.sql(f"DROP TABLE IF EXISTS {qualified(database, t)}")
         report.append((t, "table", existed, table_exists(spark, database, t)))
     db_exists = db_existed
-    if db_existed and not spark.catalog.listTables(database):
+    # The listing also holds the session's temporary views, which are in no database.
+    if db_existed and all(t.isTemporary for t in spark.catalog.listTables(database)):
         spark.sql(f"DROP DATABASE IF EXISTS {quote_identifier(database)}")
         db_exists = spark.catalog.databaseExists(database)
     report.append((database, "database", db_existed, db_exists))

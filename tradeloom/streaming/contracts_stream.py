@@ -22,19 +22,23 @@ from tradeloom.sources.tables import qualified
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 
+#: Spark passes over folders that begin with an underscore when it reads the totals around them.
+COMPLETED = "_completed"
+COMPLETED_SCHEMA = "epoch long, attempt string"
+
 
 def contract_file_stream(spark: SparkSession, source_dir: str, pattern: str = "contracts*.parquet",
                          files_per_trigger: int | None = 1000) -> DataFrame:
     """Contract files arriving in ``source_dir`` (names matching ``pattern``) as a stream,
-    read with the declared twelve-column schema.
+    read with the declared twelve-column schema. A match may be a file or a folder of part files.
 
     At most ``files_per_trigger`` files go into one micro-batch, also when a large backlog is
     processed at once, so every commit stays bounded and a restart repeats little work.
     """
-    reader = spark.readStream.schema(CONTRACTS_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(CONTRACTS_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
 
 
 def ingest_to_table(stream: DataFrame, database: str, table: str, checkpoint: str, fmt: str = "orc") -> StreamingQuery:
@@ -78,12 +82,16 @@ def maintain_totals(totals: DataFrame, output_path: str, checkpoint: str) -> Str
 
     Each micro-batch writes its complete result to a new folder
     ``epoch=<batch id>/attempt=<random>``; nothing is overwritten or deleted. A batch replayed
-    after a restart writes the same totals to another attempt folder, so readers that take any
-    attempt of the newest epoch (``latest_totals``) never count a row twice.
+    after a restart writes the same totals to another attempt folder. A row in ``_completed``
+    names the attempt once all its files are in place; readers (``latest_totals``) take one
+    completed attempt of the newest epoch, so they see neither half a result nor a row twice.
     """
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{output_path}/epoch={epoch}/attempt=a{uuid.uuid4().hex}")
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{output_path}/epoch={epoch}/attempt={attempt}")
+        marker = batch.sparkSession.createDataFrame([(epoch, attempt)], COMPLETED_SCHEMA)
+        marker.coalesce(1).write.mode("append").parquet(f"{output_path}/{COMPLETED}")
 
     return (
         totals.writeStream.outputMode("complete")
@@ -95,12 +103,10 @@ def maintain_totals(totals: DataFrame, output_path: str, checkpoint: str) -> Str
 
 
 def latest_totals(spark: SparkSession, output_path: str) -> DataFrame:
-    """The totals of the newest published epoch (one complete attempt of it)."""
-    published = spark.read.parquet(output_path)
-    newest = published.select(F.max("epoch")).scalar()
-    latest = published.where(F.col("epoch") == newest)
-    one = latest.select(F.min("attempt")).scalar()
-    return latest.where(F.col("attempt") == one).drop("epoch", "attempt")
+    """The totals of the newest epoch with a completed attempt."""
+    completed = spark.read.schema(COMPLETED_SCHEMA).parquet(f"{output_path}/{COMPLETED}")
+    epoch, attempt = completed.orderBy(F.desc("epoch"), "attempt").first()
+    return spark.read.parquet(f"{output_path}/epoch={epoch}/attempt={attempt}")
 
 
 def streaming_currency_day_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
