@@ -190,7 +190,8 @@ def test_secret_spans_match_a_plain_scan(spark):
         "anothermuchlongerordinaryidentifier stays", *(f"token={key(32)} ordinarylongidentifiername{'s' * i}" for i in range(40)),
     ]
     docs = spark.createDataFrame([(i, t, "en", "k", "s") for i, t in enumerate(texts)], DOCS)
-    found = secrets.find_secrets(docs, secrets.train_character_model(docs)).collect()
+    # The lone key of row 7 is what the models must recognise, so they don't learn from it.
+    found = secrets.find_secrets(docs, secrets.train_character_model(docs.where("doc_id <> 7"))).collect()
     random_kind = secrets.KINDS.index("random")
     for row in found:
         expected = []

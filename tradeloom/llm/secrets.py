@@ -99,7 +99,10 @@ def train_character_model(texts: DataFrame, text_col: str = "text") -> list[floa
     secrets = F.transform(_base_spans(text), lambda span: span["held"])
     samples = texts.select(
         F.filter(secrets, lambda s: F.length(s) >= 16).alias("random"),
-        F.array_except(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), secrets).alias("ordinary"),
+        F.filter(
+            F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)),
+            lambda string: ~F.exists(secrets, lambda secret: F.contains(string, secret)),
+        ).alias("ordinary"),
     )
     labelled = samples.select(F.explode(F.create_map(F.lit(True), "random", F.lit(False), "ordinary")))
     pairs = labelled.select(F.col("key").alias("random"), F.explode("value").alias("string")).select(
