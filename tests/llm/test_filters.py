@@ -32,7 +32,7 @@ def docs(spark):
         (1, "Same Text here"), (2, "same text HERE"), (2, "same text HERE"), (3, "same text here "), (4, None), (5, ""),
         (None, ""), (None, "only unnamed"), (6, "É differs"), (7, "é differs"), (8, long), (9, long.replace(long[:9], "x", 1)),
         (10, words(2, 80) + long[500:900]),
-    ]
+    ]
     rows = [(i, t, "en", "k", "s") for i, t in texts]
     return spark.createDataFrame(rows, DOCS).repartition(5)
 
@@ -188,7 +188,7 @@ def test_secret_spans_match_a_plain_scan(spark):
         None, "", "token=token: abcdefgh", "PassWord = 'hunter22' é😀 api_key:\"" + key(30) + '"', "secret=abc secret=abcdef",
         "AKIA" + "A1" * 8 + " AKIAAKIA", "0123456789abcdef" * 2 + "g" + "ab" * 11, "see " + key(40) + " there",
         "anothermuchlongerordinaryidentifier stays", *(f"token={key(32)} ordinarylongidentifiername{'s' * i}" for i in range(40)),
-    ]
+    ]
     docs = spark.createDataFrame([(i, t, "en", "k", "s") for i, t in enumerate(texts)], DOCS)
     # The lone key of row 7 is what the models must recognise, so they don't learn from it.
     found = secrets.find_secrets(docs, secrets.train_character_model(docs.where("doc_id <> 7"))).collect()

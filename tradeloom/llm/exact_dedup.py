@@ -59,7 +59,7 @@ def exact_copies(
             F.sha2(lowered, 256).alias("_digest"), F.octet_length(lowered).alias("_size"),
         ),
         "digests",
-    )
+    )
     rows = digests.withColumn("_run", F.shiftrightunsigned("row_number", 33))
     found = rows.join(_digest_groups(rows, keep, fan_in), ["_run", *_DIGEST])
     return found.select(

@@ -243,7 +243,7 @@ def _pack_blocks(
         row = {
             "block": next(numbers), "ids": list(ids), "ends": np.cumsum([len(t) for t in texts]).tolist(),
             "size": len(whole), "packed": pa.compress(whole, codec="zstd", asbytes=True),
-        }
+        }
         ids.clear()
         texts.clear()
         kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32(), pa.binary()]
@@ -337,4 +337,4 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     return cut.select(
         "doc_id", "n_bytes", removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    )

@@ -177,7 +177,7 @@ def top_inner_products(
             F.col(vector_col).cast("array<int>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"),
         ),
         "vectors",
-    )
+    )
     index, annuli = build_index(rows)
     width = annuli.pivots.shape[1] - 1
     queries = index.where("is_query").select(F.col("row").alias("query_row"), F.col("vec_id").alias("query_id"), "vector")
@@ -186,7 +186,7 @@ def top_inner_products(
     members = index.select(
         "annulus", F.pmod(F.xxhash64("row"), F.get(parts, F.col("annulus"))).cast("int").alias("part"),
         F.explode(F.sequence(F.lit(0), F.lit(sides - 1))).alias("side"), "row", "vec_id", "vector",
-    )
+    )
 
     def search(visits: DataFrame) -> DataFrame:
         keys = ["annulus", "part", "side"]
