@@ -59,7 +59,7 @@ def test_growth_job_takes_a_target(spark, sf):
     rows = spark.read.parquet(f"{sf}/contracts.parquet").count()
     report = loading.grow_contracts_to_target(spark, sf, target=rows + 150, batch_size=100).collect()
     assert [(r.batch_no, r.rows_before, r.rows_after) for r in report] == [
-        (1, rows, rows + 100), (2, rows + 100, rows + 200)]
+        (1, rows, rows + 100), (2, rows + 100, rows + 200)]
 
 
 def test_entry_points_run_the_chosen_request(spark, sf, tmp_path):

@@ -315,7 +315,7 @@ def order_rolling_totals(orders: DataFrame, days: int = 90, chunks: int | None =
     columns = [
         "o_orderkey", "o_custkey", "o_orderdate", F.col("running_total").cast("double"),
         F.col("orders_90d").cast("bigint"), "previous_orderdate",
-    ]
+    ]
     return known.select(*columns).union(unknown.select(*columns))
 
 
