@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.plans import loading
 from tradeloom.plans.generation import ContractVocabulary
+from tradeloom.plans.table_jobs import write_checked
 from tradeloom.schemas import CONTRACTS_SCHEMA
 from tradeloom.session import read_table, scratch_database
 from tradeloom.sources.catalog import create_database, drop_dataset
@@ -23,6 +24,8 @@ from tradeloom.sources.tables import (
     overwrite_partitions,
     qualified,
     table_exists,
+    table_layout,
+    write_bucketed,
     write_partitioned,
 )
 
@@ -82,6 +85,40 @@ def test_compaction_file_count(spark, contracts):
     assert spark.table(qualified(db, "c")).count() == contracts.count()
 
 
+def test_compaction_keeps_partitions_and_buckets(spark, contracts):
+    db, _ = scratch_database(spark, "t_compact_layout")
+    write_partitioned(contracts, db, "by_day", ["execution_date"])
+    write_bucketed(contracts, db, "by_id", "id", 3)
+    for table in ("by_day", "by_id"):
+        before = table_layout(spark, db, table)
+        compact_table(spark, db, table)
+        assert table_layout(spark, db, table) == before
+        rows = spark.table(qualified(db, table)).select(*contracts.columns)
+        assert rows.count() == contracts.count() and rows.exceptAll(contracts).count() == 0
+    assert table_layout(spark, db, "by_day").partitions == ["execution_date"]
+    assert table_layout(spark, db, "by_id").buckets == 3
+
+
+def test_merge_reads_a_bucketed_table_in_place(spark, contracts):
+    db, _ = scratch_database(spark, "t_merge_buckets")
+    create_empty_table(spark, db, "c", CONTRACTS_SCHEMA, key="id", buckets=4)
+    for _ in range(2):
+        append_new_keys(contracts, db, "c")
+    table = spark.table(qualified(db, "c"))
+    assert table.count() == contracts.select("id").distinct().count()
+    assert table_layout(spark, db, "c").buckets == 4
+
+
+def test_checked_contracts_without_failures(spark, contracts):
+    db, location = scratch_database(spark, "t_checked")
+    none = F.array().cast("array<string>")
+    passing = contracts.limit(5).withColumns({"failed_checks": none, "passed": F.lit(True)})
+    write_checked(passing, db, location)
+    assert spark.table(qualified(db, "contracts_clean")).columns == contracts.columns
+    assert spark.table(qualified(db, "contracts_clean")).count() == 5
+    assert spark.table(qualified(db, "contracts_quarantine")).count() == 0
+
+
 def test_drop_dataset_keeps_unrelated_tables(spark, contracts):
     db, _ = scratch_database(spark, "t_drop")
     for t in ("contracts", "products", "other"):

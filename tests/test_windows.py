@@ -14,6 +14,7 @@ from tradeloom.operators.windows import (
     rolling_range,
     rank_within,
     top_n_per_group,
+    top_values_per_group,
     value_ranks,
 )
 
@@ -108,17 +109,25 @@ def test_rolling_range_matches_range_frame(skewed, below, above):
 
 
 def test_top_n_uses_group_limit(skewed):
-    top = top_n_per_group(skewed, ["g"], [F.col("v").desc()], 2, ties="row_number")
+    top = top_n_per_group(skewed, ["g"], [F.col("v").desc()], 2)
     plan = top._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert top.groupBy("g").count().where("count > 2").count() == 0
 
 
-def test_top_n_dense_rank_keeps_ties(spark):
-    # made-up rows: two tied best values in one group
-    df = spark.createDataFrame([("a", 5, 1), ("a", 5, 2), ("a", 4, 3), ("a", 3, 4), ("b", 1, 5)], "g string, v int, k int")
-    top = top_n_per_group(df, ["g"], [F.col("v").desc()], 2, ties="dense_rank")
-    assert sorted(r.k for r in top.collect()) == [1, 2, 3, 5]
+def test_top_values_keep_ties(spark):
+    # made-up rows: two tied best values in one group, and a NULL value and group
+    df = spark.createDataFrame([("a", 5, 1), ("a", 5, 2), ("a", 4, 3), ("a", 3, 4), ("b", 1, 5), ("b", None, 6), (None, 2, 7)],
+                               "g string, v int, k int")
+    top = top_values_per_group(df, ["g"], "v", 2)
+    assert sorted((r.k, r.position) for r in top.collect()) == [(1, 1), (2, 1), (3, 2), (5, 1), (7, 1)]
+
+
+def test_tied_rows_stay_in_their_tasks(spark):
+    tied = spark.range(0, 200_000, 1, 6).select(F.lit("g").alias("g"), F.lit(7).alias("v"), F.col("id").alias("k"))
+    top = top_values_per_group(tied, ["g"], "v", 2)
+    per_task = top.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 1 and sum(r["count"] for r in per_task) == 200_000
 
 
 def test_compare_to_group_zero_sum_and_nulls(spark):

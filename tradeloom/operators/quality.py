@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeloom.functions.timecols import MICROS_PER_SECOND, utc_micros_of_day
-from tradeloom.schemas import CONTRACT_COLUMNS
 
 UUID_TEXT = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 TRADE_ID_TEXT = r"^trade_[1-9][0-9]*\z"
@@ -164,8 +163,3 @@ def unknown_values(
     counted = values.groupBy("column_name", "kind", "value").agg(F.count(F.lit(1)).alias("contracts"))
     known = vocab_table.select("kind", "value")
     return counted.join(known, on=["kind", "value"], how="left_anti").select("column_name", "value", "contracts")
-
-
-def contracts_only(df: DataFrame) -> DataFrame:
-    """The twelve contract columns in their declared order."""
-    return df.select(*CONTRACT_COLUMNS)

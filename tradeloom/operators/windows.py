@@ -264,18 +264,26 @@ def rank_within(
 
 
 def top_n_per_group(
-    df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int, ties: str = "dense_rank", out: str = "position"
+    df: DataFrame, by: Sequence[str], order: Sequence[Column], n: int, out: str = "position"
 ) -> DataFrame:
-    """Rows whose position in their group is at most ``n``.
+    """The first ``n`` rows of every group in ``order``, with their position in ``out``.
 
-    ``ties`` picks the rank: ``dense_rank`` (every row holding one of the n best values),
-    ``rank`` or ``row_number`` (exactly n). The filter directly on the rank lets Spark plan a
-    ``WindowGroupLimit`` before and after the shuffle, so a hot group sends only its leading
-    rows of each task across the network.
+    The filter directly on the row number lets Spark plan a ``WindowGroupLimit`` before and
+    after the shuffle, so a hot group sends only n rows of each task across the network.
     """
-    fn = {"dense_rank": F.dense_rank, "rank": F.rank, "row_number": F.row_number}[ties]
     w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn(out, fn().over(w)).where(F.col(out) <= int(n))
+    return df.withColumn(out, F.row_number().over(w)).where(F.col(out) <= int(n))
+
+
+def top_values_per_group(df: DataFrame, by: Sequence[str], value: str, n: int, out: str = "position") -> DataFrame:
+    """Rows holding one of the ``n`` highest distinct non-null values of their group, ties included.
+
+    ``out`` is 1 for the highest value. Only distinct values are ranked; the at most n kept per
+    group are joined back to the rows, so any number of tied rows spreads over the tasks.
+    """
+    distinct = df.where(F.col(value).isNotNull()).select(*by, value).distinct()
+    best = top_n_per_group(distinct, by, [F.col(value).desc()], n, out)
+    return join_on_keys(df, best, [*by, value], how="inner")
 
 
 def group_stats(df: DataFrame, by: Sequence[str], aggs: Sequence[Column]) -> DataFrame:

@@ -283,7 +283,6 @@ def largest_contracts(contracts_df: DataFrame, n: int = 3) -> DataFrame:
         ["counterparty_id_1", "notional_currency"],
         [F.col("notional_amount").desc(), F.col("id").asc()],
         n,
-        ties="row_number",
     )
     return top.select(
         "counterparty_id_1", "notional_currency", F.col("position").cast("int"), "id", "notional_amount"

@@ -140,7 +140,9 @@ def set_parallelism(spark: SparkSession, tables_dir: str, n: int = 16) -> DataFr
 
 def partition_profile(spark: SparkSession, tables_dir: str, n: int = 200) -> DataFrame:
     """Rows, share and key range per partition of the hash layout by side-one counterparty."""
-    placed = hash_partition_contracts(spark, tables_dir, n)
+    keys = contracts(spark, tables_dir).select("counterparty_id_1")
+    # The partition follows from the key alone, so no row moves just to be counted.
+    placed = keys.withColumn("partition", layout.hash_partition_of(["counterparty_id_1"], n))
     return layout.partition_profile(placed, "counterparty_id_1")
 
 

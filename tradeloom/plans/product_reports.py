@@ -23,6 +23,7 @@ from tradeloom.operators.windows import (
     rolling_range,
     rank_within,
     top_n_per_group,
+    top_values_per_group,
     with_group_stats,
 )
 from tradeloom.session import read_table
@@ -78,10 +79,7 @@ SELECT category, product, revenue, CAST(dr AS INTEGER) AS dense_rank FROM (
 
 def top_revenue_values(df: DataFrame, n: int = 2) -> DataFrame:
     """Product rows holding one of the ``n`` highest distinct revenues of their category."""
-    top = top_n_per_group(
-        df.where(F.col("revenue").isNotNull()), ["category"], [F.col("revenue").desc()], n, ties="dense_rank",
-        out="dense_rank",
-    )
+    top = top_values_per_group(df, ["category"], "revenue", n, "dense_rank")
     return top.select("category", "product", "revenue", F.col("dense_rank").cast("int"))
 
 
@@ -99,9 +97,7 @@ SELECT category, product, revenue, CAST(pos AS INTEGER) AS position FROM (
 
 def first_rows(df: DataFrame, n: int = 2) -> DataFrame:
     """The first ``n`` product rows per category by revenue, ties broken by product name."""
-    top = top_n_per_group(
-        df.where(F.col("revenue").isNotNull()), ["category"], revenue_order(), n, ties="row_number", out="position"
-    )
+    top = top_n_per_group(df.where(F.col("revenue").isNotNull()), ["category"], revenue_order(), n)
     return top.select("category", "product", "revenue", F.col("position").cast("int"))
 
 
@@ -261,7 +257,7 @@ def top_parts(lineitem: DataFrame, part: DataFrame, n: int = 2) -> DataFrame:
     per_part = lineitem.groupBy("l_partkey").agg(F.sum(cents).alias("_cents"))
     named = per_part.join(part.select("p_partkey", "p_type", "p_name"), per_part["l_partkey"] == part["p_partkey"])
     revenue = named.groupBy("p_type", "p_name").agg(F.sum("_cents").cast("bigint").alias("revenue_cents"))
-    top = top_n_per_group(revenue, ["p_type"], [F.col("revenue_cents").desc()], n, ties="dense_rank", out="dense_rank")
+    top = top_values_per_group(revenue, ["p_type"], "revenue_cents", n, "dense_rank")
     return top.select("p_type", "p_name", "revenue_cents", F.col("dense_rank").cast("int"))
 
 

@@ -11,10 +11,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradeloom.operators.quality import (
     check_contracts,
-    contracts_only,
     distinct_by_id,
     repair_misfiled,
     standardize_codes,
@@ -23,6 +23,7 @@ from tradeloom.schemas import CONTRACT_COLUMNS, CONTRACTS_SCHEMA
 from tradeloom.session import read_table, scratch_database
 from tradeloom.sources.dimensions import vocabulary
 from tradeloom.sources.tables import (
+    DEFAULT_FORMAT,
     append_new_keys,
     append_table,
     compact_table,
@@ -117,7 +118,8 @@ DEDUPE_CONTRACTS_SQL = DISTINCT_CONTRACTS_SQL
 def idempotent_append_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deliver all contract rows in two halves, then the same delivery again, merging by id."""
     database, _ = scratch_database(spark, "merge")
-    create_empty_table(spark, database, "contracts", CONTRACTS_SCHEMA)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    create_empty_table(spark, database, "contracts", CONTRACTS_SCHEMA, key="id", buckets=buckets)
     rows = _contracts(spark, tables_dir)
     half = F.pmod(F.xxhash64("id"), F.lit(2)) == 0
     for _ in range(2):
@@ -174,14 +176,31 @@ SELECT id, len(failed_checks) = 0 AS passed, failed_checks FROM k
 """
 
 
+def write_checked(checked: DataFrame, database: str, location: str) -> None:
+    """Write checked contracts once and define two tables over the result.
+
+    ``contracts_clean`` holds the passing rows, ``contracts_quarantine`` the failing ones with
+    their ``failed_checks``. Each is one partition folder of the same write, so the checks run once.
+    """
+    spark = checked.sparkSession
+    rows = checked.select(*CONTRACT_COLUMNS, "failed_checks", "passed")
+    rows.write.format(DEFAULT_FORMAT).partitionBy("passed").save(f"{location}/checked")
+    reasons = T.StructField("failed_checks", T.ArrayType(T.StringType()))
+    for table, passed, fields in (
+        ("contracts_clean", "true", CONTRACTS_SCHEMA.fields),
+        ("contracts_quarantine", "false", [*CONTRACTS_SCHEMA.fields, reasons]),
+    ):
+        spark.catalog.createTable(
+            qualified(database, table), f"{location}/checked/passed={passed}", DEFAULT_FORMAT, T.StructType(fields)
+        )
+
+
 def validate_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every contract row; passing rows go to a clean table, failing ones with their
     failed checks to a quarantine table. Returns id, passed and failed checks of both."""
-    database, _ = scratch_database(spark, "validate")
-    checked = check_contracts(_contracts(spark, tables_dir), contract_vocabulary(spark, tables_dir))
-    append_table(contracts_only(checked.where(F.col("passed"))), database, "contracts_clean")
-    append_table(
-        checked.where(~F.col("passed")).select(*CONTRACT_COLUMNS, "failed_checks"), database, "contracts_quarantine"
+    database, location = scratch_database(spark, "validate")
+    write_checked(
+        check_contracts(_contracts(spark, tables_dir), contract_vocabulary(spark, tables_dir)), database, location
     )
     clean = spark.table(qualified(database, "contracts_clean")).select(
         "id", F.lit(True).alias("passed"), F.array().cast("array<string>").alias("failed_checks")

@@ -10,6 +10,7 @@ import math
 import re
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,11 +78,20 @@ def write_bucketed(df: DataFrame, database: str, table: str, key: str, buckets:
 
 
 def create_empty_table(
-    spark: SparkSession, database: str, table: str, schema: T.StructType, fmt: str = DEFAULT_FORMAT
+    spark: SparkSession,
+    database: str,
+    table: str,
+    schema: T.StructType,
+    fmt: str = DEFAULT_FORMAT,
+    key: str | None = None,
+    buckets: int = 0,
 ) -> None:
-    """Create the table with the declared schema if it is absent."""
+    """Create the table with the declared schema if it is absent, in ``buckets`` by ``key`` if given."""
     if not table_exists(spark, database, table):
-        spark.createDataFrame([], schema).write.format(fmt).mode("append").saveAsTable(qualified(database, table))
+        writer = spark.createDataFrame([], schema).write.format(fmt).mode("append")
+        if buckets:
+            writer = writer.bucketBy(int(buckets), key).sortBy(key)
+        writer.saveAsTable(qualified(database, table))
 
 
 def _by_partition_ranges(df: DataFrame, by: Sequence[str], within: Sequence[str] | None) -> DataFrame:
@@ -145,17 +155,42 @@ def overwrite_partitions(df: DataFrame, database: str, table: str) -> None:
             spark.conf.set(key, before)
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's files are laid out: partition columns, and buckets with their columns and order."""
+
+    partitions: list[str]
+    buckets: int
+    bucket_columns: list[str]
+    sort_columns: list[str]
+
+
+def table_layout(spark: SparkSession, database: str, table: str) -> Layout:
+    """The layout that the catalog holds for a table."""
+    name = qualified(database, table)
+    details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+
+    def listed(entry: str) -> list[str]:
+        return re.findall(r"`([^`]+)`", details.get(entry, ""))
+
+    partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    return Layout(partitions, int(details.get("Num Buckets", 0)), listed("Bucket Columns"), listed("Sort Columns"))
+
+
 def append_new_keys(df: DataFrame, database: str, table: str, key: str = "id") -> None:
     """Merge by ``key``: append the rows whose key the table does not hold yet.
 
     Repeats within ``df`` add one row; rows already in the table stay untouched, and
-    running the same delivery again appends nothing. The anti join shuffles both sides by
-    key (or broadcasts the smaller one when adaptive execution finds it small).
+    running the same delivery again appends nothing. Where the table is bucketed by ``key``,
+    only the delivery is shuffled, into the table's buckets, and the table is read in place.
     """
     spark = df.sparkSession
     target = spark.table(qualified(database, table))
+    layout = table_layout(spark, database, table)
+    if layout.bucket_columns == [key]:
+        df = df.repartition(layout.buckets, key)
     fresh = df.dropDuplicates([key]).join(target.select(key), on=key, how="left_anti")
-    append_table(fresh.select(*target.columns), database, table)
+    fresh.select(*target.columns).write.insertInto(qualified(database, table))
 
 
 def stored_bytes(spark: SparkSession, database: str, table: str) -> int:
@@ -178,15 +213,24 @@ def data_file_count(spark: SparkSession, database: str, table: str) -> int:
 COMPACT_SUFFIX = "_compact_"
 
 
+def _rename_table(spark: SparkSession, database: str, old: str, new: str) -> None:
+    """Rename a table; a partitioned one has its partitions registered at their new places."""
+    spark.sql(f"ALTER TABLE {qualified(database, old)} RENAME TO {qualified(database, new)}")
+    if table_layout(spark, database, new).partitions:
+        spark.sql(f"MSCK REPAIR TABLE {qualified(database, new)} SYNC PARTITIONS")
+
+
 def compact_table(
     spark: SparkSession, database: str, table: str, target_bytes: int = 128 * 1024 * 1024, fmt: str = DEFAULT_FORMAT
 ) -> int:
     """Rewrite a table into ``max(1, ceil(stored bytes / target))`` evenly sized files.
 
+    A partitioned table keeps its partitions and gets at least one file for each; a bucketed
+    one keeps its buckets and gets one file for each.
     The compacted copy is written as a new table first; only then is the old table dropped
     and the copy renamed to its name, so a failure while writing leaves the old table whole.
     If an earlier run stopped after dropping the old table, its finished copy is renamed back
-    instead. Returns the number of files written (0 when a finished copy was recovered).
+    instead. Returns the number of files planned (0 when a finished copy was recovered).
     """
     if not table_exists(spark, database, table):
         copies = sorted(
@@ -194,14 +238,30 @@ def compact_table(
         )
         if not copies:
             raise ValueError(f"no table {database}.{table} to compact")
-        spark.sql(f"ALTER TABLE {qualified(database, copies[-1])} RENAME TO {qualified(database, table)}")
+        _rename_table(spark, database, copies[-1], table)
         return 0
     files = max(1, math.ceil(stored_bytes(spark, database, table) / int(target_bytes)))
     staging = f"{table}{COMPACT_SUFFIX}{uuid.uuid4().hex[:8]}"
     source = spark.table(qualified(database, table))
-    source.repartition(files).write.format(fmt).saveAsTable(qualified(database, staging))
+    layout = table_layout(spark, database, table)
+    if layout.buckets:
+        files = layout.buckets
+        rows = source.repartition(files, *layout.bucket_columns)
+    elif layout.partitions:
+        others = [c for c in source.columns if c not in layout.partitions]
+        rows = source.repartitionByRange(files, *layout.partitions, *others)
+    else:
+        rows = source.repartition(files)
+    writer = rows.write.format(fmt)
+    if layout.partitions:
+        writer = writer.partitionBy(*layout.partitions)
+    if layout.buckets:
+        writer = writer.bucketBy(files, *layout.bucket_columns)
+    if layout.sort_columns:
+        writer = writer.sortBy(*layout.sort_columns)
+    writer.saveAsTable(qualified(database, staging))
     spark.sql(f"DROP TABLE {qualified(database, table)}")
-    spark.sql(f"ALTER TABLE {qualified(database, staging)} RENAME TO {qualified(database, table)}")
+    _rename_table(spark, database, staging, table)
     return files
 
 
