@@ -17,17 +17,25 @@ ANCHOR = dt.date(2026, 6, 30)
 
 def test_with_functions_add_typed_columns(spark):
     df = generate_table(spark, 2000, column="k")
-    pool = [("Alpha Bank", "Telecom", "DE"), ("Beta Bank", "Utilities", "PL")]
+
+    def choices(rows, schema="value string"):
+        return g.Choices.of(spark.createDataFrame(rows, schema))
+
+    banks = [("Alpha Bank", "Telecom", "DE"), ("Beta Bank", "Utilities", "PL")]
+    pool = choices(banks, "name string, sector string, jurisdiction string")
+    letters, sectors, places = choices([("a",), ("b",), ("c",)]), choices([("s1",)]), choices([("j1",)])
+    weights = [("x", 0.9), ("y", 0.05), ("z", 0.05)]
+    tiers = g.weighted_choices(spark.createDataFrame(weights, "value string, weight double"))
     out = (
         df.transform(lambda d: g.with_unique_id(d, "id", "k", 1))
         .transform(lambda d: g.with_sparse_key(d, "trade", "k", 1))
         .transform(lambda d: g.with_random_string(d, "token", "k", 1, length=6))
-        .transform(lambda d: g.with_choice(d, "sector", "k", 1, ["a", "b", "c"]))
-        .transform(lambda d: g.with_weighted_choice(d, "tier", "k", 1, [(0.9, ["x"]), (0.1, ["y", "z"])]))
+        .transform(lambda d: g.with_choice(d, "sector", "k", 1, letters))
+        .transform(lambda d: g.with_weighted_choice(d, "tier", "k", 1, tiers))
         .transform(lambda d: g.with_amount(d, "amount", "k", 1, 10, 20, "double"))
         .transform(lambda d: g.with_random_date(d, "day", "k", 1, ANCHOR, 5, 5))
         .transform(lambda d: g.with_business_timestamp(d, "ts", "k", 1, ANCHOR))
-        .transform(lambda d: g.with_entity(d, "party", "k", 1, pool, ["s1"], ["j1"], tail_rate=0.5))
+        .transform(lambda d: g.with_entity(d, "party", "k", 1, pool, sectors, places, tail_rate=0.5))
     )
     types = dict(out.dtypes)
     assert types["id"] == "string" and types["amount"] == "double" and types["day"] == "date"

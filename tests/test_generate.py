@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tradeloom.functions.draws import draw_bits, draw_int
+from tradeloom.functions.generate import Choices, weighted_choices, with_choice, with_weighted_choice
 from tradeloom.plans import generation
 from tradeloom.plans.generation import ContractVocabulary, contract_rows
 from tradeloom.sources.tables import generate_table
@@ -76,7 +77,9 @@ def test_trade_id_rates_and_format(contracts):
 
 
 def test_counterparty_rates_and_fixed_attributes(contracts, vocab):
-    names = [p[0] for p in vocab.pool]
+    pool = vocab.pool.table.collect()
+    names = [p.name for p in pool]
+    sectors = [r.value for r in vocab.sectors.table.collect()]
     for side in (1, 2):
         pooled = contracts.where(F.col(f"counterparty_id_{side}").isin(names))
         assert within_five_se(pooled.count(), N, 0.7)
@@ -86,19 +89,21 @@ def test_counterparty_rates_and_fixed_attributes(contracts, vocab):
         ).collect()
         assert len(per_name) == 20
         assert all(r.attrs == 1 and within_five_se(r.c, N, 0.035) for r in per_name)
-        expected = {p[0]: (p[1], p[2]) for p in vocab.pool}
+        expected = {p.name: (p.sector, p.jurisdiction) for p in pool}
         got = pooled.select(f"counterparty_id_{side}", f"counterparty_sector_{side}",
                             f"counterparty_jurisdiction_{side}").distinct().collect()
         assert all(expected[r[0]] == (r[1], r[2]) for r in got)
         tail = contracts.where(~F.col(f"counterparty_id_{side}").isin(names))
         assert tail.where(~F.col(f"counterparty_id_{side}").rlike("^[a-z]{4}$")).count() == 0
-        assert tail.where(~F.col(f"counterparty_sector_{side}").isin(vocab.sectors)).count() == 0
+        assert tail.where(~F.col(f"counterparty_sector_{side}").isin(sectors)).count() == 0
 
 
 def test_columns_bind_by_name(contracts, vocab):
     """Side 2's name column holds names, never sectors (the by-position mix-up)."""
-    assert contracts.where(F.col("counterparty_id_2").isin(vocab.sectors)).count() == 0
-    assert contracts.where(~F.col("counterparty_jurisdiction_2").isin(vocab.jurisdictions)).count() == 0
+    sectors, jurisdictions = vocab.sectors.table, vocab.jurisdictions.table
+    assert contracts.join(sectors, contracts["counterparty_id_2"] == sectors["value"]).count() == 0
+    misfiled = contracts["counterparty_jurisdiction_2"] == jurisdictions["value"]
+    assert contracts.join(jurisdictions, misfiled, "left_anti").count() == 0
 
 
 def test_currency_rates(contracts):
@@ -156,3 +161,25 @@ def test_entity_pool_depends_on_name_only(spark):
     assert sorted(a.collect()) == sorted(b.collect())
     c = generation.build_entity_pool(spark, sf, seed=6)
     assert sorted(a.collect()) != sorted(c.collect())
+
+
+def test_vocabularies_of_any_size(spark):
+    values = spark.range(10_001).select(F.concat(F.lit("v"), "id").alias("value"), F.lit(1.0).alias("weight"))
+    keys = generate_table(spark, N, column="k")
+    drawn = with_choice(keys, "v", "k", 3, Choices.of(values.select("value")))
+    drawn = with_weighted_choice(drawn, "w", "k", 3, weighted_choices(values))
+    rows, v, w, nulls = drawn.agg(
+        F.count("*"), F.count_distinct("v"), F.count_distinct("w"), F.count_if(F.isnull("v") | F.isnull("w"))
+    ).first()
+    assert (rows, nulls) == (N, 0)
+    assert min(v, w) > 9_900  # 10 draws a value leave out fewer than one in 20,000
+
+
+def test_weights_are_kept(spark):
+    # made-up weights: one value spans several cells, others share a cell, one is never drawn
+    weights = {"a": 7.0, "b": 0.5, "c": 0.5, "d": 2.0, "e": 0.0}
+    table = spark.createDataFrame(list(weights.items()), "value string, weight double")
+    drawn = with_weighted_choice(generate_table(spark, N, column="k"), "v", "k", 9, weighted_choices(table))
+    counts = {r.v: r["count"] for r in drawn.groupBy("v").count().collect()}
+    assert sum(counts.values()) == N and "e" not in counts
+    assert all(within_five_se(counts[v], N, w / 10) for v, w in weights.items() if w)

@@ -15,10 +15,16 @@ from tradeloom.operators.quality import check_contracts, distinct_by_id, repair_
 from tradeloom.schemas import CONTRACTS_SCHEMA
 from tradeloom.sources.load_requests import validate_requests
 
-VOCAB = {"jurisdiction": ["DE", "PL"], "sector": ["Telecom", "Utilities"], "currency": ["EUR", "USD"]}
+VOCAB = [("jurisdiction", "DE"), ("jurisdiction", "PL"), ("sector", "Telecom"), ("sector", "Utilities"),
+         ("currency", "EUR"), ("currency", "USD")]
 UTC = dt.timezone.utc
 
 
+@pytest.fixture(scope="module")
+def vocab(spark):
+    return spark.createDataFrame(VOCAB, "kind string, value string")
+
+
 def contract(**kw):
     base = dict(
         id="0123abcd-0000-1111-2222-333344445555", trade_id="trade_123456", counterparty_id_1="Alpha Bank",
@@ -55,9 +61,9 @@ CASES = [
 ]
 
 
-def test_check_contracts(spark):
+def test_check_contracts(spark, vocab):
     df = spark.createDataFrame([c for c, _ in CASES], CONTRACTS_SCHEMA).withColumn("n", F.monotonically_increasing_id())
-    got = [(r.passed, r.failed_checks) for r in check_contracts(df, VOCAB).orderBy("n").collect()]
+    got = [(r.passed, r.failed_checks) for r in check_contracts(df, vocab).orderBy("n").collect()]
     assert got == [(not f, f) for _, f in CASES]
 
 
@@ -71,13 +77,12 @@ def test_standardize_codes(spark):
     assert out.counterparty_sector_1 == "Telecom"
 
 
-def test_repair_misfiled(spark):
+def test_repair_misfiled(spark, vocab):
     # made-up row written by position: id_2 holds sector 1, sector_2 holds jurisdiction 2
     good = contract(id="a")
     bad = contract(id="b", counterparty_id_2="Telecom", counterparty_jurisdiction_2="qwer",
                    counterparty_sector_1="Utilities", counterparty_sector_2="PL")
-    out = {r.id: r for r in repair_misfiled(spark.createDataFrame([good, bad], CONTRACTS_SCHEMA),
-                                            VOCAB["sector"], VOCAB["jurisdiction"]).collect()}
+    out = {r.id: r for r in repair_misfiled(spark.createDataFrame([good, bad], CONTRACTS_SCHEMA), vocab).collect()}
     assert not out["a"].repaired and out["a"].counterparty_id_2 == "qwer"
     b = out["b"]
     assert b.repaired

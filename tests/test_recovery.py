@@ -122,7 +122,7 @@ def test_text_behind_a_valid_value_fails_its_check(spark):
     configs = [good, good + " trailing", good + "}", good + ", {}", '{"database": {"name": "a\\n"}}', None]
     runs = spark.createDataFrame([(i, "delete", c) for i, c in enumerate(configs)], "run_id long, action string, config string")
     assert [r.valid for r in validate_requests(runs).orderBy("run_id").collect()] == [True] + [False] * 5
-    flags = contract_check_flags({"jurisdiction": [], "sector": [], "currency": []})
+    flags = contract_check_flags()
     uuid = "00000000-0000-0000-0000-000000000000"
     rows = spark.createDataFrame([(uuid, "trade_200000"), (uuid + "\n", "trade_200000\n")], "id string, trade_id string")
     checked = rows.select(flags["id"].alias("id"), flags["trade_id"].alias("trade_id")).collect()

@@ -1,8 +1,8 @@
 """Column generators for synthetic contract data.
 
 Each ``with_*`` function adds one column ``out`` to a DataFrame of any size, drawn from
-the row's ``key`` column and a ``seed``. There is no shuffle and no Python UDF: every
-value is a native expression over hash draws (see ``draws``), so the same seed and key
+the row's ``key`` column and a ``seed``. There is no Python UDF: every value is a native
+expression over hash draws (see ``draws``) or is looked up by one, so the same seed and key
 give the same value for any partitioning. Each draw's tag starts with ``out`` so that two
 columns made with the same seed are independent.
 """
@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import string
-from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.draws import draw_index, draw_int, draw_unit
@@ -94,39 +94,73 @@ def with_random_string(
     return df.withColumn(out, random_string_expr(key, seed, out, length, alphabet))
 
 
-def choice_expr(key, seed: int, tag: str, values: Sequence[str]) -> Column:
-    """A value drawn uniformly from ``values``."""
-    if not values:
-        raise ValueError("empty vocabulary")
-    arr = F.array(*[F.lit(v) for v in values])
-    return F.element_at(arr, draw_index(seed, tag, len(values), _key(key)))
+@dataclass(frozen=True)
+class Choices:
+    """A table of values to draw from: ``slot`` 1 to ``size`` and the values' columns."""
 
+    table: DataFrame
+    size: int
 
-def with_choice(df: DataFrame, out: str, key, seed: int, values: Sequence[str]) -> DataFrame:
-    """Add a value drawn uniformly from ``values``."""
-    return df.withColumn(out, choice_expr(key, seed, f"{out}:choice", values))
+    @classmethod
+    def of(cls, values: DataFrame) -> Choices:
+        """Number the distinct rows of ``values`` in the order of their columns."""
+        rows = values.distinct()
+        size = rows.count()
+        if not size:
+            raise ValueError("there is no value to draw from")
+        order = Window.orderBy(*values.columns)
+        return cls(rows.select(F.row_number().over(order).alias("slot"), *values.columns), size)
 
 
-def weighted_choice_expr(key, seed: int, tag: str, tiers: Sequence[tuple[float, Sequence[str]]]) -> Column:
-    """A tier drawn by weight, then a value drawn uniformly within the tier."""
-    total = float(sum(w for w, _ in tiers))
-    if total <= 0:
-        raise ValueError("tier weights must add up to more than zero")
-    u = draw_unit(seed, f"{tag}:tier", _key(key)) * F.lit(total)
-    picks = [choice_expr(key, seed, f"{tag}:tier{i}", list(values)) for i, (_, values) in enumerate(tiers)]
-    expr = picks[-1]
-    cumulative = total
-    for i in range(len(tiers) - 2, -1, -1):
-        cumulative -= float(tiers[i + 1][0])
-        expr = F.when(u < F.lit(cumulative), picks[i]).otherwise(expr)
-    return expr
+def pick(df: DataFrame, out: str, key, seed: int, tag: str, choices: Choices, where: Column | None = None) -> DataFrame:
+    """Add a struct ``out``: a row of ``choices``, each equally likely; NULL where ``where`` is false.
 
+    The drawn slot is joined to the table of choices. Spark broadcasts that table while it is small
+    and shuffles by slot otherwise, so it may have any size.
+    """
+    slot = draw_index(seed, tag, choices.size, _key(key))
+    at = f"__{out}_slot"
+    values = [c for c in choices.table.columns if c != "slot"]
+    table = choices.table.select(F.col("slot").alias(at), F.struct(*values).alias(out))
+    return df.withColumn(at, slot if where is None else F.when(where, slot)).join(table, at, "left").drop(at)
+
+
+def with_choice(df: DataFrame, out: str, key, seed: int, choices: Choices) -> DataFrame:
+    """Add a value drawn uniformly from the one value column of ``choices``."""
+    (value,) = [c for c in choices.table.columns if c != "slot"]
+    return pick(df, out, key, seed, f"{out}:choice", choices).withColumn(out, F.col(out)[value])
+
+
+def weighted_choices(values: DataFrame, value: str = "value", weight: str = "weight") -> Choices:
+    """Values to draw by weight with a single join.
+
+    The weights, laid end to end, are cut into as many equal cells as there are values. A value
+    has one row per cell that it reaches into, with its ``low`` and ``high`` end in units of a
+    cell; so there are fewer than two rows per value.
+    """
+    rows = values.where(F.col(weight) > 0).groupBy(value).agg(F.sum(weight).alias("_weight"))
+    size, total = rows.agg(F.count(F.lit(1)), F.sum("_weight")).first()
+    if not size:
+        raise ValueError("weights must add up to more than zero")
+    upto = F.sum("_weight").over(Window.orderBy(value)) / F.lit(total) * size
+    last = F.row_number().over(Window.orderBy(value)) == size
+    ends = rows.select(value, upto.alias("_upto"), last.alias("_last"))
+    ends = ends.withColumn("high", F.when(F.col("_last"), float(size)).otherwise(F.col("_upto"))).withColumn(
+        "low", F.coalesce(F.lag("high").over(Window.orderBy(value)), F.lit(0.0))
+    )
+    cells = F.sequence(F.floor("low"), F.greatest(F.floor("low"), F.ceil("high") - 1))
+    cut = ends.select(F.explode(cells).alias("_cell"), F.col(value).alias("value"), "low", "high")
+    return Choices(cut.select((F.col("_cell") + 1).cast("int").alias("slot"), "value", "low", "high"), size)
 
-def with_weighted_choice(
-    df: DataFrame, out: str, key, seed: int, tiers: Sequence[tuple[float, Sequence[str]]]
-) -> DataFrame:
-    """Pick a tier with probability proportional to its weight, then a value uniformly within it."""
-    return df.withColumn(out, weighted_choice_expr(key, seed, out, tiers))
+
+def with_weighted_choice(df: DataFrame, out: str, key, seed: int, choices: Choices) -> DataFrame:
+    """Add a value drawn in proportion to its weight from ``weighted_choices``."""
+    at, point = f"__{out}_slot", f"__{out}_point"
+    drawn = df.withColumn(point, draw_unit(seed, f"{out}:weighted", _key(key)) * choices.size)
+    table = choices.table.select(F.col("slot").alias(at), F.col("value").alias(out), "low", "high")
+    inside = (drawn[point] >= table["low"]) & (drawn[point] < table["high"])
+    cell = (F.floor(drawn[point]) + 1).cast("int")
+    return drawn.join(table, (cell == table[at]) & inside).drop(at, point, "low", "high")
 
 
 def amount_expr(key, seed: int, tag: str, lo: int = 0, hi: int = 100_000_000, dtype: str = "float") -> Column:
@@ -178,72 +212,49 @@ def with_business_timestamp(
     return df.withColumn(out, business_timestamp_expr(key, seed, out, anchor, before, after, start_hour, hours))
 
 
-def entity_struct_expr(
-    key,
-    seed: int,
-    tag: str,
-    pool: Sequence[tuple[str, str, str]],
-    sectors: Sequence[str],
-    jurisdictions: Sequence[str],
-    tail_rate: float = 0.3,
-    tail_length: int = 4,
-) -> Column:
-    """A struct (name, sector, jurisdiction): a pooled entity with its fixed attributes,
-    or, for a ``tail_rate`` share of rows, a random long-tail name with attributes drawn per row."""
-    if not pool:
-        raise ValueError("empty entity pool")
-    idx = draw_index(seed, f"{tag}:pooled", len(pool), _key(key))
-    names = F.array(*[F.lit(p[0]) for p in pool])
-    pool_sectors = F.array(*[F.lit(p[1]) for p in pool])
-    pool_jurisdictions = F.array(*[F.lit(p[2]) for p in pool])
-    is_tail = draw_unit(seed, f"{tag}:tail", _key(key)) < F.lit(float(tail_rate))
-    return F.when(
-        is_tail,
-        F.struct(
-            random_string_expr(key, seed, f"{tag}:name", tail_length).alias("name"),
-            choice_expr(key, seed, f"{tag}:sector", sectors).alias("sector"),
-            choice_expr(key, seed, f"{tag}:jurisdiction", jurisdictions).alias("jurisdiction"),
-        ),
-    ).otherwise(
-        F.struct(
-            F.element_at(names, idx).alias("name"),
-            F.element_at(pool_sectors, idx).alias("sector"),
-            F.element_at(pool_jurisdictions, idx).alias("jurisdiction"),
-        )
-    )
-
-
 def with_entity(
     df: DataFrame,
     out: str,
     key,
     seed: int,
-    pool: Sequence[tuple[str, str, str]],
-    sectors: Sequence[str],
-    jurisdictions: Sequence[str],
+    pool: Choices,
+    sectors: Choices,
+    jurisdictions: Choices,
     tail_rate: float = 0.3,
+    tail_length: int = 4,
 ) -> DataFrame:
-    """Add columns ``out``, ``out_sector`` and ``out_jurisdiction`` for a pooled or long-tail entity."""
-    tmp = f"__{out}_entity"
-    return (
-        df.withColumn(tmp, entity_struct_expr(key, seed, out, pool, sectors, jurisdictions, tail_rate))
-        .withColumn(out, F.col(f"{tmp}.name"))
-        .withColumn(f"{out}_sector", F.col(f"{tmp}.sector"))
-        .withColumn(f"{out}_jurisdiction", F.col(f"{tmp}.jurisdiction"))
-        .drop(tmp)
-    )
-
+    """Add columns ``out``, ``out_sector`` and ``out_jurisdiction`` for an entity.
 
-def entity_pool(
-    names: DataFrame, name: str, seed: int, sectors: Sequence[str], jurisdictions: Sequence[str]
-) -> DataFrame:
+    It is one of the ``pool`` (name, sector, jurisdiction) with its fixed attributes or, for a
+    ``tail_rate`` share of rows, a random name with attributes drawn per row.
+    """
+    tail, pooled = f"__{out}_tail", f"__{out}_pooled"
+    sector, jurisdiction = f"{out}_sector", f"{out}_jurisdiction"
+    is_tail = F.col(tail)
+    drawn = df.withColumn(tail, draw_unit(seed, f"{out}:tail", _key(key)) < F.lit(float(tail_rate)))
+    drawn = pick(drawn, pooled, key, seed, f"{out}:pooled", pool, ~is_tail)
+    drawn = pick(drawn, sector, key, seed, f"{out}:sector", sectors, is_tail)
+    drawn = pick(drawn, jurisdiction, key, seed, f"{out}:jurisdiction", jurisdictions, is_tail)
+    name = random_string_expr(key, seed, f"{out}:name", tail_length)
+    return drawn.withColumns(
+        {
+            out: F.when(is_tail, name).otherwise(F.col(f"{pooled}.name")),
+            sector: F.when(is_tail, F.col(f"{sector}.value")).otherwise(F.col(f"{pooled}.sector")),
+            jurisdiction: F.when(is_tail, F.col(f"{jurisdiction}.value")).otherwise(F.col(f"{pooled}.jurisdiction")),
+        }
+    ).drop(tail, pooled)
+
+
+def entity_pool(names: DataFrame, name: str, seed: int, sectors: Choices, jurisdictions: Choices) -> DataFrame:
     """Give each named entity a sector and a jurisdiction drawn from its name and the seed.
 
     The draw depends only on (seed, name), so a name keeps its attributes across batches,
     calls and task counts; different seeds draw independently.
     """
-    return names.select(
+    drawn = pick(names, "_sector", name, seed, "pool:sector", sectors)
+    drawn = pick(drawn, "_jurisdiction", name, seed, "pool:jurisdiction", jurisdictions)
+    return drawn.select(
         F.col(name).alias("name"),
-        choice_expr(F.col(name), seed, "pool:sector", sectors).alias("sector"),
-        choice_expr(F.col(name), seed, "pool:jurisdiction", jurisdictions).alias("jurisdiction"),
+        F.col("_sector.value").alias("sector"),
+        F.col("_jurisdiction.value").alias("jurisdiction"),
     )

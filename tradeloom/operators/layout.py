@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from pyspark import StorageLevel
 
 from tradeloom.operators.windows import ordered_scan
-from tradeloom.sources.dimensions import bounded_rows
 
 
 def hash_partition(df: DataFrame, keys: Sequence[str], n: int, out: str = "partition") -> DataFrame:
@@ -230,4 +229,7 @@ def _equal_depth_from(values: DataFrame, dtype, k: int, margin: float, accuracy:
         F.col("bound_no").cast("int"), F.col("_v").cast(dtype).alias("upper_bound"),
         at_or_below.cast("bigint").alias("rows_at_or_below"),
     )
-    return spark.createDataFrame(bounded_rows(found, limit=k), schema)
+    bounds = found.collect()  # one row per bound
+    if len(bounds) != k - 1:
+        raise RuntimeError("a bound lies outside its sketched band; use a higher accuracy")
+    return spark.createDataFrame(bounds, schema)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +52,37 @@ def strip(col) -> Column:
     return F.btrim(c, F.lit(WHITESPACE))
 
 
-def contract_check_flags(vocab: Mapping[str, Sequence[str]]) -> dict[str, Column]:
-    """One boolean column per contract check: true when the row passes it. NULL fails every check."""
+def with_known(df: DataFrame, vocab: DataFrame, kinds: Mapping[str, str], prefix: str = "_known_") -> DataFrame:
+    """Per column of ``kinds`` add whether its value is a ``vocab`` value (kind, value) of that kind.
 
-    def known(col: str, kind: str) -> Column:
-        return F.coalesce(F.col(col).isin(list(vocab[kind])), F.lit(False))
+    NULL is never known. Each kind is joined, so a vocabulary may have any size.
+    """
+    for column, kind in kinds.items():
+        match, flag = f"{prefix}{column}_value", f"{prefix}{column}"
+        values = vocab.where(F.col("kind") == kind).select(F.col("value").alias(match)).distinct()
+        joined = df.join(values, F.col(column) == F.col(match), "left")
+        df = joined.withColumn(flag, F.col(match).isNotNull()).drop(match)
+    return df
+
+
+#: The vocabulary kind of each contract column that holds a code or a sector.
+COLUMN_KINDS = {
+    "counterparty_jurisdiction_1": "jurisdiction",
+    "counterparty_jurisdiction_2": "jurisdiction",
+    "counterparty_sector_1": "sector",
+    "counterparty_sector_2": "sector",
+    "notional_currency": "currency",
+}
+
+
+def contract_check_flags() -> dict[str, Column]:
+    """One boolean column per contract check: true when the row passes it. NULL fails every check.
+
+    Reads the flags that ``with_known`` adds for ``COLUMN_KINDS``.
+    """
+
+    def known(kind: str) -> Column:
+        return reduce(and_, [F.col(f"_known_{c}") for c, k in COLUMN_KINDS.items() if k == kind])
 
     trade_number = F.regexp_extract(F.col("trade_id"), r"^trade_([0-9]+)\z", 1).try_cast("bigint")
     trade_ok = (F.col("trade_id") == "") | (
@@ -68,10 +96,9 @@ def contract_check_flags(vocab: Mapping[str, Sequence[str]]) -> dict[str, Column
         "party": F.coalesce(
             (F.length("counterparty_id_1") > 0) & (F.length("counterparty_id_2") > 0), F.lit(False)
         ),
-        "jurisdiction": known("counterparty_jurisdiction_1", "jurisdiction")
-        & known("counterparty_jurisdiction_2", "jurisdiction"),
-        "sector": known("counterparty_sector_1", "sector") & known("counterparty_sector_2", "sector"),
-        "currency": known("notional_currency", "currency"),
+        "jurisdiction": known("jurisdiction"),
+        "sector": known("sector"),
+        "currency": known("currency"),
         "amount": F.coalesce(F.col("notional_amount").between(0, 100_000_001), F.lit(False)),
         "timestamp": F.coalesce(
             (F.pmod(micros, F.lit(MICROS_PER_SECOND)) == 0)
@@ -83,13 +110,19 @@ def contract_check_flags(vocab: Mapping[str, Sequence[str]]) -> dict[str, Column
     }
 
 
-def check_contracts(df: DataFrame, vocab: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Add ``passed`` and ``failed_checks`` (names of the failed checks, in check order)."""
-    flags = contract_check_flags(vocab)
+def check_contracts(df: DataFrame, vocab: DataFrame, trade_id_required: bool = True) -> DataFrame:
+    """Add ``passed`` and ``failed_checks`` (names of the failed checks, in check order).
+
+    ``vocab`` holds the allowed values (kind, value). A NULL trade id passes unless it is required.
+    """
+    flags = contract_check_flags()
+    if not trade_id_required:
+        flags["trade_id"] = flags["trade_id"] | F.col("trade_id").isNull()
     failed = F.filter(
         F.array(*[F.when(~flags[name], F.lit(name)) for name in CONTRACT_CHECKS]), lambda x: x.isNotNull()
     )
-    return df.withColumn("failed_checks", failed).withColumn("passed", F.size("failed_checks") == 0)
+    checked = with_known(df, vocab, COLUMN_KINDS).withColumn("failed_checks", failed)
+    return checked.select(*df.columns, "failed_checks", (F.size("failed_checks") == 0).alias("passed"))
 
 
 def standardize_codes(df: DataFrame) -> DataFrame:
@@ -120,23 +153,21 @@ def standardize_codes(df: DataFrame) -> DataFrame:
     )
 
 
-def repair_misfiled(df: DataFrame, sectors: Sequence[str], jurisdictions: Sequence[str]) -> DataFrame:
+def repair_misfiled(df: DataFrame, vocab: DataFrame) -> DataFrame:
     """Put back the four string columns of rows written by position instead of by name.
 
     Such a row holds a sector in ``counterparty_id_2`` and a jurisdiction in
     ``counterparty_sector_2``. Adds ``repaired`` (true for the rows that were moved back).
     """
-    misfiled = F.coalesce(
-        F.col("counterparty_id_2").isin(list(sectors)) & F.col("counterparty_sector_2").isin(list(jurisdictions)),
-        F.lit(False),
-    )
+    marked = with_known(df, vocab, {"counterparty_id_2": "sector", "counterparty_sector_2": "jurisdiction"})
+    misfiled = F.col("_known_counterparty_id_2") & F.col("_known_counterparty_sector_2")
     moved = {
         "counterparty_id_2": "counterparty_jurisdiction_2",
         "counterparty_jurisdiction_2": "counterparty_sector_2",
         "counterparty_sector_1": "counterparty_id_2",
         "counterparty_sector_2": "counterparty_sector_1",
     }
-    flagged = df.withColumn("repaired", misfiled)
+    flagged = marked.withColumn("repaired", misfiled)
     return flagged.select(
         *[
             (F.when(F.col("repaired"), F.col(moved[c])).otherwise(F.col(c)) if c in moved else F.col(c)).alias(c)

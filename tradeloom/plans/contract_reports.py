@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeloom.functions.timecols import MICROS_PER_SECOND, seconds_between, utc_date, utc_micros_of_day
-from tradeloom.operators.layout import size_profile
+from tradeloom.operators.layout import logical_bytes, size_profile
 from tradeloom.operators.profile import (
     approx_distinct,
     approx_quantiles,
@@ -24,7 +24,7 @@ from tradeloom.operators.profile import (
     heavy_hitters,
     hot_values,
 )
-from tradeloom.operators.quality import distinct_by_id, strip, unknown_values
+from tradeloom.operators.quality import UUID_TEXT, distinct_by_id, strip, unknown_values
 from tradeloom.operators.windows import join_on_keys, ordered_scan, rolling_rows, top_n_per_group, value_ranks
 from tradeloom.session import read_table
 
@@ -731,3 +731,102 @@ def sample_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A reproducible one-percent sample of contract rows, repeats included."""
     return sample_rows(contracts(spark, tables_dir), 0.01, 42)
 
+
+
+# --- repeated appends and session sizing ----------------------------------------------------
+
+#: Microseconds from the start of UUID time, 1582-10-15, to 1970-01-01.
+UUID_EPOCH_MICROS = 12_219_292_800_000_000
+
+REPEATED_APPEND_STRETCHES_SQL = """
+WITH c AS (
+  SELECT id, COUNT(*) AS n, CAST('0x' || substr(id, 16, 3) || substr(id, 10, 4) || substr(id, 1, 8) AS BIGINT) AS ticks
+  FROM contracts
+  WHERE regexp_full_match(id, '[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}') GROUP BY id),
+s AS (SELECT *, SUM(CASE WHEN n = 1 THEN 1 ELSE 0 END) OVER (ORDER BY ticks, id ROWS UNBOUNDED PRECEDING) AS breaks FROM c)
+SELECT arg_min(id, (ticks, id)) AS first_id, arg_max(id, (ticks, id)) AS last_id, COUNT(*) AS contracts,
+       CAST(SUM(n) - COUNT(*) AS BIGINT) AS extra_rows,
+       make_timestamptz(MIN(ticks) // 10 - 12219292800000000) AS first_created,
+       make_timestamptz(MAX(ticks) // 10 - 12219292800000000) AS last_created
+FROM s WHERE n > 1 GROUP BY breaks
+"""
+
+
+def repeated_stretches(contracts_df: DataFrame, chunks: int | None = None) -> DataFrame:
+    """Longest runs of neighbouring contracts, by the creation time in their ids, that were stored repeatedly.
+
+    A contract stored once ends a run, so the number of such contracts so far names the run.
+    """
+    ids = contracts_df.where(F.col("id").rlike(UUID_TEXT)).groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+    digits = F.concat(F.substring("id", 16, 3), F.substring("id", 10, 4), F.substring("id", 1, 8))
+    timed = ids.withColumn("_ticks", F.conv(digits, 16, 10).cast("bigint"))
+    single = F.when(F.col("_n") == 1, 1).otherwise(0)
+    scanned = ordered_scan(
+        timed, [], [F.col("_ticks").asc(), F.col("id").asc()], sums={"_breaks": single}, row_number=None, chunks=chunks
+    )
+    at = F.struct("_ticks", "id")
+    runs = scanned.where("_n > 1").groupBy("_breaks").agg(
+        F.min(at).alias("_first"), F.max(at).alias("_last"), F.count(F.lit(1)).alias("contracts"), F.sum("_n").alias("_rows")
+    )
+
+    def created(end: str) -> Column:
+        return F.timestamp_micros(F.expr(f"{end}._ticks div 10") - UUID_EPOCH_MICROS)
+
+    return runs.select(
+        F.col("_first.id").alias("first_id"),
+        F.col("_last.id").alias("last_id"),
+        "contracts",
+        (F.col("_rows") - F.col("contracts")).alias("extra_rows"),
+        created("_first").alias("first_created"),
+        created("_last").alias("last_created"),
+    )
+
+
+def repeated_append_stretches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches of contracts that a repeated load appended again."""
+    return repeated_stretches(contracts(spark, tables_dir))
+
+
+SESSION_SIZING_PLAN_SQL = f"""
+WITH t AS (SELECT CAST(COALESCE(SUM(rows), 0) AS BIGINT) AS rows, CAST(COALESCE(SUM(logical_bytes), 0) AS BIGINT) AS logical_bytes
+           FROM ({SIZE_PROFILE_CONTRACTS_SQL})),
+p AS (SELECT *, GREATEST(1, (logical_bytes + 134217727) // 134217728) AS partitions FROM t),
+b AS (SELECT *, (logical_bytes + partitions - 1) // partitions AS partition_bytes, (partitions + 11) // 12 AS executors FROM p)
+SELECT rows, logical_bytes, partitions, partition_bytes, executors, 4 AS cores_per_executor,
+       executors * 4 AS total_cores, partition_bytes * 16 AS executor_memory_bytes
+FROM b
+"""
+
+
+def sizing_plan(
+    df: DataFrame,
+    target_bytes: int = 128 * 1024 * 1024,
+    cores_per_executor: int = 4,
+    partitions_per_core: int = 3,
+    memory_factor: int = 4,
+) -> DataFrame:
+    """Executors, cores and memory for a session that processes ``df``, from its logical size.
+
+    Each core works on ``partitions_per_core`` partitions of about ``target_bytes`` in turn and
+    needs ``memory_factor`` bytes of memory per byte of a partition.
+    """
+    size = df.select(logical_bytes(df).alias("_bytes")).agg(
+        F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("logical_bytes")
+    )
+
+    def per(total: str, share: int | str) -> Column:
+        return F.greatest(F.lit(1), F.expr(f"({total} + {share} - 1) div {share}"))
+
+    return (
+        size.withColumn("partitions", per("logical_bytes", target_bytes))
+        .withColumn("partition_bytes", F.expr("(logical_bytes + partitions - 1) div partitions"))
+        .withColumn("executors", per("partitions", cores_per_executor * partitions_per_core))
+        .withColumn("cores_per_executor", F.lit(cores_per_executor))
+        .withColumn("total_cores", F.col("executors") * cores_per_executor)
+        .withColumn("executor_memory_bytes", F.col("partition_bytes") * (cores_per_executor * memory_factor))
+    )
+
+
+def session_sizing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The session that the contracts table needs: executors, cores and memory."""
+    return sizing_plan(contracts(spark, tables_dir))

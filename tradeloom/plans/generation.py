@@ -1,61 +1,56 @@
 """Synthetic contract data made on the executors, reproducibly from a seed.
 
-Generated rows come from ``spark.range`` and column expressions over hash draws: no row
-is built on the Spark driver or in a Python worker, so generating a billion rows is one
-``Range -> Project`` stage with no shuffle. The same seed and row number give the same row
+Generated rows come from ``spark.range``, column expressions over hash draws and joins to
+the tables of allowed values: no row is built on the Spark driver or in a Python worker. With
+tables small enough to broadcast, generating a billion rows is one stage with no shuffle. The same seed and row number give the same row
 for any task count; a new batch appends with a new first row number.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.functions.generate import (
+    Choices,
     amount_expr,
     business_timestamp_expr,
     entity_pool,
-    entity_struct_expr,
     random_date_expr,
     random_string_expr,
     sparse_key_expr,
     unique_id_expr,
-    weighted_choice_expr,
+    with_entity,
+    with_weighted_choice,
 )
 from tradeloom.schemas import CONTRACTS_SCHEMA
 from tradeloom.session import read_table
-from tradeloom.sources.dimensions import counterparty_pool, currency_tiers, vocabulary
+from tradeloom.sources.dimensions import counterparty_choices, currency_choices, vocabulary
 from tradeloom.sources.tables import generate_table
 
 DEFAULT_SEED = 42
 DEFAULT_ANCHOR = dt.date(2026, 6, 30)
 
 
+@dataclass(frozen=True)
 class ContractVocabulary:
-    """The fixed inputs of contract generation: pooled counterparties and allowed values."""
-
-    def __init__(
-        self,
-        pool: Sequence[tuple[str, str, str]],
-        sectors: Sequence[str],
-        jurisdictions: Sequence[str],
-        currencies: Sequence[tuple[float, Sequence[str]]],
-    ):
-        self.pool = list(pool)
-        self.sectors = list(sectors)
-        self.jurisdictions = list(jurisdictions)
-        self.currencies = [(w, list(v)) for w, v in currencies]
+    """The inputs of contract generation: pooled counterparties and allowed values."""
+
+    pool: Choices
+    sectors: Choices
+    jurisdictions: Choices
+    currencies: Choices
 
     @classmethod
     def from_tables(cls, counterparties: DataFrame, vocabularies: DataFrame) -> ContractVocabulary:
         return cls(
-            counterparty_pool(counterparties),
-            vocabulary(vocabularies, "sector"),
-            vocabulary(vocabularies, "jurisdiction"),
-            currency_tiers(vocabularies),
+            counterparty_choices(counterparties),
+            Choices.of(vocabulary(vocabularies, "sector")),
+            Choices.of(vocabulary(vocabularies, "jurisdiction")),
+            currency_choices(vocabularies),
         )
 
     @classmethod
@@ -67,25 +62,25 @@ class ContractVocabulary:
 def contract_columns(df: DataFrame, key: str, seed: int, anchor, vocab: ContractVocabulary) -> DataFrame:
     """The twelve contract columns drawn from each row's ``key`` (a non-null integer)."""
     k = F.col(key)
-    party_1 = entity_struct_expr(k, seed, "counterparty_1", vocab.pool, vocab.sectors, vocab.jurisdictions)
-    party_2 = entity_struct_expr(k, seed, "counterparty_2", vocab.pool, vocab.sectors, vocab.jurisdictions)
-    drawn = df.select(
+    drawn = df.select(key)
+    for side in ("_p1", "_p2"):
+        drawn = with_entity(drawn, side, k, seed, vocab.pool, vocab.sectors, vocab.jurisdictions)
+    drawn = with_weighted_choice(drawn, "notional_currency", k, seed, vocab.currencies)
+    drawn = drawn.select(
+        "*",
         unique_id_expr(k, seed, "id").alias("id"),
         sparse_key_expr(k, seed, "trade_id", "trade_", 100_000, 10_000_000, 0.4).alias("trade_id"),
-        party_1.alias("_p1"),
-        party_2.alias("_p2"),
-        weighted_choice_expr(k, seed, "notional_currency", vocab.currencies).alias("notional_currency"),
         amount_expr(k, seed, "notional_amount", 0, 100_000_000, "float").alias("notional_amount"),
         business_timestamp_expr(k, seed, "reporting_timestamp", anchor).alias("reporting_timestamp"),
         random_date_expr(k, seed, "execution_date", anchor).alias("execution_date"),
     )
     named = {
-        "counterparty_id_1": F.col("_p1.name"),
-        "counterparty_id_2": F.col("_p2.name"),
-        "counterparty_jurisdiction_1": F.col("_p1.jurisdiction"),
-        "counterparty_jurisdiction_2": F.col("_p2.jurisdiction"),
-        "counterparty_sector_1": F.col("_p1.sector"),
-        "counterparty_sector_2": F.col("_p2.sector"),
+        "counterparty_id_1": F.col("_p1"),
+        "counterparty_id_2": F.col("_p2"),
+        "counterparty_jurisdiction_1": F.col("_p1_jurisdiction"),
+        "counterparty_jurisdiction_2": F.col("_p2_jurisdiction"),
+        "counterparty_sector_1": F.col("_p1_sector"),
+        "counterparty_sector_2": F.col("_p2_sector"),
     }
     return drawn.select(
         *[named.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name) for f in CONTRACTS_SCHEMA.fields]
@@ -163,4 +158,5 @@ def build_entity_pool(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_
     """Each pooled counterparty name with a sector and jurisdiction fixed for the seed."""
     vocab = read_table(spark, tables_dir, "vocabularies")
     names = read_table(spark, tables_dir, "counterparties").select("name")
-    return entity_pool(names, "name", seed, vocabulary(vocab, "sector"), vocabulary(vocab, "jurisdiction"))
+    sectors, jurisdictions = (Choices.of(vocabulary(vocab, kind)) for kind in ("sector", "jurisdiction"))
+    return entity_pool(names, "name", seed, sectors, jurisdictions)

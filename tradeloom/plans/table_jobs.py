@@ -21,7 +21,6 @@ from tradeloom.operators.quality import (
 )
 from tradeloom.schemas import CONTRACT_COLUMNS, CONTRACTS_SCHEMA
 from tradeloom.session import read_table, scratch_database
-from tradeloom.sources.dimensions import vocabulary
 from tradeloom.sources.tables import (
     DEFAULT_FORMAT,
     append_new_keys,
@@ -143,12 +142,6 @@ def dedupe_contracts(spark: SparkSession, tables_dir: str, buckets: int | None =
     return spark.table(qualified(database, "contracts")).select(*CONTRACT_COLUMNS)
 
 
-def contract_vocabulary(spark: SparkSession, tables_dir: str) -> dict[str, list[str]]:
-    """Allowed jurisdictions, sectors and currencies from the vocabularies table."""
-    vocab = read_table(spark, tables_dir, "vocabularies")
-    return {kind: vocabulary(vocab, kind) for kind in ("jurisdiction", "sector", "currency")}
-
-
 VALIDATE_CONTRACTS_SQL = r"""
 WITH c AS (SELECT *, epoch_us(reporting_timestamp) AS us FROM contracts),
 k AS (
@@ -199,9 +192,8 @@ def validate_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every contract row; passing rows go to a clean table, failing ones with their
     failed checks to a quarantine table. Returns id, passed and failed checks of both."""
     database, location = scratch_database(spark, "validate")
-    write_checked(
-        check_contracts(_contracts(spark, tables_dir), contract_vocabulary(spark, tables_dir)), database, location
-    )
+    vocab = read_table(spark, tables_dir, "vocabularies")
+    write_checked(check_contracts(_contracts(spark, tables_dir), vocab), database, location)
     clean = spark.table(qualified(database, "contracts_clean")).select(
         "id", F.lit(True).alias("passed"), F.array().cast("array<string>").alias("failed_checks")
     )
@@ -255,9 +247,9 @@ FROM f
 def repair_misfiled_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct contracts with rows written by position put back into the right columns;
     writes the repaired table and the list of repaired ids."""
-    vocab = contract_vocabulary(spark, tables_dir)
+    vocab = read_table(spark, tables_dir, "vocabularies")
     database, _ = scratch_database(spark, "repair")
-    repaired = repair_misfiled(distinct_by_id(_contracts(spark, tables_dir)), vocab["sector"], vocab["jurisdiction"])
+    repaired = repair_misfiled(distinct_by_id(_contracts(spark, tables_dir)), vocab)
     append_table(repaired, database, "contracts_repaired")
     table = spark.table(qualified(database, "contracts_repaired"))
     append_table(table.where(F.col("repaired")).select("id"), database, "repaired_ids")

@@ -1,47 +1,26 @@
-"""Small fixed dimension tables: vocabularies and the pool of pooled counterparties.
-
-These tables do not grow with the data (51 and 20 rows). Generators turn them into
-literal arrays inside the generated plan, which is cheaper than a join. Every collect
-here is guarded by a size limit, so a table that did grow fails loudly instead of
-flooding the Spark driver.
-"""
+"""Dimension tables that generated values are drawn from: vocabularies and the pool of parties."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_DIMENSION_ROWS = 10_000
-
-
-def bounded_rows(df: DataFrame, limit: int = MAX_DIMENSION_ROWS) -> list:
-    """Collect a small table, refusing one with more than ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"dimension table has more than {limit} rows; join it instead of collecting it")
-    return rows
+from tradeloom.functions.generate import Choices, weighted_choices
 
 
-def vocabulary(vocab: DataFrame, kind: str) -> list[str]:
-    """The values of one kind, in byte order so that draws map to values stably."""
-    rows = bounded_rows(vocab.where(F.col("kind") == kind).select("value").distinct())
-    return sorted((r["value"] for r in rows if r["value"] is not None), key=lambda s: s.encode("utf-8"))
+def vocabulary(vocab: DataFrame, kind: str) -> DataFrame:
+    """The non-null values of one kind, as column ``value``."""
+    return vocab.where((F.col("kind") == kind) & F.col("value").isNotNull()).select("value")
 
 
-def currency_tiers(vocab: DataFrame) -> list[tuple[float, list[str]]]:
-    """Currency tiers as ``(tier weight, values)``, one per label, values in byte order."""
-    rows = bounded_rows(vocab.where(F.col("kind") == "currency").select("value", "label", "weight"))
-    tiers: dict[str, list] = {}
-    for r in rows:
-        tiers.setdefault(r["label"], []).append((r["value"], float(r["weight"] or 0.0)))
-    out = []
-    for label in sorted(tiers):
-        members = sorted(tiers[label], key=lambda vw: vw[0].encode("utf-8"))
-        out.append((sum(w for _, w in members), [v for v, _ in members]))
-    return out
+def currency_choices(vocab: DataFrame) -> Choices:
+    """Currencies to draw by weight: a label by its total weight, then each of its codes alike."""
+    of_kind = vocab.where((F.col("kind") == "currency") & F.col("value").isNotNull()).select("value", "label", "weight")
+    tier = Window.partitionBy("label")
+    weight = F.sum("weight").over(tier) / F.count(F.lit(1)).over(tier)
+    return weighted_choices(of_kind.select("value", weight.alias("weight")))
 
 
-def counterparty_pool(counterparties: DataFrame) -> list[tuple[str, str, str]]:
-    """Pooled counterparties as ``(name, sector, jurisdiction)`` in slot order."""
-    rows = bounded_rows(counterparties.select("slot", "name", "sector", "jurisdiction"))
-    return [(r["name"], r["sector"], r["jurisdiction"]) for r in sorted(rows, key=lambda r: r["slot"])]
+def counterparty_choices(counterparties: DataFrame) -> Choices:
+    """Pooled counterparties to draw from: name, sector and jurisdiction."""
+    return Choices.of(counterparties.select("name", "sector", "jurisdiction"))
