@@ -183,3 +183,10 @@ def test_weights_are_kept(spark):
     counts = {r.v: r["count"] for r in drawn.groupBy("v").count().collect()}
     assert sum(counts.values()) == N and "e" not in counts
     assert all(within_five_se(counts[v], N, w / 10) for v, w in weights.items() if w)
+
+
+def test_generate_contracts_continues_from_a_row(spark):
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    whole = generation.generate_contracts(spark, sf, rows=50)
+    tail = generation.generate_contracts(spark, sf, rows=20, first_row=30)
+    assert (whole.count(), tail.count()) == (50, 20) and tail.exceptAll(whole).count() == 0

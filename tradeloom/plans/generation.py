@@ -101,10 +101,17 @@ def contract_rows(
     return contract_columns(base, "_row", seed, anchor, vocab)
 
 
-def generate_contracts(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED, anchor=DEFAULT_ANCHOR) -> DataFrame:
-    """As many synthetic contracts as the contracts table holds, from row number 0."""
-    n = read_table(spark, tables_dir, "contracts").count()
-    return contract_rows(spark, n, ContractVocabulary.read(spark, tables_dir), seed, anchor)
+def generate_contracts(
+    spark: SparkSession,
+    tables_dir: str,
+    rows: int | None = None,
+    first_row: int = 0,
+    seed: int = DEFAULT_SEED,
+    anchor=DEFAULT_ANCHOR,
+) -> DataFrame:
+    """``rows`` synthetic contracts from ``first_row`` on; by default as many as the contracts table holds."""
+    n = read_table(spark, tables_dir, "contracts").count() if rows is None else rows
+    return contract_rows(spark, n, ContractVocabulary.read(spark, tables_dir), seed, anchor, first_row)
 
 
 GENERATE_TABLE_ROWS_SQL = "SELECT CAST(row_number() OVER () - 1 AS BIGINT) AS row_number FROM orders"
