@@ -28,10 +28,24 @@ def executed(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def above(plan: str, operator: str) -> list[str]:
+    """The lines of a plan that lead from its one ``operator`` to the top."""
+    lines = [(len(line) - len(line.lstrip(" :+-")), line.lstrip(" :+-")) for line in plan.splitlines() if line.strip()]
+    (at,) = [i for i, (_, text) in enumerate(lines) if text.startswith(f"{operator} ")]
+    depth, found = lines[at][0], []
+    for d, text in reversed(lines[:at]):
+        if d < depth:
+            depth = d
+            found.append(text)
+    return found
+
+
 def test_generation_is_one_stage_without_shuffle(spark, sf):
     plan = executed(generation.generate_contracts(spark, sf))
-    assert "Exchange" not in plan
-    assert "Range" in plan
+    path = above(plan, "Range")
+    # Only the small tables of allowed values are exchanged, never the generated rows.
+    assert sum("BroadcastHashJoin" in step for step in path) == 7
+    assert not any("Exchange" in step or "SortMergeJoin" in step for step in path)
     assert "Python" not in plan and "BatchEvalPython" not in plan
 
 
