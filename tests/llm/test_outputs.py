@@ -115,6 +115,23 @@ def test_main_text_of_pages(page):
     assert main_text(f"<!DOCTYPE html><html><body>{page}</body></html>") == expected
 
 
+PROSE = "".join(f"<p>Sentence {i} of a paragraph that tells the reader about the matter at hand in plain words." for i in range(6))
+LINKS = "<ul>" + "".join(f"<li><a href=/{i}>Other story {i}</a>" for i in range(8)) + "</ul>"
+
+
+@pytest.mark.parametrize("name", ["layout has-sidebar", "no-sidebar", "content-sidebar-wrap", "sidebar"])
+def test_wrappers_named_after_a_sidebar_keep_the_article(name):
+    page = f"<div class='{name}'><article>{PROSE}</article><div class=sidebar>{LINKS}</div></div>"
+    assert main_text(page) == main_text(f"<article>{PROSE}</article>") != ""
+
+
+@pytest.mark.parametrize("name", ["related-work", "search"])
+def test_sections_named_after_their_heading_stay(name):
+    section = f"<section id={name}><h2>Head</h2><p>Earlier systems looked at single machines only.</section>"
+    page = f"<article><section id=intro>{PROSE}</section>{section}<div class=related>{LINKS}</div></article>"
+    assert main_text(page).endswith("plain words.\nHead\nEarlier systems looked at single machines only.")
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (2, "<p>a<p>b", "x"), (None, "<nav>menu</nav>", None), (3, "<p>" * 3000 + "deep", "x")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")

@@ -23,13 +23,15 @@ BLOCKS = frozenset(
     "tfoot th thead tr ul".split()
 )
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 #: Elements that never hold article text.
 BOILERPLATE_TAGS = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea "
     "title".split()
 )
 
-#: Words in a class, id or role that mark an element as no article text.
+#: A role made of these words rules an element out as article text; a class or id made of them only marks it.
 BOILERPLATE_WORDS = frozenset(
     "ad ads adsense advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice notices "
@@ -43,16 +45,19 @@ IMPLIED_END = {
     "th": ("td", "th"), "option": ("option",),
 }
 
-_WORDS = re.compile(r"[a-z]+")
+_WORDS = re.compile(r"[^\W\d_]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class _Node:
-    __slots__ = ("chars", "children", "dropped", "link_chars", "link_tags", "parent", "tag", "tags")
+    __slots__ = (
+        "articles", "chars", "children", "dropped", "link_chars", "link_tags", "marked", "parent", "tag", "tags"
+    )
 
-    def __init__(self, tag: str, parent: _Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: _Node | None, dropped: bool, marked: bool = False):
+        self.tag, self.parent, self.dropped, self.marked = tag, parent, dropped, marked
         self.children: list[_Node] = []
+        self.articles = 0
         self.chars = self.tags = self.link_chars = self.link_tags = 0
 
 
@@ -77,7 +82,7 @@ class _PageReader(HTMLParser):
         if tag == "br":
             self.runs.append((self.open[-1], self.block, " "))
         above = self.open[-1]
-        node = _Node(tag, above, above.dropped or self._is_boilerplate(tag, attrs))
+        node = _Node(tag, above, above.dropped or self._is_boilerplate(tag, attrs), self._is_marked(tag, attrs))
         above.children.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -119,20 +124,35 @@ class _PageReader(HTMLParser):
                 return True
             if name == "style" and _HIDDEN.search(value):
                 return True
-            if name in ("class", "id", "role") and not BOILERPLATE_WORDS.isdisjoint(_WORDS.findall(value)):
+            if name == "role" and _names_boilerplate(value):
                 return True
         return False
 
+    def _is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in ("article", "main") and not any(node.tag in ("article", "main") for node in self.open):
+            return False
+        return any(name in ("class", "id") and _names_boilerplate((value or "").lower()) for name, value in attrs)
+
+
+def _names_boilerplate(value: str) -> bool:
+    """Whether one of the names in ``value`` has no other words than those of boilerplate.
+
+    ``cookie-notice`` does; ``has-sidebar`` and ``related-work`` don't.
+    """
+    return any((words := _WORDS.findall(name)) and BOILERPLATE_WORDS.issuperset(words) for name in value.split())
+
 
 def _count(page: _PageReader) -> None:
-    """Characters and tags of every element, and those of them in links."""
+    """Characters and tags of every element, and those of them in links; marked elements count for themselves only."""
+    for node in page.nodes:
+        node.chars = node.tags = node.link_chars = node.link_tags = 0
     for node, _, text in page.runs:
         node.chars += len(text.strip())
     for node in reversed(page.nodes):  # children come after their parents
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.tags + 1
         if above := node.parent:
-            if not node.dropped:
+            if not node.dropped and not node.marked:
                 above.chars += node.chars
                 above.tags += node.tags + 1
                 above.link_chars += node.link_chars
@@ -149,37 +169,81 @@ def _density(node: _Node, body: _Node) -> float:
     return chars / tags * math.log(max(1.0, chars / linked * tags / link_tags)) / math.log(max(base, 1.0) + 1)
 
 
+def _unmark_wrappers(page: _PageReader) -> None:
+    """Take the mark off elements that hold all of the page's articles, or most of its text."""
+    plain: dict[int, int] = {}
+    for node in page.nodes:
+        node.articles = int(node.tag in ("article", "main") and not node.dropped)
+        plain[id(node)] = 0
+    for node, _, text in page.runs:
+        plain[id(node)] += len(text.strip())
+    for node in reversed(page.nodes):
+        if node.tag == "a":
+            plain[id(node)] = 0
+        if node.parent:
+            node.parent.articles += node.articles
+            plain[id(node.parent)] += plain[id(node)]
+    articles, text = page.body.articles, plain[id(page.body)]
+    for node in page.nodes:
+        if node.marked and (node.articles == articles if articles else 2 * plain[id(node)] > text):
+            node.marked = False
+
+
 def main_text(html: str) -> str:
     """The article text of a whole page, one line per block.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and hidden
-    elements are set aside by their tag, class, id or role. Of the rest, the element whose
-    children have the largest sum of text densities is the core. The article is the outermost
-    ``article`` or ``main`` around the core. Without one it is the core with every element
-    beside its path from the body that is at least as dense as the least dense element on that path.
+    Menus, headers, footers, asides, forms, scripts and hidden elements are left out by their tag
+    or role. Of the rest, the element whose children have the largest sum of text densities is the
+    core. The article is the outermost ``article`` or ``main`` around the core. Without one it is
+    the core with every element beside its path from the body that is at least as dense as the
+    least dense element on that path.
+
+    A class or id such as ``comments`` or ``search`` only marks an element: it can't be the core
+    unless it holds all articles of the page or, on pages without any, most of the text. It still
+    belongs to the article where its text is about as dense as the core's.
     """
     page = _PageReader()
     page.feed(html)
     page.close()
+    _unmark_wrappers(page)
     _count(page)
     density = {id(node): _density(node, page.body) for node in page.nodes}
-    core = max(page.nodes, key=lambda node: sum(density[id(child)] for child in node.children))
+    in_marked: set[int] = set()
+    for node in page.nodes:  # parents come first
+        if node.marked or id(node.parent) in in_marked:
+            in_marked.add(id(node))
+    free = [node for node in page.nodes if id(node) not in in_marked]
+    core = max(free, key=lambda node: sum(density[id(child)] for child in node.children if not child.marked))
     path = [core]
     while path[-1].parent:
         path.append(path[-1].parent)
-    marked = [node for node in path if node.tag in ("article", "main")]
     threshold = min(density[id(node)] for node in path)
-    on_path = {id(node) for node in path[1:]}
-    chosen = {id(marked[-1] if marked else core)}
-    for node in page.nodes[1:]:  # parents come first
-        if id(node.parent) in chosen:
+    articles = [at for at, node in enumerate(path) if node.tag in ("article", "main")]
+    top = articles[-1] if articles else 0
+    on_path = set() if articles else {id(node) for node in path[1:]}
+    blocks_of_core = [density[id(child)] for child in core.children if density[id(child)]]
+    usual = sum(blocks_of_core) / max(1, len(blocks_of_core))
+
+    def plain_per_tag(node: _Node) -> float:
+        return (node.chars - node.link_chars) / max(1, node.tags)
+
+    def belongs(node: _Node, inside: bool) -> bool:
+        if not node.marked:
+            return inside or density[id(node)] >= threshold > 0
+        if not inside:  # a single run of text, such as an advert, is dense by itself
+            return any(density[id(child)] >= usual > 0 for child in node.children)
+        # A short section of a long article is less dense than the whole; one block of prose is enough.
+        prose = any(4 * plain_per_tag(child) >= plain_per_tag(core) for child in node.children if child.tag not in HEADINGS)
+        return prose or density[id(node)] >= threshold > 0
+
+    chosen = {id(path[top])}
+    for node in page.nodes[1:]:
+        inside = id(node.parent) in chosen
+        if (inside or id(node.parent) in on_path and id(node) not in on_path) and belongs(node, inside):
             chosen.add(id(node))
-        elif not marked and id(node.parent) in on_path and id(node) not in on_path:
-            if density[id(node)] >= threshold > 0:
-                chosen.add(id(node))
     blocks: dict[int, list[str]] = {}
     for node, block, text in page.runs:
-        if id(node) in chosen or not marked and id(node) in on_path:
+        if id(node) in chosen or not articles and id(node) in on_path:
             blocks.setdefault(block, []).append(text)
     lines = (" ".join("".join(parts).split()) for parts in blocks.values())
     return "\n".join(line for line in lines if line)
