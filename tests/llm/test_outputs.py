@@ -132,6 +132,12 @@ def test_sections_named_after_their_heading_stay(name):
     assert main_text(page).endswith("plain words.\nHead\nEarlier systems looked at single machines only.")
 
 
+def test_dense_articles_beside_the_core_stay():
+    parts = "".join(f"<article><h2>Part {k}</h2>{PROSE}</article>" for k in range(3))
+    text = main_text(f"<div id=content>{parts}</div><div class=teasers>{LINKS}</div>")
+    assert [f"Part {k}" in text for k in range(3)] == [True] * 3 and "Other story" not in text
+
+
 def test_pages_keep_their_rows(spark):
     rows = [(1, None, "x"), (2, "", "x"), (2, "<p>a<p>b", "x"), (None, "<nav>menu</nav>", None), (3, "<p>" * 3000 + "deep", "x")]
     pages = spark.createDataFrame(rows, "page_id long, html string, text string")

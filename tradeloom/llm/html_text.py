@@ -194,9 +194,9 @@ def main_text(html: str) -> str:
 
     Menus, headers, footers, asides, forms, scripts and hidden elements are left out by their tag
     or role. Of the rest, the element whose children have the largest sum of text densities is the
-    core. The article is the outermost ``article`` or ``main`` around the core. Without one it is
-    the core with every element beside its path from the body that is at least as dense as the
-    least dense element on that path.
+    core. The article is the core, or the outermost ``article`` or ``main`` around it, with every
+    element beside its path from the body that is at least as dense as the least dense element on
+    the path from the body to the core.
 
     A class or id such as ``comments`` or ``search`` only marks an element: it can't be the core
     unless it holds all articles of the page or, on pages without any, most of the text. It still
@@ -220,7 +220,7 @@ def main_text(html: str) -> str:
     threshold = min(density[id(node)] for node in path)
     articles = [at for at, node in enumerate(path) if node.tag in ("article", "main")]
     top = articles[-1] if articles else 0
-    on_path = set() if articles else {id(node) for node in path[1:]}
+    on_path = {id(node) for node in path[top + 1 :]}
     blocks_of_core = [density[id(child)] for child in core.children if density[id(child)]]
     usual = sum(blocks_of_core) / max(1, len(blocks_of_core))
 
