@@ -177,6 +177,29 @@ def test_mixing_follows_targets_and_handles_odd_rows(spark, docs):
     assert mixing.mix_to_targets(docs.limit(0), {"lang": F.col("lang")}).count() == 0
 
 
+def test_mixing_lifts_each_of_many_small_sources(spark):
+    rows = [(i, f"s{i}", 100 if i < 200 else 2) for i in range(5200)]
+    many = spark.createDataFrame(rows, "doc_id long, source string, n long")
+    mixed = mixing.mix_to_targets(many, {"source": F.col("source")}, weight=F.col("n"), keep_share=0.2).collect()
+    kept = [r.n * r.mix_probability for r in mixed]
+    small = sum(k for k, r in zip(kept, mixed, strict=True) if r.n == 2)
+    assert sum(kept) == pytest.approx(6000) and small / sum(kept) == pytest.approx(0.618, abs=0.001)
+
+
+def test_mixing_as_tables_equals_mixing_in_memory(spark, monkeypatch):
+    rows = [(i, f"s{i % 7}", ("en", "de", "fr")[i % 3], i % 11) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, n long").coalesce(1)
+
+    def chances() -> list[float]:
+        by = {"source": F.col("source"), "lang": F.col("lang")}
+        mixed = mixing.mix_to_targets(docs, by, {"lang": {"en": 0.4, "de": 0.6}}, F.col("n"), keep_share=0.6)
+        return [r.mix_probability for r in mixed.orderBy("doc_id").collect()]
+
+    in_memory = chances()
+    monkeypatch.setattr(mixing, "CELLS_IN_MEMORY", 0)
+    assert chances() == pytest.approx(in_memory, abs=1e-6) and 0.0 in in_memory
+
+
 def test_secret_spans_match_a_plain_scan(spark):
     """All keys and tokens here are made up for the test."""
     draw = random.Random(9)

@@ -12,6 +12,9 @@ from tradeloom.session import read_table
 
 OTHER = "other"
 
+#: Up to so many cells are raked in memory, more as Spark tables, to six digits.
+CELLS_IN_MEMORY = 20_000
+
 #: Words that point to a topic; a document has the topic with the most of them.
 TOPIC_WORDS = {
     "law": ("license", "licensed", "copyright", "rights", "terms", "warranty"),
@@ -89,6 +92,79 @@ def calibrated(cells: dict, factors: dict, keep_share: float) -> dict:
     return {key: min(1.0, high * f) for key, f in factors.items()}
 
 
+def _chances_of_many(
+    cells: DataFrame,
+    targets: dict[str, dict[str, float] | None],
+    power: float,
+    keep_share: float,
+    chance: str,
+    tolerance: float = 1e-6,
+    rounds: int = 60,
+) -> DataFrame:
+    """What ``rake`` and ``calibrated`` compute, for any number of cells.
+
+    ``cells`` has the columns that ``targets`` names and ``weight``. A cell's factor is the product of one
+    factor per dimension, so only these, one row per value, are written anew in each round.
+    Targets that contradict each other are never reached; ``rounds`` ends the attempt.
+    """
+    spark = cells.sparkSession
+    weighty = cells.where("weight > 0")
+    fitted, goals = weighty, {}
+    for name, target in targets.items():
+        if target is None:
+            goal = weighty.groupBy(name).agg(F.pow(F.sum("weight"), F.lit(power)).alias("goal"))
+        else:
+            goal = spark.createDataFrame([(v, float(g)) for v, g in target.items() if g > 0], f"`{name}` string, goal double")
+        reached = fitted.join(goal, name, "left_semi")
+        if not reached.isEmpty():
+            fitted, goals[name] = reached, goal
+    fitted = stored(fitted, "mix-fitted")
+    factors = {}
+    for name, goal in goals.items():
+        present = goal.join(fitted.select(name).distinct(), name)
+        total = present.agg(F.sum("goal")).first()[0]
+        factors[name] = stored(present.select(name, F.col("goal") / total, F.lit(1.0)).toDF(name, "goal", name + "_by"), "mix-factors")
+
+    def scaled(frame: DataFrame, by: list[str], how: str) -> DataFrame:
+        product = F.lit(1.0)
+        for name in by:
+            frame = frame.join(factors[name].select(name, name + "_by"), name, how)
+            product = product * F.coalesce(name + "_by", F.lit(0.0))
+        return frame.withColumn("factor", product)
+
+    for _ in range(rounds):
+        change = 0.0
+        for name in factors:
+            others = scaled(fitted, [n for n in factors if n != name], "inner")
+            margin = others.groupBy(name).agg(F.sum(F.col("weight") * F.col("factor")).alias("margin"))
+            by = F.col("goal") / F.col("margin")
+            moved = F.abs(by / F.col(name + "_by") - 1).alias("change")
+            new = factors[name].join(margin, name).select(name, "goal", by.alias(name + "_by"), moved)
+            factors[name] = stored(new, "mix-factors")
+            change = max(change, factors[name].agg(F.max("change")).first()[0])
+        if change < tolerance:
+            break
+
+    raked = stored(scaled(weighty, list(factors), "left").select(*targets, "weight", "factor"), "mix-raked")
+    wanted = keep_share * (raked.agg(F.sum("weight")).first()[0] or 0.0)
+    # The kept weight grows ever slower with the scale, so each step comes closer from below.
+    scale, full = 0.0, F.col("factor") * F.lit(0.0) >= 1
+    while True:
+        whole, rest = raked.agg(
+            F.sum(F.when(full, F.col("weight")).otherwise(0.0)),
+            F.sum(F.when(full, 0.0).otherwise(F.col("weight") * F.col("factor"))),
+        ).first()
+        better = (wanted - whole) / rest if rest else float("inf") if whole < wanted else scale
+        if better <= scale * (1 + 1e-12):
+            break
+        scale = better
+        if scale == float("inf"):
+            break
+        full = F.col("factor") * F.lit(scale) >= 1
+    drawn = F.when(F.col("factor") > 0, F.least(F.lit(1.0), F.col("factor") * F.lit(scale))).otherwise(0.0)
+    return raked.select(*targets, drawn.alias(chance))
+
+
 def mix_to_targets(
     docs: DataFrame,
     dimensions: dict[str, Column],
@@ -97,16 +173,14 @@ def mix_to_targets(
     id_col: str = "doc_id",
     power: float = 0.7,
     keep_share: float = 0.8,
-    max_values: int = 200,
     seed: int = 11,
 ) -> DataFrame:
     """Sample documents so that their tokens follow target shares in every dimension.
 
     ``dimensions`` names the groupings, such as source, language and topic. Each has a target
     share per value in ``targets``; a dimension left out gets the shares it has in ``docs``,
-    tempered by ``power``. Values without a target, and all but the ``max_values`` heaviest of a
-    tempered dimension, count as ``other``; so the table of cells stays small at any input
-    size. ``weight`` is the number of tokens of a row (by default its words).
+    tempered by ``power``, however many values it has. In a dimension with targets, values without
+    one count as ``other``. ``weight`` is the number of tokens of a row (by default its words).
 
     Raking gives each cell a factor. Scaled so that about ``keep_share`` of all tokens stay, the factors are the
     chances with which the cells' documents are drawn, by a hash of ``seed`` and the id. No
@@ -123,29 +197,33 @@ def mix_to_targets(
     tagged = [group.alias(name) for group, name in zip(groups, names, strict=True)]
     # One pass over the texts; all margins come from this small table.
     weights = stored(docs.groupBy(*tagged).agg(F.sum(weight).cast("double").alias("weight")), "mix-weights")
-    merged = {}
-    for dimension, name in zip(dimensions, names, strict=True):
-        listed = list(targets.get(dimension, ()))
-        if not listed:
-            heaviest = weights.groupBy(name).agg(F.sum("weight").alias("n")).orderBy(F.desc("n"), name)
-            listed = [row[0] for row in heaviest.limit(max_values).collect()]
-        merged[name] = F.when(F.col(name).isin(listed), F.col(name)).otherwise(OTHER)
-    merged_weights = weights.withColumns(merged).groupBy(*names).agg(F.sum("weight"))
-    cells = {tuple(row[:-1]): row[-1] or 0.0 for row in merged_weights.collect()}
-    for at, dimension in enumerate(dimensions):
-        if dimension not in targets:
-            margin: dict[str, float] = defaultdict(float)
-            for key, n in cells.items():
-                margin[key[at]] += n
-            targets[dimension] = tempered(margin, power)
-    factors = rake(cells, [targets[d] for d in dimensions])
-    rows = [(*key, chance) for key, chance in calibrated(cells, factors, keep_share).items()]
-    table = docs.sparkSession.createDataFrame(rows, ", ".join(f"`{n}` string" for n in names) + f", `{factor}` double")
+    merged = {
+        name: F.when(F.col(name).isin(list(targets[dimension])), F.col(name)).otherwise(OTHER)
+        for dimension, name in zip(dimensions, names, strict=True)
+        if targets.get(dimension)
+    }
+    merged_weights = weights.withColumns(merged).groupBy(*names).agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight"))
+    rows = merged_weights.limit(CELLS_IN_MEMORY + 1).collect()
+    if len(rows) > CELLS_IN_MEMORY:
+        goals = {name: targets.get(dimension) for dimension, name in zip(dimensions, names, strict=True)}
+        table = _chances_of_many(stored(merged_weights, "mix-cells"), goals, power, keep_share, factor)
+    else:
+        cells = {tuple(row[:-1]): row[-1] for row in rows}
+        for at, dimension in enumerate(dimensions):
+            if dimension not in targets:
+                margin: dict[str, float] = defaultdict(float)
+                for key, n in cells.items():
+                    margin[key[at]] += n
+                targets[dimension] = tempered(margin, power)
+        factors = rake(cells, [targets[d] for d in dimensions])
+        chances = [(*key, chance) for key, chance in calibrated(cells, factors, keep_share).items()]
+        schema = ", ".join(f"`{n}` string" for n in names) + f", `{factor}` double"
+        table = F.broadcast(docs.sparkSession.createDataFrame(chances, schema))
     # Cells without tokens have no factor; their documents, all empty, are kept.
     chance = F.coalesce(factor, F.lit(1.0))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 53)) / float(1 << 53)
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("mix_probability", "mix_sampled")]
-    return docs.select("*", *tagged).withColumns(merged).join(F.broadcast(table), names, "left").select(
+    return docs.select("*", *tagged).withColumns(merged).join(table, names, "left").select(
         *kept, chance.alias("mix_probability"), (draw < chance).alias("mix_sampled")
     )
 
