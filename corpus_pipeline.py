@@ -35,7 +35,7 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample sources, languages and topics to the shares of the training mix."""
-    return sample_to_mix(docs)
+    return sample_to_mix(docs, read_vocabulary())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

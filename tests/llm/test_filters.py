@@ -200,6 +200,14 @@ def test_mixing_as_tables_equals_mixing_in_memory(spark, monkeypatch):
     assert chances() == pytest.approx(in_memory, abs=1e-6) and 0.0 in in_memory
 
 
+def test_documents_are_mixed_by_tokens(spark, tmp_path):
+    """Texts without blanks, made up for the test, weigh as much as their tokens."""
+    rows = [(i, "word " * 100, "en", "a") if i % 2 else (i, "一二三四五六七八九十" * 40, "zh", "b") for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    chance = {r.source: r.mix_probability for r in mixing.mixed_documents(spark, str(tmp_path)).collect()}
+    assert chance["b"] < chance["a"]
+
+
 def test_secret_spans_match_a_plain_scan(spark):
     """All keys and tokens here are made up for the test."""
     draw = random.Random(9)

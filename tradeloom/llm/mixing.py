@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeloom.llm.storage import stored, unused_name, whole_text
+from tradeloom.llm.tokens import count_tokens, read_vocabulary
 from tradeloom.session import read_table
 
 OTHER = "other"
@@ -228,19 +229,22 @@ def mix_to_targets(
     )
 
 
-def by_source_language_topic() -> dict[str, Column]:
-    """The groupings by which documents are mixed."""
-    return {"source": F.col("source"), "lang": F.col("lang"), "topic": topic_of(whole_text("text"))}
+def _mixed(docs: DataFrame, topic: str, tokens: str) -> DataFrame:
+    by = {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col(topic)}
+    return mix_to_targets(docs, by, weight=F.col(tokens))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """With which chance each document enters the training mix, and whether it does."""
-    docs = read_table(spark, tables_dir, "documents")
-    mixed = mix_to_targets(docs, by_source_language_topic())
-    return mixed.select("doc_id", "source", "lang", "mix_probability", "mix_sampled")
-
-
-def sample_to_mix(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that enter the training mix."""
-    mixed = mix_to_targets(docs, by_source_language_topic())
-    return mixed.where("mix_sampled").select(*(F.col(f"`{c}`") for c in docs.columns))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "text")
+    # The texts are read once, for topics and tokens; the rest needs only this narrow table.
+    counted = stored(count_tokens(docs.withColumn("topic", topic_of(whole_text("text"))), read_vocabulary()), "mix-tokens")
+    return _mixed(counted, "topic", "n_tokens").select("doc_id", "source", "lang", "mix_probability", "mix_sampled")
+
+
+def sample_to_mix(docs: DataFrame, vocabulary: bytes) -> DataFrame:
+    """The rows of ``docs`` that enter the training mix, weighed by their tokens."""
+    topic, text, tokens = (unused_name(docs, f"mix_{name}_of_row") for name in ("topic", "text", "tokens"))
+    tagged = docs.withColumns({topic: topic_of(whole_text("text")), text: F.col("text")})
+    counted = stored(count_tokens(tagged, vocabulary, text, tokens), "mix-tokens")
+    return _mixed(counted, topic, tokens).where("mix_sampled").select(*(F.col(f"`{c}`") for c in docs.columns))
