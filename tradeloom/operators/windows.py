@@ -27,11 +27,15 @@ only the leading rows of every group in each task before the shuffle.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left, insort
+from collections import deque
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import WindowSpec
 
 from tradeloom.session import work_dir
 
@@ -79,6 +83,7 @@ def ordered_scan(
     sums: Mapping[str, object] | None = None,
     previous: Mapping[str, object] | None = None,
     following: Mapping[str, object] | None = None,
+    known: Mapping[str, object] | None = None,
     row_number: str | None = "row_number",
     group_size: str | None = None,
     chunks: int | None = None,
@@ -92,6 +97,7 @@ def ordered_scan(
       this row and all earlier rows of the group (NULL while there is none);
     * for each entry of ``previous`` / ``following``: the column's value in the row just
       before / after (NULL at the ends of the group);
+    * for each entry of ``known``: the column's last non-null value in any earlier row;
     * ``group_size``: the group's row count, when a name is given.
 
     ``order`` must be a total order up to interchangeable rows (rows equal in every order
@@ -102,12 +108,14 @@ def ordered_scan(
     sums = dict(sums or {})
     previous = dict(previous or {})
     following = dict(following or {})
+    known = dict(known or {})
     key_exprs, gk = null_safe_keys(df, by)
 
     value_exprs = (
         [_col(c).alias(f"_sv{i}") for i, c in enumerate(sums.values())]
         + [_col(c).alias(f"_pv{i}") for i, c in enumerate(previous.values())]
         + [_col(c).alias(f"_fv{i}") for i, c in enumerate(following.values())]
+        + [_col(c).alias(f"_kv{i}") for i, c in enumerate(known.values())]
     )
     base = df.select("*", *key_exprs, *value_exprs)
     range_keys = [*[F.col(k).asc() for k in gk], *order]
@@ -127,6 +135,8 @@ def ordered_scan(
         ]
     local_cols += [F.lag(f"_pv{i}").over(local_w).alias(f"_lp{i}") for i in range(len(previous))]
     local_cols += [F.lead(f"_fv{i}").over(local_w).alias(f"_lf{i}") for i in range(len(following))]
+    local_before = local_w.rowsBetween(Window.unboundedPreceding, -1)
+    local_cols += [F.last(f"_kv{i}", ignorenulls=True).over(local_before).alias(f"_lk{i}") for i in range(len(known))]
     # Both the per-chunk totals and the rows read this one materialisation: two separate
     # range exchanges would sample their bounds independently and could cut different chunks.
     work_dir(df.sparkSession)  # sets the checkpoint folder of a local session
@@ -138,6 +148,7 @@ def ordered_scan(
         *[F.count(f"_sv{i}").alias(f"_tc{i}") for i in range(len(sums))],
         *[F.max_by(f"_pv{i}", "_lrn").alias(f"_tl{i}") for i in range(len(previous))],
         *[F.min_by(f"_fv{i}", "_lrn").alias(f"_tf{i}") for i in range(len(following))],
+        *[F.max_by(f"_kv{i}", F.when(F.col(f"_kv{i}").isNotNull(), F.col("_lrn"))).alias(f"_tk{i}") for i in range(len(known))],
     )
     chunk_w = Window.partitionBy(*gk).orderBy("_chunk")
     earlier = chunk_w.rowsBetween(Window.unboundedPreceding, -1)
@@ -154,6 +165,7 @@ def ordered_scan(
         ]
     offset_cols += [F.lag(f"_tl{i}").over(chunk_w).alias(f"_pl{i}") for i in range(len(previous))]
     offset_cols += [F.lead(f"_tf{i}").over(chunk_w).alias(f"_nf{i}") for i in range(len(following))]
+    offset_cols += [F.last(f"_tk{i}", ignorenulls=True).over(earlier).alias(f"_ok{i}") for i in range(len(known))]
     offsets = totals.select(*gk, "_chunk", *offset_cols)
 
     joined = local.join(offsets, on=[*gk, "_chunk"], how="inner")
@@ -170,6 +182,7 @@ def ordered_scan(
         out.append(F.when(F.col("_lrn") == 1, F.col(f"_pl{i}")).otherwise(F.col(f"_lp{i}")).alias(name))
     for i, name in enumerate(following):
         out.append(F.when(F.col("_lrn") == F.col("_cnt"), F.col(f"_nf{i}")).otherwise(F.col(f"_lf{i}")).alias(name))
+    out += [F.coalesce(f"_lk{i}", f"_ok{i}").alias(name) for i, name in enumerate(known)]
     return joined.select(*out)
 
 
@@ -397,6 +410,64 @@ def neighbor_values(
     )
 
 
+def over_row_frames(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    before: int,
+    after: int,
+    compute: Callable[[DataFrame, WindowSpec], DataFrame],
+    chunks: int | None = None,
+) -> DataFrame:
+    """Columns that depend on up to ``before`` rows before and ``after`` rows after each row, skew-safe.
+
+    ``compute(rows, window)`` adds the columns to ``rows``, where ``window`` takes a group's rows in
+    order. It first runs within range chunks, which is right for all rows but those whose frame reaches
+    over the end of a chunk. These few are computed again together with the rows around them. So a
+    row is laid out once, whatever the length of its frame, and no task gets a whole hot group.
+    """
+    key_exprs, gk = null_safe_keys(df, by)
+    keys = [*gk, "_chunk"]
+    range_keys = [*[F.col(k).asc() for k in gk], *order]
+    base = df.select("*", *key_exprs)
+    ranged = base.repartitionByRange(int(chunks), *range_keys) if chunks else base.repartitionByRange(*range_keys)
+    placed = ranged.withColumn("_chunk", F.spark_partition_id())
+    placed = placed.withColumn("_at", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    frames = Window.partitionBy(*keys).orderBy("_at")
+    work_dir(df.sparkSession)  # sets the checkpoint folder of a local session
+    local = compute(placed, frames).checkpoint()
+    columns = [c for c in local.columns if c not in (*keys, "_at")]
+
+    # Chunks of groups that have several, by the group-wide numbers (begin, end] of their rows. Chunks are
+    # ranges, so at most one group goes on from a chunk to the next: this table has under two rows per chunk.
+    group = Window.partitionBy(*gk)
+    ordered = group.orderBy("_chunk")
+    sizes = local.groupBy(*keys).agg(F.max("_at").alias("_rows"))
+    parts = sizes.select(*keys, F.sum("_rows").over(ordered).alias("_end"), "_rows", F.count(F.lit(1)).over(group).alias("_parts"))
+    parts = parts.where("_parts > 1").select(*keys, (F.col("_end") - F.col("_rows")).alias("_begin"), "_end")
+    here, near = F.struct("_chunk", "_begin", "_end"), ordered.rowsBetween(-before, after)
+    around = parts.withColumn("_near", F.collect_list(here).over(near)).withColumn("_from", F.explode("_near")).where(
+        (F.col("_from._end") > F.col("_begin") - before) & (F.col("_from._begin") < F.col("_end") + after)
+    )
+    around = around.select(*gk, F.col("_chunk").alias("_to"), F.col("_from._chunk").alias("_chunk"),
+                           F.col("_from._begin").alias("_offset"), "_begin", "_end")
+
+    at, reach = F.col("_offset") + F.col("_at"), before + after
+    start, end = F.col("_begin"), F.col("_end")
+    needed = (F.lit(before > 0) & (at > start - before) & (at <= start + reach)) | (
+        F.lit(after > 0) & (at > end - reach) & (at <= end + after)
+    )
+    at_edge = (F.col("_to") == F.col("_chunk")) & ((at <= start + before) | (at > end - after))
+    context = local.join(F.broadcast(around), keys).where(needed).select(
+        *df.columns, *gk, F.col("_to").alias("_chunk"), at.alias("_at"), at_edge.alias("_edge")
+    )
+    edges = compute(context, frames).where("_edge").select(*columns)
+    inner = local.join(F.broadcast(parts), keys, "left").where(
+        F.col("_end").isNull() | ((F.col("_at") > before) & (F.col("_at") <= end - start - after))
+    )
+    return inner.select(*columns).unionByName(edges)
+
+
 def rolling_rows(
     df: DataFrame,
     by: Sequence[str],
@@ -412,12 +483,10 @@ def rolling_rows(
     """Sum and count of the non-null ``value`` over the rows ``start .. end`` relative to each row
     (a ROWS frame; ``start=None`` means from the first row of the group), skew-safe.
 
-    Rows are numbered with a skew-safe ordered scan. A frame from the group's first row reads the
-    running sum at row ``r + end``. A finite frame sends each row to the (at most end - start + 1)
-    frames it belongs to and sums them there, so every sum adds only the frame's own values, with
-    no cancellation between large running totals. Both steps key on (group, row number), which has
-    no hot values however skewed the groups are. The sum is NULL when the frame holds no non-null
-    value.
+    A frame from the group's first row reads the running sum of a skew-safe ordered scan at row
+    ``r + end``. A finite frame is an ordinary window within range chunks (see ``over_row_frames``), so
+    every sum adds only the frame's own values, with no cancellation between large running totals. The
+    sum is NULL when the frame holds no non-null value.
     """
     end = int(end)
     if start is None:
@@ -432,18 +501,62 @@ def rolling_rows(
         return out.select(*df.columns, F.when(count > 0, F.col("_fs")).alias(sum_name),
                           count.cast("bigint").alias(count_name))
     start = int(start)
-    scanned = ordered_scan(df, by, order, row_number="_rn", chunks=chunks)
-    keyed_cols, keys = null_safe_keys(scanned, by, "_r")
-    base = scanned.select("*", *keyed_cols)
-    # row r belongs to the frames of rows r - end .. r - start
-    offsets = F.sequence(F.lit(-end), F.lit(-start)) if start <= end else F.array().cast("array<int>")
-    fanned = base.select(*keys, F.col(value).alias("_v"), F.explode(offsets).alias("_d"), "_rn").select(
-        *keys, (F.col("_rn") + F.col("_d")).alias("_rn"), "_v"
-    )
-    frames = fanned.groupBy(*keys, "_rn").agg(F.sum("_v").alias("_fs"), F.count("_v").alias("_fc"))
-    out = base.join(frames, on=[*keys, "_rn"], how="left")
-    return out.select(*df.columns, F.col("_fs").alias(sum_name),
-                      F.coalesce("_fc", F.lit(0)).cast("bigint").alias(count_name))
+    if start > end:
+        empty = F.sum(value).over(Window.partitionBy(*by).rowsBetween(0, 0))
+        return df.select("*", F.when(F.lit(False), empty).alias(sum_name), F.lit(0).cast("bigint").alias(count_name))
+
+    def frame(rows: DataFrame, window: WindowSpec) -> DataFrame:
+        over = window.rowsBetween(start, end)
+        return rows.select("*", F.sum(value).over(over).alias(sum_name), F.count(value).over(over).alias(count_name))
+
+    return over_row_frames(df, by, order, max(0, -start), max(0, end), frame, chunks)
+
+
+def median_before(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    value: str,
+    rows: int,
+    *,
+    median_name: str = "median",
+    count_name: str = "earlier_rows",
+    chunks: int | None = None,
+) -> DataFrame:
+    """The exact median of ``value`` over the up to ``rows`` rows before each row, and their number, skew-safe.
+
+    The median is a double, the mean of the middle two for an even number of values. NULL and NaN
+    values count as rows but not for the median, which is NULL where no value is left. A task passes its
+    rows once and keeps only the last ``rows`` values, in order of age and of size.
+    """
+
+    def medians(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent, by_size = deque(), []
+        for batch in batches:
+            found, counts = [], []
+            for first, v in zip(batch.column("_first").to_pylist(), batch.column("_value").to_pylist()):
+                if first:
+                    recent.clear()
+                    by_size.clear()
+                n = len(by_size)
+                counts.append(len(recent))
+                found.append((by_size[(n - 1) // 2] + by_size[n // 2]) / 2 if n else None)
+                v = None if v is None or v != v else v
+                recent.append(v)
+                if v is not None:
+                    insort(by_size, v)
+                if len(recent) > rows and (oldest := recent.popleft()) is not None:
+                    del by_size[bisect_left(by_size, oldest)]
+            columns = [*batch.columns[:-2], pa.array(found, pa.float64()), pa.array(counts, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-2], median_name, count_name])
+
+    def frame(placed: DataFrame, window: WindowSpec) -> DataFrame:
+        schema = T.StructType([*placed.schema.fields, T.StructField(median_name, T.DoubleType()),
+                               T.StructField(count_name, T.LongType())])
+        marked = placed.select("*", (F.row_number().over(window) == 1).alias("_first"), F.col(value).cast("double").alias("_value"))
+        return marked.mapInArrow(medians, schema)  # the window leaves each task's rows in order
+
+    return over_row_frames(df, by, order, rows, 0, frame, chunks)
 
 
 def expand_copies(df: DataFrame, copies: str, out: str = "_copy", block: int = 100_000) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradeloom.operators.clustering import cluster_rows, file_ranges, filter_reach, with_file_number
 from tradeloom.operators.quality import (
     check_contracts,
     distinct_by_id,
@@ -254,3 +255,23 @@ def repair_misfiled_contracts(spark: SparkSession, tables_dir: str) -> DataFrame
     table = spark.table(qualified(database, "contracts_repaired"))
     append_table(table.where(F.col("repaired")).select("id"), database, "repaired_ids")
     return table.select(*CONTRACT_COLUMNS, "repaired")
+
+
+#: The columns that most filters on contracts use.
+FILTER_COLUMNS = ["counterparty_id_1", "execution_date", "notional_amount"]
+
+
+def cluster_contracts_table(spark: SparkSession, tables_dir: str, files: int = 64) -> DataFrame:
+    """Rewrite contracts so that filters on party, execution date or amount each skip most of ``files`` files.
+
+    Beside the table, ``contracts_files`` reports each file's rows and value ranges and ``contracts_filters``
+    the share of files that a filter on each column reads. Returns where every row went.
+    """
+    database, _ = scratch_database(spark, "clustered")
+    append_table(cluster_rows(_contracts(spark, tables_dir), FILTER_COLUMNS, files), database, "contracts")
+    placed = with_file_number(spark.table(qualified(database, "contracts"))).select("id", *FILTER_COLUMNS, "file")
+    append_table(file_ranges(placed, FILTER_COLUMNS), database, "contracts_files")
+    ranges = spark.table(qualified(database, "contracts_files"))
+    for column in FILTER_COLUMNS:
+        append_table(filter_reach(placed, ranges, column), database, "contracts_filters")
+    return placed

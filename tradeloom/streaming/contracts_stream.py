@@ -21,6 +21,7 @@ from tradeloom.sources.tables import qualified
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+LOCAL_SESSIONS_KEY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 #: Spark passes over folders that begin with an underscore when it reads the totals around them.
 COMPLETED = "_completed"
@@ -153,6 +154,58 @@ def streaming_dedupe_contracts(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.table(qualified(database, "contracts")).select(*CONTRACT_COLUMNS)
 
 
+def party_sessions(stream: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Bursts of reporting per side-one party: contracts at most ``gap_minutes`` apart belong together.
+
+    ``stream`` has each contract once. Without a watermark no row is too late: one that closes the gap
+    between two sessions joins them. The state holds one entry per session.
+    """
+    # A session window ends before its gap does; the microsecond lets a gap of exactly that length count.
+    window = F.session_window("reporting_timestamp", f"{int(gap_minutes)} minutes 1 microsecond")
+    sessions = stream.groupBy("counterparty_id_1", window).agg(
+        F.max("reporting_timestamp").alias("session_end"), F.count(F.lit(1)).alias("contracts")
+    )
+    return sessions.select("counterparty_id_1", F.col("session_window.start").alias("session_start"), "session_end", "contracts")
+
+
+def follow_sessions(
+    spark: SparkSession, stream: DataFrame, database: str, output_path: str, checkpoint: str, gap_minutes: int = 30
+) -> None:
+    """Bring the sessions below ``output_path`` (see ``latest_totals``) up to date with the stream.
+
+    One query appends each contract once to table ``reported``, a second one follows that table.
+    Both go on from their own checkpoint, so ids and open sessions outlast a restart at any point. Each
+    task joins its rows to sessions before they are shuffled, which leaves little of a busy party.
+    """
+    dedupe_to_table(spark, stream, database, "reported", f"{checkpoint}/ids").awaitTermination()
+    reported = spark.readStream.table(qualified(database, "reported"))
+    before = spark.conf.get(LOCAL_SESSIONS_KEY)
+    spark.conf.set(LOCAL_SESSIONS_KEY, "true")
+    try:
+        query = maintain_totals(party_sessions(reported, gap_minutes), output_path, f"{checkpoint}/sessions")
+    finally:
+        spark.conf.set(LOCAL_SESSIONS_KEY, before)
+    query.awaitTermination()
+
+
+def reporting_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each party's bursts of reporting, followed in the stream of contract files."""
+    database, _ = scratch_database(spark, "sessions")
+    output = scratch_path(spark, "reporting-sessions")
+    contracts = contract_file_stream(spark, tables_dir).select("id", "counterparty_id_1", "reporting_timestamp")
+    follow_sessions(spark, contracts, database, output, scratch_path(spark, "sessions-checkpoint"))
+    return latest_totals(spark, output).select("counterparty_id_1", "session_start", "session_end", "contracts")
+
+
+REPORTING_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT id, counterparty_id_1, reporting_timestamp FROM contracts),
+begun AS (SELECT *, COALESCE(reporting_timestamp > lag(reporting_timestamp) OVER w + INTERVAL 30 MINUTE, true) AS begins
+          FROM d WINDOW w AS (PARTITION BY counterparty_id_1 ORDER BY reporting_timestamp)),
+numbered AS (SELECT *, SUM(CAST(begins AS INTEGER)) OVER (PARTITION BY counterparty_id_1 ORDER BY reporting_timestamp) AS session FROM begun)
+SELECT counterparty_id_1, MIN(reporting_timestamp) AS session_start, MAX(reporting_timestamp) AS session_end, COUNT(*) AS contracts
+FROM numbered GROUP BY counterparty_id_1, session
+"""
+
 STREAM_CONTRACTS_TO_TABLE_SQL = "SELECT * FROM contracts"
 STREAMING_DEDUPE_CONTRACTS_SQL = "SELECT DISTINCT * FROM contracts"
 STREAMING_CURRENCY_DAY_TOTALS_SQL = """
