@@ -140,3 +140,10 @@ def test_reports_over_a_bucketed_distinct_table_shuffle_only_for_their_grouping(
 
     expected = contract_reports.counterparty_exposure(spark, sf)
     assert normalized(exposure.collect()) == normalized(expected.collect())
+
+
+def test_contracts_without_a_currency_have_a_percentile(spark):
+    rows = [("a", None, 5.0), ("b", None, 7.0), ("c", "EUR", 1.0), ("d", "EUR", None)]  # made up for the test
+    contracts = spark.createDataFrame(rows, "id string, notional_currency string, notional_amount float")
+    got = {r.id: (r.percent_rank, r.cume_dist) for r in contract_reports.percentile_in_currency(contracts).collect()}
+    assert got == {"a": (0.0, 0.5), "b": (1.0, 1.0), "c": (0.0, 1.0)}

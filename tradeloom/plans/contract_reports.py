@@ -332,9 +332,9 @@ def percentile_in_currency(contracts_df: DataFrame) -> DataFrame:
         contracts_df.where(F.col("notional_amount").isNotNull()), ["notional_currency", "notional_amount"]
     )
     ranks = value_ranks(d, ["notional_currency"], "notional_amount", descending=False)
-    sizes = d.groupBy("notional_currency").agg(F.count(F.lit(1)).alias("_n"))
-    stats = ranks.join(sizes, "notional_currency")
-    j = d.join(stats, ["notional_currency", "notional_amount"])
+    sizes = ranks.groupBy("notional_currency").agg(F.max("at_or_before").alias("_n"))
+    stats = join_on_keys(ranks, sizes, ["notional_currency"])
+    j = join_on_keys(d, stats, ["notional_currency", "notional_amount"])
     n = F.col("_n")
     return j.select(
         "id",

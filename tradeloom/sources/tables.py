@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,10 +85,14 @@ def create_empty_table(
     fmt: str = DEFAULT_FORMAT,
     key: str | None = None,
     buckets: int = 0,
+    options: Mapping[str, str] | None = None,
 ) -> None:
-    """Create the table with the declared schema if it is absent, in ``buckets`` by ``key`` if given."""
+    """Create the table with the declared schema if it is absent, in ``buckets`` by ``key`` if given.
+
+    ``options`` are settings of the file format; the table keeps them for all later appends.
+    """
     if not table_exists(spark, database, table):
-        writer = spark.createDataFrame([], schema).write.format(fmt).mode("append")
+        writer = spark.createDataFrame([], schema).write.format(fmt).options(**(options or {})).mode("append")
         if buckets:
             writer = writer.bucketBy(int(buckets), key).sortBy(key)
         writer.saveAsTable(qualified(database, table))
