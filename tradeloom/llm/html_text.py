@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -23,6 +24,9 @@ BLOCKS = frozenset(
     "tfoot th thead tr ul".split()
 )
 
+#: Blocks that an unclosed element inside them can end.
+CELLS = frozenset(("td", "th", "dt", "dd"))
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Elements that never hold article text.
@@ -39,6 +43,13 @@ BOILERPLATE_WORDS = frozenset(
     "social sponsor sponsored subscribe subscription toolbar widget widgets".split()
 )
 
+#: An element whose class or id is made of boilerplate words, one of these among them, never is article text.
+#: Other words, such as ``search``, also name parts of articles, so that the text decides.
+CERTAIN_WORDS = frozenset(
+    "ad ads adsense advert advertisement adverts comment comments disqus gdpr newsletter notice notices popup promo "
+    "promoted replies sponsored subscribe".split()
+)
+
 #: A start tag ends an open element of these kinds first.
 IMPLIED_END = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
@@ -51,11 +62,11 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 class _Node:
     __slots__ = (
-        "articles", "chars", "children", "dropped", "link_chars", "link_tags", "marked", "parent", "tag", "tags"
+        "articles", "certain", "chars", "children", "dropped", "link_chars", "link_tags", "marked", "parent", "tag", "tags"
     )
 
-    def __init__(self, tag: str, parent: _Node | None, dropped: bool, marked: bool = False):
-        self.tag, self.parent, self.dropped, self.marked = tag, parent, dropped, marked
+    def __init__(self, tag: str, parent: _Node | None, dropped: bool, marked: bool = False, certain: bool = False):
+        self.tag, self.parent, self.dropped, self.marked, self.certain = tag, parent, dropped, marked, certain
         self.children: list[_Node] = []
         self.articles = 0
         self.chars = self.tags = self.link_chars = self.link_tags = 0
@@ -68,6 +79,9 @@ class _PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.body = _Node("body", None, False)
         self.nodes, self.open = [self.body], [self.body]
+        # Depths of the open elements by tag, and of those that keep an element outside from being ended.
+        self.depths: dict[str, list[int]] = defaultdict(list)
+        self.barriers = [0]
         self.runs: list[tuple[_Node, int, str]] = []
         self.block = 0
 
@@ -82,10 +96,14 @@ class _PageReader(HTMLParser):
         if tag == "br":
             self.runs.append((self.open[-1], self.block, " "))
         above = self.open[-1]
-        node = _Node(tag, above, above.dropped or self._is_boilerplate(tag, attrs), self._is_marked(tag, attrs))
+        dropped = above.dropped or self._is_boilerplate(tag, attrs)
+        node = _Node(tag, above, dropped, *self._marks(tag, attrs))
         above.children.append(node)
         self.nodes.append(node)
         if tag not in VOID:
+            self.depths[tag].append(len(self.open))
+            if tag in BLOCKS and tag not in CELLS:
+                self.barriers.append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -94,10 +112,18 @@ class _PageReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.block += 1
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                return
+        if self.depths[tag]:
+            self._close(self.depths[tag][-1])
+
+    def _close(self, depth: int) -> None:
+        """End the open element at ``depth`` and all within it."""
+        while len(self.open) > depth:
+            self.depths[self.open.pop().tag].pop()
+        while self.barriers[-1] >= depth:
+            self.barriers.pop()
+
+    def _in_article(self) -> bool:
+        return bool(self.depths["article"] or self.depths["main"])
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1].dropped:
@@ -105,15 +131,12 @@ class _PageReader(HTMLParser):
 
     def _end_within(self, tags: tuple[str, ...]) -> None:
         """End the innermost open element of ``tags``, unless another block lies in between."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                del self.open[depth:]
-                return
-            if self.open[depth].tag in BLOCKS and self.open[depth].tag not in ("td", "th", "dt", "dd"):
-                return
+        depth = max((self.depths[tag][-1] for tag in tags if self.depths[tag]), default=0)
+        if depth and depth >= self.barriers[-1]:
+            self._close(depth)
 
     def _is_boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        in_article = any(node.tag in ("article", "main") for node in self.open)
+        in_article = self._in_article()
         if tag in BOILERPLATE_TAGS or tag == "header" and not in_article:
             return True
         if tag in ("article", "main") and not in_article:
@@ -128,18 +151,21 @@ class _PageReader(HTMLParser):
                 return True
         return False
 
-    def _is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ("article", "main") and not any(node.tag in ("article", "main") for node in self.open):
-            return False
-        return any(name in ("class", "id") and _names_boilerplate((value or "").lower()) for name, value in attrs)
+    def _marks(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+        """Whether a class or id names boilerplate, and whether it does so for certain."""
+        if tag in ("article", "main") and not self._in_article():
+            return False, False
+        names = [(value or "").lower() for name, value in attrs if name in ("class", "id")]
+        return any(map(_names_boilerplate, names)), any(_names_boilerplate(n, CERTAIN_WORDS) for n in names)
 
 
-def _names_boilerplate(value: str) -> bool:
-    """Whether one of the names in ``value`` has no other words than those of boilerplate.
+def _names_boilerplate(value: str, among: frozenset[str] = BOILERPLATE_WORDS) -> bool:
+    """Whether one of the names in ``value`` has no other words than those of boilerplate, one of ``among`` included.
 
     ``cookie-notice`` does; ``has-sidebar`` and ``related-work`` don't.
     """
-    return any((words := _WORDS.findall(name)) and BOILERPLATE_WORDS.issuperset(words) for name in value.split())
+    named = (set(_WORDS.findall(name)) for name in value.split())
+    return any(words & among and BOILERPLATE_WORDS.issuperset(words) for words in named)
 
 
 def _count(page: _PageReader) -> None:
@@ -170,7 +196,10 @@ def _density(node: _Node, body: _Node) -> float:
 
 
 def _unmark_wrappers(page: _PageReader) -> None:
-    """Take the mark off elements that hold all of the page's articles, or most of its text."""
+    """Take the mark off elements that hold all of the page's articles or, without any, most of its text.
+
+    Where the name is certain, the element has to hold nearly all text: comments can outweigh an article.
+    """
     plain: dict[int, int] = {}
     for node in page.nodes:
         node.articles = int(node.tag in ("article", "main") and not node.dropped)
@@ -185,7 +214,8 @@ def _unmark_wrappers(page: _PageReader) -> None:
             plain[id(node.parent)] += plain[id(node)]
     articles, text = page.body.articles, plain[id(page.body)]
     for node in page.nodes:
-        if node.marked and (node.articles == articles if articles else 2 * plain[id(node)] > text):
+        most = 0.95 if node.certain else 0.5
+        if node.marked and (node.articles == articles if articles else plain[id(node)] > most * text):
             node.marked = False
 
 
@@ -198,9 +228,10 @@ def main_text(html: str) -> str:
     element beside its path from the body that is at least as dense as the least dense element on
     the path from the body to the core.
 
-    A class or id such as ``comments`` or ``search`` only marks an element: it can't be the core
-    unless it holds all articles of the page or, on pages without any, most of the text. It still
-    belongs to the article where its text is about as dense as the core's.
+    A class or id such as ``comments`` or ``search`` marks an element: it can't be the core unless it
+    holds all articles of the page or, on pages without any, most of the text. Comments, adverts, notices
+    and newsletters are left out wherever they stand. An element with a less certain name, such as
+    ``search``, still belongs to the article where its text is about as dense as the core's.
     """
     page = _PageReader()
     page.feed(html)
@@ -228,6 +259,8 @@ def main_text(html: str) -> str:
         return (node.chars - node.link_chars) / max(1, node.tags)
 
     def belongs(node: _Node, inside: bool) -> bool:
+        if node.marked and node.certain:
+            return False
         if not node.marked:
             return inside or density[id(node)] >= threshold > 0
         if not inside:  # a single run of text, such as an advert, is dense by itself
