@@ -14,7 +14,7 @@ from tradeloom.llm.storage import stored
 from tradeloom.session import read_table
 
 HIT_SCHEMA = "query_row long, query_id long, vec_id long, score long"
-VISIT_SCHEMA = "annulus int, part int, side int, query_row long, query_id long, vector array<int>"
+VISIT_SCHEMA = "annulus int, part int, side int, query_row long, query_id long, vector array<long>"
 
 
 @dataclass(frozen=True)
@@ -46,10 +46,10 @@ def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0, squares))
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array, width: int, dtype: type = np.float64) -> np.ndarray:
     """Vectors as rows of equal width; shorter ones are filled with zeros."""
     sizes = np.diff(np.asarray(vectors.offsets))
-    found = np.zeros((len(vectors), width))
+    found = np.zeros((len(vectors), width), dtype)
     found[np.arange(width) < sizes[:, None]] = vectors.flatten().to_numpy()
     return found
 
@@ -63,7 +63,7 @@ def build_index(
     vectors drawn by a hash. The distances around each pivot are cut into ``rings`` annuli of
     about equal size. Every vector is indexed.
     """
-    length = F.aggregate("vector", F.lit(0).cast("long"), lambda s, x: s + x.cast("long") * x)
+    length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     width, longest = vectors.agg(F.max(F.size("vector")), F.max(length)).first()
     width, reach = width or 1, float(longest or 0) ** 0.5
     drawn = vectors.orderBy(F.xxhash64("vector"), "row").limit(n_pivots).select("vector").toArrow()["vector"]
@@ -132,25 +132,31 @@ def _visits(queries: DataFrame, annuli: Annuli, k: int, block: int, sides: int,
     return queries.mapInArrow(run, VISIT_SCHEMA)
 
 
-def _scorer(k: int, width: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Scores the queries that visit a part of the index and keeps the ``k`` best of each."""
+def _scorer(k: int, width: int, reach: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Scores the queries that visit a part of the index and keeps the ``k`` best of each.
+
+    No product exceeds the square of ``reach``, the greatest length. While that fits, doubles are exact and
+    fast; then 64-bit integers are exact. Beyond, doubles round and are cut to the range of 64 bits.
+    """
+    dtype = np.int64 if 2.0**53 <= reach**2 < 2.0**63 else np.float64
+    none = np.iinfo(np.int64).min if dtype is np.int64 else -np.inf
 
     def run(queries: pa.Table, part: pa.Table) -> pa.Table:
         hits: list[tuple] = []
         if queries.num_rows and part.num_rows:
             part = part.sort_by([("vec_id", "ascending"), ("row", "ascending")])  # NULL ids come last
-            vectors = _matrix(part["vector"].combine_chunks(), width).T
+            vectors = _matrix(part["vector"].combine_chunks(), width, dtype).T
             rows, ids = np.asarray(part["row"]), part["vec_id"].to_pylist()
             for start in range(0, queries.num_rows, 256):
                 some = queries.slice(start, 256)
-                scores = _matrix(some["vector"].combine_chunks(), width) @ vectors
+                scores = _matrix(some["vector"].combine_chunks(), width, dtype) @ vectors
                 own = np.asarray(some["query_row"])
-                scores[own[:, None] == rows] = -np.inf
+                scores[own[:, None] == rows] = none
                 best = np.partition(scores, -min(k, len(rows)), axis=1)[:, -min(k, len(rows))]
                 for q, (row, query_id) in enumerate(zip(own.tolist(), some["query_id"].to_pylist(), strict=True)):
-                    at = np.flatnonzero(scores[q] >= max(best[q], -1e300))
+                    at = np.flatnonzero((scores[q] >= best[q]) & (scores[q] > none))
                     for i in at[np.argsort(-scores[q][at], kind="stable")[:k]].tolist():
-                        hits.append((row, query_id, ids[i], int(scores[q][i])))
+                        hits.append((row, query_id, ids[i], min(max(int(scores[q][i]), -(2**63)), 2**63 - 1)))
         columns = zip(*hits, strict=True) if hits else [[]] * 4
         names = [field.split()[0] for field in HIT_SCHEMA.split(", ")]
         return pa.table([pa.array(c, pa.int64()) for c in columns], names=names)
@@ -169,12 +175,13 @@ def top_inner_products(
 
     A query first visits the annuli around the pivots that can hold its best matches. The k-th
     score found there then rules out, by the triangle inequality, every annulus whose nearest edge is too far
-    away. Both sides meet in parts of at most about ``block`` rows.
+    away. Both sides meet in parts of at most about ``block`` rows, of which only visited ones are sent. Scores
+    are exact where no vector's squared length reaches 2^63; beyond, they are rounded and cut to 64 bits.
     """
     rows = stored(
         vectors.where(F.col(vector_col).isNotNull()).select(
             F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("vec_id"),
-            F.col(vector_col).cast("array<int>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"),
+            F.col(vector_col).cast("array<long>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"),
         ),
         "vectors",
     )
@@ -184,13 +191,16 @@ def top_inner_products(
     sides = -(-queries.count() // block) or 1
     parts = F.array(*(F.lit(int(n)) for n in np.maximum(1, -(-annuli.size // block))))
     members = index.select(
-        "annulus", F.pmod(F.xxhash64("row"), F.get(parts, F.col("annulus"))).cast("int").alias("part"),
-        F.explode(F.sequence(F.lit(0), F.lit(sides - 1))).alias("side"), "row", "vec_id", "vector",
+        "annulus", F.pmod(F.xxhash64("row"), F.get(parts, F.col("annulus"))).cast("int").alias("part"), "row", "vec_id", "vector"
     )
 
     def search(visits: DataFrame) -> DataFrame:
         keys = ["annulus", "part", "side"]
-        return visits.groupBy(*keys).cogroup(members.groupBy(*keys)).applyInArrow(_scorer(k, width), HIT_SCHEMA)
+        wanted = visits.select(*(F.col(key).alias(f"_{key}") for key in keys)).distinct()
+        here = (F.col("annulus") == F.col("_annulus")) & (F.col("part") == F.col("_part"))
+        visited = members.join(wanted, here).select(*members.columns, F.col("_side").alias("side"))
+        scorer = _scorer(k, width, annuli.reach)
+        return visits.groupBy(*keys).cogroup(visited.groupBy(*keys)).applyInArrow(scorer, HIT_SCHEMA)
 
     near = stored(search(_visits(queries, annuli, k, block, sides, first=True)), "hits")
     order = [F.desc("score"), F.asc_nulls_last("vec_id")]
@@ -214,6 +224,6 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     table = read_table(spark, tables_dir, "embeddings")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("int"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     vectors = table.where(finite).select("vec_id", steps.alias("vector"))
     return top_inner_products(vectors, F.col("vec_id") % 50 == 0)
