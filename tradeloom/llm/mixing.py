@@ -13,9 +13,12 @@ from tradeloom.session import read_table
 
 OTHER = "other"
 
-#: Up to so many cells are raked in memory, more as Spark tables, to six digits.
+#: Up to so many cells are raked in memory, more as Spark tables, which takes longer and gives the same.
 CELLS_IN_MEMORY = 20_000
 
+#: Raking ends once no factor changes by more than the tolerance, or after so many rounds.
+TOLERANCE, ROUNDS = 1e-6, 60
+
 #: Words that point to a topic; a document has the topic with the most of them.
 TOPIC_WORDS = {
     "law": ("license", "licensed", "copyright", "rights", "terms", "warranty"),
@@ -48,7 +51,7 @@ def tempered(weights: dict[str, float], power: float) -> dict[str, float]:
 
 
 def rake(
-    cells: dict[tuple[str, ...], float], targets: list[dict[str, float]], tolerance: float = 1e-9, rounds: int = 500
+    cells: dict[tuple[str, ...], float], targets: list[dict[str, float]], tolerance: float = TOLERANCE, rounds: int = ROUNDS
 ) -> dict[tuple[str, ...], float]:
     """Iterative proportional fitting: factors that bring the margins of ``cells`` to ``targets``.
 
@@ -99,8 +102,8 @@ def _chances_of_many(
     power: float,
     keep_share: float,
     chance: str,
-    tolerance: float = 1e-6,
-    rounds: int = 60,
+    tolerance: float = TOLERANCE,
+    rounds: int = ROUNDS,
 ) -> DataFrame:
     """What ``rake`` and ``calibrated`` compute, for any number of cells.
 
@@ -175,6 +178,8 @@ def mix_to_targets(
     power: float = 0.7,
     keep_share: float = 0.8,
     seed: int = 11,
+    probability: str = "mix_probability",
+    sampled: str = "mix_sampled",
 ) -> DataFrame:
     """Sample documents so that their tokens follow target shares in every dimension.
 
@@ -188,7 +193,7 @@ def mix_to_targets(
     document is repeated, so a cell too small for its target is kept whole.
     Rows with the same id are drawn together. NULL values form the group ``unknown``.
 
-    Returns ``docs`` with ``mix_probability`` and ``mix_sampled`` added or replaced.
+    Returns ``docs`` with the columns ``probability`` and ``sampled`` added or replaced.
     """
     targets = dict(targets or {})
     names = [unused_name(docs, f"mix_{name}") for name in dimensions]
@@ -223,15 +228,15 @@ def mix_to_targets(
     # Cells without tokens have no factor; their documents, all empty, are kept.
     chance = F.coalesce(factor, F.lit(1.0))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(1 << 53)) / float(1 << 53)
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("mix_probability", "mix_sampled")]
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (probability, sampled)]
     return docs.select("*", *tagged).withColumns(merged).join(table, names, "left").select(
-        *kept, chance.alias("mix_probability"), (draw < chance).alias("mix_sampled")
+        *kept, chance.alias(probability), (draw < chance).alias(sampled)
     )
 
 
-def _mixed(docs: DataFrame, topic: str, tokens: str) -> DataFrame:
+def _mixed(docs: DataFrame, topic: str, tokens: str, **names: str) -> DataFrame:
     by = {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col(topic)}
-    return mix_to_targets(docs, by, weight=F.col(tokens))
+    return mix_to_targets(docs, by, weight=F.col(tokens), **names)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,4 +252,5 @@ def sample_to_mix(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     topic, text, tokens = (unused_name(docs, f"mix_{name}_of_row") for name in ("topic", "text", "tokens"))
     tagged = docs.withColumns({topic: topic_of(whole_text("text")), text: F.col("text")})
     counted = stored(count_tokens(tagged, vocabulary, text, tokens), "mix-tokens")
-    return _mixed(counted, topic, tokens).where("mix_sampled").select(*(F.col(f"`{c}`") for c in docs.columns))
+    names = {name: unused_name(docs, f"mix_{name}") for name in ("probability", "sampled")}
+    return _mixed(counted, topic, tokens, **names).where(F.col(names["sampled"])).select(*(F.col(f"`{c}`") for c in docs.columns))
