@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.llm import mixing, quality, secrets, simhash_dedup, suffix_dedup
 from tradeloom.llm.exact_dedup import drop_exact_copies, exact_copies
+from tradeloom.llm.tokens import read_vocabulary
 from tradeloom.operators.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, kept string, score string"
@@ -236,3 +237,14 @@ def test_secret_spans_match_a_plain_scan(spark):
             assert spans == [(4, random_kind, 44)]
         if row.doc_id == 8:
             assert spans == []
+
+
+def test_filtering_stages_keep_columns_of_their_own_names(spark):
+    rows = [(i, "Plain words make a good text, one after another. " * (i % 9 + 1), i % 2, f"own {i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int, score string")
+    docs = docs.withColumns({"source": F.lit("s"), "lang": F.lit("en"), "mix_sampled": F.col("score"), "mix_probability": F.col("score")})
+    kept = [quality.drop_poor_documents(docs, docs.select("doc_id", F.lit(1).alias("quality"))),
+            mixing.sample_to_mix(docs, read_vocabulary())]
+    for frame in kept:
+        assert frame.dtypes == docs.dtypes and frame.count() > 0
+        assert frame.where("score <> concat('own ', doc_id) OR mix_sampled <> score OR mix_probability <> score").count() == 0

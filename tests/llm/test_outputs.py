@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -16,7 +18,7 @@ from tradeloom.llm import packing
 from tradeloom.llm.html_text import extract_main_text, main_text
 from tradeloom.llm.token_rollup import TokenRollup
 from tradeloom.llm.tokens import count_tokens, encoder, read_vocabulary
-from tradeloom.llm.vector_search import top_inner_products
+from tradeloom.llm.vector_search import nearest_embeddings, top_inner_products
 from tradeloom.session import scratch_path
 
 TEXTS = ["", "  ", "one two\n\n three", "it's 12½ 一二 é😀", "x<|endoftext|> y", "a  b\t", "word " * 5000]
@@ -132,6 +134,24 @@ def test_sections_named_after_their_heading_stay(name):
     assert main_text(page).endswith("plain words.\nHead\nEarlier systems looked at single machines only.")
 
 
+@pytest.mark.parametrize("inside", [
+    "<div class=comments><p>I totally disagree with all that this writer has to say about it.</div>",
+    "<div class='ad'><p>Buy the best shoes in the whole wide world today, at half the price.</div>",
+    "<section class=newsletter><p>Leave your address and never miss one of our stories again.</section>",
+    "<section id=comments><article class=comment><p>A long answer to the story, " + "with many words " * 90 + "</article></section>",
+])
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_comments_and_adverts_inside_the_article_go(tag, inside):
+    expected = main_text(f"<article>{PROSE}</article>")
+    assert main_text(f"<{tag}>{PROSE}{inside}</{tag}>") == main_text(f"<{tag}>{inside}{PROSE}</{tag}>") == expected
+
+
+def test_deeply_nested_pages_take_linear_time():
+    for page in ("<span>" * 100_000 + "<p>deep</p>" * 1000, "<div><span>" * 50_000 + "deep"):
+        start = time.perf_counter()
+        assert "deep" in main_text(page) and time.perf_counter() - start < 20
+
+
 def test_dense_articles_beside_the_core_stay():
     parts = "".join(f"<article><h2>Part {k}</h2>{PROSE}</article>" for k in range(3))
     text = main_text(f"<div id=content>{parts}</div><div class=teasers>{LINKS}</div>")
@@ -163,3 +183,21 @@ def test_search_matches_all_products(spark):
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
     assert top_inner_products(table.limit(0), F.lit(True)).count() == 0
     assert top_inner_products(table.limit(2), F.lit(True)).count() <= 2
+
+
+def test_embeddings_with_large_components(spark, tmp_path):
+    draw = np.random.default_rng(5)
+    for scale, width in ((1.0, 8), (1e6, 8), (9e6, 1)):  # products beyond 2^53, then components beyond 2^31 too
+        vectors = (draw.uniform(-1, 1, (120, width)) * scale).astype(np.float32).tolist()
+        held = list(enumerate([*vectors, [float("inf")] * 8, [float("nan")] * 8, [None] * 8, None]))
+        path = f"{tmp_path}/{scale}"
+        spark.createDataFrame(held, "vec_id long, embedding array<float>").repartition(3).write.parquet(f"{path}/embeddings.parquet")
+        steps = [[math.floor(256 * x) for x in v] for v in vectors]
+        expected = []
+        for query in range(0, 120, 50):
+            scores = [(-sum(a * b for a, b in zip(steps[query], v)), i) for i, v in enumerate(steps) if i != query]
+            expected += [(query, rank, i, -s) for rank, (s, i) in enumerate(sorted(scores)[:5], 1)]
+        assert sorted(map(tuple, nearest_embeddings(spark, path).collect())) == expected
+    huge = spark.createDataFrame([(0, [3e38, 1.0]), (1, [3e38, 2.0])], "vec_id long, embedding array<float>")
+    huge.write.parquet(f"{tmp_path}/huge/embeddings.parquet")
+    assert [tuple(r) for r in nearest_embeddings(spark, f"{tmp_path}/huge").collect()] == [(0, 1, 1, 2**63 - 1)]
