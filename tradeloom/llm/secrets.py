@@ -34,6 +34,13 @@ CANDIDATE = "[A-Za-z0-9+/_=-]{20,}+"
 ALPHABET = ascii_letters + digits + "+/_=-"
 _WIDTH = len(ALPHABET) + 1  # 0 stands for any other character
 
+#: Strings whose characters show what ordinary identifiers look like; shorter ones than candidates, as there are more.
+SAMPLE = "[A-Za-z0-9+/_=-]{10,}+"
+
+#: Weight of equally likely characters in the model of random strings. The secrets of a corpus may all be of one
+#: kind, such as hex digits, and the model must know others too.
+UNIFORM = 0.5
+
 #: How many sightings of a character outweigh the frequencies of single characters.
 PRIOR = 20
 
@@ -41,6 +48,42 @@ PRIOR = 20
 RANDOM_FROM = 0.5
 
 
+#: Lists grow in blocks of this many items: appending copies a list, so one long list would take time with its square.
+BLOCK = 256
+
+SPANS = "array<struct<start:int,kind:int,end:int,held:string>>"
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _fold(items: Column, step: Callable[[Column, Column, Column], tuple[Column, Column, Column]]) -> Column:
+    """Spans gathered from ``items`` in order.
+
+    ``step`` takes the place reached so far (first 0) and an item, and gives the next place, a span
+    and whether to keep it.
+    """
+    none = F.array().cast(SPANS)
+
+    def add(state: Column, item: Column) -> Column:
+        at, span, keep = step(state["at"], item)
+        spans = F.when(keep, F.array_append(state["spans"], span)).otherwise(state["spans"])
+        return F.struct(at.alias("at"), spans.alias("spans"))
+
+    def add_block(done: Column, block: Column) -> Column:
+        at = F.coalesce(F.get(done, F.size(done) - 1)["at"], F.lit(0))
+        return F.array_append(done, F.aggregate(block, F.struct(at.alias("at"), none.alias("spans")), add))
+
+    def blocks(all_: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_), F.lit(1)), F.lit(BLOCK))
+        return F.transform(starts, lambda start: F.slice(all_, start, F.lit(BLOCK)))
+
+    done = F.aggregate(_bind(items, blocks), F.array().cast(f"array<struct<at:int,spans:{SPANS}>>"), add_block)
+    return F.flatten(F.transform(done, lambda block: block["spans"]))
+
+
 def _spans(text: Column, kind: str, pattern: str, group: int, accept: Callable[[Column], Column]) -> Column:
     """Spans of the leftmost non-overlapping matches whose ``group`` is accepted.
 
@@ -53,20 +96,31 @@ def _spans(text: Column, kind: str, pattern: str, group: int, accept: Callable[[
         F.transform(matches, F.length).alias("size"),
         (F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches).alias("held"),
     )
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,held:string>>")
 
-    def add(state: Column, piece: Column) -> Column:
-        start = state["at"] + piece["gap"]
+    def step(at: Column, piece: Column) -> tuple[Column, Column, Column]:
+        start = at + piece["gap"]
         end = start + F.coalesce(piece["size"], F.lit(0))  # nothing follows the last gap
         span = F.struct(
             start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), piece["held"].alias("held")
         )
-        accepted = piece["held"].isNotNull() & accept(piece["held"])
-        spans = F.when(accepted, F.array_append(state["spans"], span)).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return end, span, piece["held"].isNotNull() & accept(piece["held"])
+
+    return F.when(text.rlike(pattern), _fold(pieces, step)).otherwise(F.array().cast(SPANS))
+
+
+def _with_separate(base: Column, added: Column) -> Column:
+    """``base`` and those spans of ``added`` that overlap none of it, by start. Spans in ``added`` don't overlap."""
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(pieces, start, add, lambda s: s["spans"])).otherwise(none)
+    def with_next(spans: Column) -> Column:
+        return F.arrays_zip(spans.alias("span"), F.slice(spans, F.lit(2), F.greatest(F.size(spans), F.lit(1))).alias("next"))
+
+    def step(covered: Column, item: Column) -> tuple[Column, Column, Column]:
+        span = item["span"]
+        is_base = span["kind"] != KINDS.index("random")
+        free = (span["start"] >= covered) & F.coalesce(item["next"]["start"] >= span["end"], F.lit(True))
+        return F.when(is_base, F.greatest(covered, span["end"])).otherwise(covered), span, is_base | free
+
+    return F.when(F.size(added) > 0, _fold(_bind(F.array_sort(F.concat(base, added)), with_next), step)).otherwise(base)
 
 
 def _base_spans(text: Column) -> Column:
@@ -80,29 +134,26 @@ def _base_spans(text: Column) -> Column:
 
 def _pair_codes(string: Column) -> Column:
     """Each pair of neighbouring characters as one number."""
-
-    def code(at: Column) -> Column:
-        return F.instr(F.lit(ALPHABET), F.substring(string, at, F.lit(1)))
-
-    return F.transform(F.sequence(F.lit(1), F.length(string) - 1), lambda i: code(i) * _WIDTH + code(i + 1))
+    codes = F.transform(F.split(string, ""), lambda character: F.instr(F.lit(ALPHABET), character))
+    pairs = F.sequence(F.lit(1), F.length(string) - 1)
+    return _bind(codes, lambda code: F.transform(pairs, lambda i: F.get(code, i - 1) * _WIDTH + F.get(code, i)))
 
 
 def train_character_model(texts: DataFrame, text_col: str = "text") -> list[float]:
     """Log-likelihood ratios of character pairs, random strings against ordinary identifiers.
 
-    The fixed patterns label the samples: what they find are random strings, and all other long
+    The fixed patterns label the samples: what they find are random strings, and all other longer
     strings are ordinary. Both models give the chance of a character after another. Rare pairs
     lean on how frequent the second character is alone; without samples a model is uniform. The
     result has one value per pair of the alphabet, whatever the input size.
     """
     text = whole_text(text_col)
-    secrets = F.transform(_base_spans(text), lambda span: span["held"])
+    rest = text
+    for _, pattern, *_ in PATTERNS:
+        rest = F.regexp_replace(rest, pattern, " ")
     samples = texts.select(
-        F.filter(secrets, lambda s: F.length(s) >= 16).alias("random"),
-        F.filter(
-            F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)),
-            lambda string: ~F.exists(secrets, lambda secret: F.contains(string, secret)),
-        ).alias("ordinary"),
+        F.filter(F.transform(_base_spans(text), lambda span: span["held"]), lambda s: F.length(s) >= 16).alias("random"),
+        F.regexp_extract_all(rest, F.lit(SAMPLE), F.lit(0)).alias("ordinary"),
     )
     labelled = samples.select(F.explode(F.create_map(F.lit(True), "random", F.lit(False), "ordinary")))
     pairs = labelled.select(F.col("key").alias("random"), F.explode("value").alias("string")).select(
@@ -119,9 +170,11 @@ def train_character_model(texts: DataFrame, text_col: str = "text") -> list[floa
             after[kind][pair % _WIDTH] += n
 
     def log_chance(kind: bool, pair: int) -> float:
-        alone = (after[kind][pair % _WIDTH] + 1) / (after[kind].total() + _WIDTH)
-        return math.log((counts[kind][pair] + PRIOR * alone) / (before[kind][pair // _WIDTH] + PRIOR))
+        alone = (after[kind][pair % _WIDTH] + 1) / (totals[kind] + _WIDTH)
+        learned = (counts[kind][pair] + PRIOR * alone) / (before[kind][pair // _WIDTH] + PRIOR)
+        return math.log(UNIFORM / _WIDTH + (1 - UNIFORM) * learned if kind else learned)
 
+    totals = {kind: seen.total() for kind, seen in after.items()}
     return [log_chance(True, pair) - log_chance(False, pair) for pair in range(_WIDTH * _WIDTH)]
 
 
@@ -138,13 +191,10 @@ def find_secrets(docs: DataFrame, model: list[float], text_col: str = "text") ->
         total = F.aggregate(_pair_codes(string), F.lit(0.0), lambda sum_, pair: sum_ + F.get(ratios, pair))
         return total >= RANDOM_FROM * (F.length(string) - 1)
 
-    base = unused_name(docs, "base_spans")
-    found = docs.withColumn(base, _base_spans(whole_text(text_col)))
-    added = F.filter(
-        _spans(whole_text(text_col), "random", CANDIDATE, 0, is_random),
-        lambda new: ~F.exists(base, lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"])),
-    )
-    return found.withColumn("secret_spans", F.array_sort(F.concat(base, added))).drop(base)
+    base, added = unused_name(docs, "base_spans"), unused_name(docs, "added_spans")
+    text = whole_text(text_col)
+    found = docs.withColumns({base: _base_spans(text), added: _spans(text, "random", CANDIDATE, 0, is_random)})
+    return found.withColumn("secret_spans", _with_separate(F.col(base), F.col(added))).drop(base, added)
 
 
 def _listed(spans: Column) -> Column:
