@@ -159,6 +159,27 @@ def test_quality_learns_from_pairs(spark):
     assert [round(r.score, 6) for r in untrained.collect()] == [0.7]
 
 
+def test_quality_counts_every_labelled_pair(spark):
+    """The weights are those of the least loss over all pairs, also of many more documents than one batch holds."""
+    draw = np.random.default_rng(3)
+    label = (draw.random(24_000) < 0.3).astype(int)
+    features = draw.normal(size=(len(label), len(quality.FEATURES))) + label[:, None] * np.linspace(-0.6, 0.6, len(quality.FEATURES))
+    features[:, 0] = 0.25  # a feature without any spread
+    # Rare labels far from the rest weigh as much as their number says.
+    features[:40], label[:40] = features[:40] + 3, 0
+    rows = spark.createDataFrame(list(zip(features.tolist(), label.tolist(), strict=True)), "features array<double>, label int")
+    ranker = quality.fit_ranker(rows.repartition(5))
+    x = (features - ranker.mean) / ranker.scale
+    good, poor = x[label == 1], x[label == 0]
+    strengths, slope = (good @ ranker.weights, poor @ ranker.weights), np.zeros(x.shape[1])
+    for strength, one in zip(strengths[0], good, strict=True):
+        lost = 1 / (1 + np.exp(strength - strengths[1]))
+        slope += lost.sum() * one - lost @ poor
+    assert np.abs(1e-3 * ranker.weights - slope / len(good) / len(poor)).max() < 1e-3
+    assert (ranker.scores(features) >= quality.GOOD_FROM).sum() == len(good)
+    np.testing.assert_array_equal(ranker.weights, quality.fit_ranker(rows.repartition(2)).weights)
+
+
 def test_raking_reaches_both_margins():
     cells = {("a", "x"): 50.0, ("a", "y"): 10.0, ("b", "x"): 5.0, ("b", "y"): 35.0}
     factors = mixing.rake(cells, [{"a": 0.3, "b": 0.7}, {"x": 0.5, "y": 0.5}])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
-from tradeloom.llm.storage import unused_name, whole_text
+from tradeloom.llm.storage import stored, unused_name, whole_text
 from tradeloom.session import read_table
 
 #: A document is predicted good from this score on.
@@ -23,6 +23,9 @@ FEATURES = (
     "log_words", "word_length", "distinct_words", "distinct_lines", "marked_words", "capital_words",
 )
 
+#: Documents are paired by this many ranges of strength; six standard deviations lie on each side.
+STRENGTH_RANGES = 128
+
 _SENTENCE_MARKS = b".,;:?'\"-()"
 
 
@@ -78,36 +81,85 @@ class PairwiseRanker:
         return 1 / (1 + np.exp(-np.clip(strength + shift, -50, 50)))
 
 
-def fit_ranker(
-    features: np.ndarray, preferred: np.ndarray, n_pairs: int = 100_000, penalty: float = 1e-3, seed: int = 7
-) -> PairwiseRanker:
-    """Fit the Bradley-Terry model to pairs of a preferred and another document.
+def _moments(rows: DataFrame, mean: np.ndarray, scale: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per label (0, 1) and range of strengths, the sums of 1, of the scaled features and of their products.
 
-    The chance that one document is preferred to another is the logistic function of the
-    difference of their strengths, so the weights follow from a logistic loss on feature
-    differences. The cut is the quantile of the strengths that leaves the labelled share of
-    preferred documents above it. Without labels of both kinds every document gets the same
-    score, which is just good enough.
+    Each is a symmetric matrix with the number of documents in its corner.
     """
-    mean = features.mean(axis=0) if len(features) else np.zeros(len(FEATURES))
-    scale = features.std(axis=0) + 1e-6 if len(features) else np.ones(len(FEATURES))
-    weights = np.zeros(len(mean))
-    good, poor = np.flatnonzero(preferred), np.flatnonzero(~preferred)
-    if not len(good) or not len(poor):
+    size = len(FEATURES) + 1
+    upper = np.triu_indices(size)
+    shape = (2, STRENGTH_RANGES, len(upper[0]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            x = (batch.column("features").flatten().to_numpy().reshape(-1, len(FEATURES)) - mean) / scale
+            z = np.column_stack([np.ones(len(x)), x])
+            # Strengths are centred on 0; the outer ranges are open.
+            at = np.clip(x @ weights[:-1] / weights[-1] + STRENGTH_RANGES / 2, 0, STRENGTH_RANGES - 1).astype(int)
+            np.add.at(sums, (batch.column("label").to_numpy(), at), z[:, upper[0]] * z[:, upper[1]])
+        place = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.ravel()[place])], names=["place", "value"])
+
+    found = rows.mapInArrow(run, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    sums = np.zeros(math.prod(shape))
+    sums[found["place"].to_numpy()] = found["value"].to_numpy()
+    full = np.zeros((*shape[:2], size, size))
+    full[..., upper[0], upper[1]] = full[..., upper[1], upper[0]] = sums.reshape(shape)
+    return full
+
+
+def _newton_step(moments: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
+    """The Newton step of the loss over all pairs of a preferred and another document."""
+    count, x, products = moments[..., 0, 0], moments[..., 0, 1:], moments[..., 1:, 1:]
+    strength = x @ weights / np.maximum(count, 1)
+    lost = 1 / (1 + np.exp(np.clip(strength[1][:, None] - strength[0], -50, 50)))
+    unsure, pairs = lost * (1 - lost), count[0].sum() * count[1].sum()
+    slope = penalty * weights - ((lost @ count[0]) @ x[1] - (count[1] @ lost) @ x[0]) / pairs
+    mixed = x[1].T @ unsure @ x[0]
+    own = np.tensordot(unsure @ count[0], products[1], 1) + np.tensordot(count[1] @ unsure, products[0], 1)
+    return np.linalg.solve((own - mixed - mixed.T) / pairs + penalty * np.eye(len(weights)), slope)
+
+
+def fit_ranker(rows: DataFrame, penalty: float = 1e-3) -> PairwiseRanker:
+    """Fit the Bradley-Terry model to every pair of a preferred and another document.
+
+    ``rows`` has the ``features`` and the ``label`` (1: preferred) of each document. The chance that one
+    document is preferred to another is the logistic function of the difference of their strengths, so
+    the weights follow from a logistic loss on feature differences. Pairs are not formed: documents
+    are summed up by ranges of strength, and each range meets all ranges of the other label. The cut is the
+    quantile of the strengths that leaves the labelled share of preferred documents above it, to 1 in
+    100,000 documents. Without labels of both kinds every document gets the same score, which is
+    just good enough.
+    """
+    n = len(FEATURES)
+    mean, scale, weights = np.zeros(n), np.ones(n), np.zeros(n)
+    total = _moments(rows, mean, scale, np.append(weights, 1.0)).sum(axis=1)
+    poor, good = total[:, 0, 0]
+    if not good or not poor:
         return PairwiseRanker(mean, scale, weights, 0.0)
-    x = (features - mean) / scale
-    draw = np.random.default_rng(seed)
-    difference = x[draw.choice(good, n_pairs)] - x[draw.choice(poor, n_pairs)]
+    total = total.sum(axis=0) / (good + poor)
+    mean = total[0, 1:]
+    spread = total[1:, 1:] - np.outer(mean, mean)
+    # Rounding keeps the order in which sums arrive out of the model.
+    mean, scale = mean.round(9), (np.sqrt(np.maximum(np.diag(spread), 0)) + 1e-6).round(9)
+    spread = spread / np.outer(scale, scale)
     for _ in range(25):  # Newton steps; the loss is convex
-        chance = 1 / (1 + np.exp(np.clip(difference @ weights, -50, 50)))
-        slope = penalty * weights - difference.T @ chance / n_pairs
-        curve = (difference * (chance * (1 - chance))[:, None]).T @ difference / n_pairs
-        step = np.linalg.solve(curve + penalty * np.eye(len(weights)), slope)
+        width = max(1e-9, 12 * math.sqrt(max(0.0, weights @ spread @ weights)) / STRENGTH_RANGES)
+        step = _newton_step(_moments(rows, mean, scale, np.append(weights, width)), weights, penalty)
         weights = weights - step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-3:  # the next one would be about the square of it
             break
-    cut = float(np.quantile(x @ weights, len(poor) / len(features), method="midpoint"))
-    return PairwiseRanker(mean, scale, weights, cut)
+    weights = weights.round(6)
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column("features").flatten().to_numpy().reshape(-1, n)
+            yield pa.RecordBatch.from_arrays([pa.array((x - mean) / scale @ weights)], names=["strength"])
+
+    around = [float((poor + side) / (good + poor)) for side in (-0.5, 0.5)]
+    cut = rows.mapInArrow(strengths, "strength double").agg(F.percentile_approx("strength", around, 100_000)).first()[0]
+    return PairwiseRanker(mean, scale, weights, sum(cut) / 2)
 
 
 def _with_values(
@@ -126,28 +178,21 @@ def _with_values(
 
 
 def train_ranker(
-    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-    label_col: str = "quality", max_labelled: int = 20_000,
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality"
 ) -> PairwiseRanker:
-    """Train on the whole texts of at most ``max_labelled`` labelled documents.
+    """Train on the whole texts of all labelled documents.
 
-    The sample is drawn by a hash of the id, so it is the same on every run. Labels other than
-    0 and 1 and NULL ids are left out; a document with labels of both kinds counts as poor.
+    Labels other than 0 and 1 and NULL ids are left out; a document with labels of both kinds counts as poor.
     """
-    sample = (
+    known = (
         labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
         .groupBy(F.col(id_col).alias("_id"))
-        .agg(F.min(label_col).cast("int").alias("_label"))
-        .orderBy(F.xxhash64("_id"), "_id")
-        .limit(max_labelled)
+        .agg(F.min(label_col).cast("int").alias("label"))
     )
     texts = docs.select(F.col(id_col).alias("_id"), whole_text(text_col).alias("_text"))
-    labelled = texts.join(F.broadcast(sample), "_id").select("_label", "_text")
-    rows = _with_values(labelled, "_text", "features", ArrayType(DoubleType()), lambda f: f.tolist())
-    rows = rows.select("features", "_label").toArrow()
-    order = sorted(zip(rows["features"].to_pylist(), rows["_label"].to_pylist(), strict=True))
-    features = np.array([f for f, _ in order]).reshape(-1, len(FEATURES))
-    return fit_ranker(features, np.array([label == 1 for _, label in order], dtype=bool))
+    measured = _with_values(texts, "_text", "features", ArrayType(DoubleType()), lambda f: f.tolist())
+    rows = measured.drop("_text").join(known, "_id")  # texts are far larger than their features, so they stay in place
+    return fit_ranker(stored(rows.select("features", "label"), "quality_features"))
 
 
 def score_documents(docs: DataFrame, ranker: PairwiseRanker, text_col: str = "text") -> DataFrame:
