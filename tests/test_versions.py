@@ -23,3 +23,17 @@ def test_differences_turn_the_old_version_into_the_new(spark):
     assert compare_versions(before.limit(0), after.limit(0), "id").count() == 0
     # only ranges with a difference go on, here hardly more than the rows that differ
     assert only_differing_ranges(before, after, "id")[0].count() < 2 * len({r[0] for r in expected})
+
+
+def test_versions_that_differ_everywhere_are_not_shuffled_to_find_ranges(spark, capsys):
+    before = spark.range(500).selectExpr("id", "'a' AS a")
+    after = before.selectExpr("id", "'b' AS a")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to send to every task
+    try:
+        for version in only_differing_ranges(before, after, "id"):
+            version.explain()
+            assert "SortMergeJoin" not in capsys.readouterr().out
+            assert version.count() == 500
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

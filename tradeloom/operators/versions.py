@@ -13,27 +13,25 @@ def _digest(seed: int, columns: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(seed), *(part for c in columns for part in (F.col(c).isNull(), F.col(c))))
 
 
-def only_differing_ranges(
-    old: DataFrame, new: DataFrame, key: str, range_bits: Sequence[int] = (12, 24)
-) -> tuple[DataFrame, DataFrame]:
+def only_differing_ranges(old: DataFrame, new: DataFrame, key: str, range_bits: int = 16) -> tuple[DataFrame, DataFrame]:
     """The rows of both versions in ranges of hashed keys where the versions differ.
 
-    Each range is summed up in two digests, once for wide ranges and then, within those that differ,
-    for narrow ones. Only digests are shuffled, so of versions with few differences hardly any row moves.
-    Each version must have one row per key. Equal ranges go unseen only if 128 bits of digests collide.
+    Each range is summed up in two digests. Only digests are shuffled, so of versions with few differences
+    hardly any row moves later on. The list of ranges has a fixed greatest length and is sent to every task;
+    where most ranges differ, it costs the rows no shuffle of their own. Each version must have one row per
+    key. Equal ranges go unseen only if 128 bits of digests collide.
     """
     columns = old.columns
 
-    def within(version: DataFrame, bits: int) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(version[key]), 64 - bits)
+    def range_of(column: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(column), 64 - range_bits)
 
-    for bits in range_bits:
-        both = old.select(*columns).unionByName(new.select(*columns))
-        digests = both.groupBy(F.shiftrightunsigned(F.xxhash64(key), 64 - bits).alias("_range")).agg(
-            F.bit_xor(_digest(1, columns)).alias("_one"), F.bit_xor(_digest(2, columns)).alias("_two")
-        )
-        differing = digests.where("_one <> 0 OR _two <> 0").select("_range")
-        old, new = (v.join(differing, within(v, bits) == F.col("_range"), "left_semi") for v in (old, new))
+    both = old.select(*columns).unionByName(new.select(*columns))
+    digests = both.groupBy(range_of(F.col(key)).alias("_range")).agg(
+        F.bit_xor(_digest(1, columns)).alias("_one"), F.bit_xor(_digest(2, columns)).alias("_two")
+    )
+    differing = F.broadcast(digests.where("_one <> 0 OR _two <> 0").select("_range"))
+    old, new = (v.join(differing, range_of(v[key]) == F.col("_range"), "left_semi") for v in (old, new))
     return old, new
 
 
