@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from tradeloom.plans import contract_reports, generation, layouts, product_reports
+from tradeloom.plans import contract_reports, generation, layouts, product_reports, table_jobs
 
 
 @pytest.fixture(scope="module")
@@ -147,3 +147,10 @@ def test_contracts_without_a_currency_have_a_percentile(spark):
     contracts = spark.createDataFrame(rows, "id string, notional_currency string, notional_amount float")
     got = {r.id: (r.percent_rank, r.cume_dist) for r in contract_reports.percentile_in_currency(contracts).collect()}
     assert got == {"a": (0.0, 0.5), "b": (1.0, 1.0), "c": (0.0, 1.0)}
+
+
+def test_whole_contracts_are_dealt_out_before_they_are_compared(spark, sf):
+    """Nearly all contracts differ, so a task that reads files must not hold its rows to look for copies."""
+    path = above(executed(table_jobs.standardize_contract_codes(spark, sf)), "FileScan")
+    steps = [step.split("(")[0] for step in path if step.startswith(("Exchange", "HashAggregate"))]
+    assert steps[0].startswith("Exchange") and steps.count("HashAggregate") == len(steps) - 1
