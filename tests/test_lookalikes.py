@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tradeloom.operators.quality import check_contracts
 from tradeloom.plans.clean_contracts import build_clean_contracts
-from tradeloom.plans.lookalikes import generate_lookalike_contracts, learn_patterns, write_lookalikes
+from tradeloom.plans.lookalikes import (
+    Patterns,
+    draw_contracts,
+    generate_lookalike_contracts,
+    learn_patterns,
+    repeated_keys,
+    write_lookalikes,
+)
 from tradeloom.session import read_table, scratch_database
 
 SAME = ["counterparty_id_1", "counterparty_id_2", "notional_amount", "reporting_timestamp"]
@@ -73,3 +80,19 @@ def test_rows_that_repeat_the_source_are_drawn_anew(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
         assert made.count() == 100 and made.join(source, SAME, "left_semi").isEmpty()
     assert runs[0] == runs[1]
+
+
+def test_only_keys_that_repeat_the_source_are_found(spark):
+    """A key counts by its id, or by parties, amount and time together; a source row with another party is none."""
+    tables_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    clean = build_clean_contracts(spark, tables_dir)
+    banks, patterns = read_table(spark, tables_dir, "counterparties"), Patterns.of(learn_patterns(clean).checkpoint())
+    keys = spark.range(2000).withColumnRenamed("id", "_row")
+    made = draw_contracts(keys, "_row", patterns, banks, 7)
+    same_id = made.where("_row IN (3, 1999)").withColumn("notional_amount", F.lit(-1).cast("float"))
+    same_trade = made.where("_row IN (4, 1000)").withColumn("id", F.lit("00000000-0000-0000-0000-000000000000"))
+    other_party = made.where("_row = 5").withColumns({"id": F.lit("none"), "counterparty_id_2": F.lit("nobody")})
+    source = same_id.union(same_trade).union(other_party).drop("_row").unionByName(clean).checkpoint()
+    assert sorted(r[0] for r in repeated_keys(source, keys, "_row", patterns, banks, 7).collect()) == [3, 4, 1000, 1999]
+    later = keys.where("_row < 1000")
+    assert sorted(r[0] for r in repeated_keys(source, later, "_row", patterns, banks, 7).collect()) == [3, 4]

@@ -8,6 +8,8 @@ few contracts are not learned; such a party gets a random name.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tradeloom.functions.draws import draw_unit
 from tradeloom.functions.generate import (
+    Choices,
     random_string_expr,
     sparse_key_expr,
     unique_id_expr,
@@ -45,6 +48,9 @@ AMOUNT_RANGES = 1000
 #: How often contracts that repeat one of the source are drawn anew.
 ATTEMPTS = 20
 
+#: Tables of keys with at most so many rows are sent to every task.
+FEW_ROWS = 1_000_000
+
 
 def _side(contracts: DataFrame, side: int, least: float) -> DataFrame:
     """Parties of one side; those with fewer than ``least`` contracts have no name."""
@@ -63,7 +69,7 @@ def amount_ranges(contracts: DataFrame) -> DataFrame:
     counted = contracts.groupBy(F.col("notional_currency").alias("currency"), F.col("notional_amount").alias("amount")).agg(
         F.count(F.lit(1)).alias("n"))
     upto = ordered_scan(counted, ["currency"], [F.col("amount").asc()], sums={"upto": "n"}, row_number=None)
-    totals = counted.groupBy("currency").agg(F.sum("n").alias("total"))
+    totals = contracts.groupBy(F.col("notional_currency").alias("currency")).agg(F.count(F.lit(1)).alias("total"))
     # The bound numbered i is the amount at rank i/AMOUNT_RANGES, rounded up; bound 0 is the least amount.
     before = F.col("upto") - F.col("n")
     first = F.when(before == 0, F.lit(0)).otherwise(F.floor(before * AMOUNT_RANGES / F.col("total")) + 1)
@@ -97,18 +103,46 @@ def learn_patterns(contracts: DataFrame, min_share: float = 0.001) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [*counts, amounts])
 
 
-def draw_contracts(keys: DataFrame, key: str, patterns: DataFrame, counterparties: DataFrame, seed: int) -> DataFrame:
-    """One contract per distinct number in ``key``, drawn from ``patterns``; ``key`` stays as a column."""
+@dataclass(frozen=True)
+class Patterns:
+    """Learned patterns, ready to draw from: ``choices`` per part and the ``bounds`` of amounts per currency."""
+
+    choices: dict[str, Choices]
+    bounds: DataFrame
+
+    @classmethod
+    def of(cls, learned: DataFrame) -> Patterns:
+        """Read them from the rows that ``learn_patterns`` returns."""
+
+        def choices(part: str) -> Choices:
+            values = learned.where(F.col("part") == part).select(F.struct(*PARTS[part]).alias("value"), "rows")
+            return weighted_choices(values, weight="rows")
+
+        bounds = learned.where("part = 'amount'").select(F.col("currency").alias("_currency"), "bounds")
+        return cls({part: choices(part) for part in PARTS}, bounds)
+
+
+def _with_parts(keys: DataFrame, key: str, patterns: Patterns, seed: int, parts: Sequence[str]) -> DataFrame:
+    """``key`` with the values of ``parts`` drawn for it, and the amount and reporting time that follow from them."""
     k = F.col(key)
     drawn = keys.select(key)
-    for part, columns in PARTS.items():
-        values = patterns.where(F.col("part") == part).select(F.struct(*columns).alias("value"), "rows")
-        drawn = with_weighted_choice(drawn, part, key, seed, weighted_choices(values, weight="rows"))
-    bounds = patterns.where("part = 'amount'").select(F.col("currency").alias("_currency"), "bounds")
-    drawn = drawn.join(bounds, F.col("side_1.currency") == F.col("_currency"))
+    for part in parts:
+        drawn = with_weighted_choice(drawn, part, key, seed, patterns.choices[part])
+    drawn = drawn.join(patterns.bounds, F.col("side_1.currency") == F.col("_currency"))
     at = draw_unit(seed, "amount", k) * AMOUNT_RANGES
     low, high = (F.get("bounds", (F.floor(at) + i).cast("int")).cast("double") for i in (0, 1))
     second = F.col("report.hour") * 3600 + F.floor(draw_unit(seed, "second", k) * 3600)
+    return drawn.select(
+        key, *parts,
+        (low + (high - low) * (at - F.floor(at))).cast("float").alias("notional_amount"),
+        utc_timestamp(F.col("report.day"), second).alias("reporting_timestamp"),
+    )
+
+
+def draw_contracts(keys: DataFrame, key: str, patterns: Patterns, counterparties: DataFrame, seed: int) -> DataFrame:
+    """One contract per distinct number in ``key``, drawn from ``patterns``; ``key`` stays as a column."""
+    k = F.col(key)
+    drawn = _with_parts(keys, key, patterns, seed, list(PARTS))
 
     def name(side: int):
         return F.coalesce(F.col(f"side_{side}.name"), random_string_expr(k, seed, f"name_{side}"))
@@ -120,13 +154,42 @@ def draw_contracts(keys: DataFrame, key: str, patterns: DataFrame, counterpartie
         *(name(side).alias(f"counterparty_id_{side}") for side in (1, 2)),
         *(F.col(f"side_{side}.{c}").alias(f"counterparty_{c}_{side}") for c in ("jurisdiction", "sector") for side in (1, 2)),
         F.col("side_1.currency").alias("notional_currency"),
-        (low + (high - low) * (at - F.floor(at))).cast("float").alias("notional_amount"),
-        utc_timestamp(F.col("report.day"), second).alias("reporting_timestamp"),
+        "notional_amount",
+        "reporting_timestamp",
         F.col("execution.day").alias("execution_date"),
     )
     return with_bank_attributes(contracts, counterparties)
 
 
+def _hinted(df: DataFrame) -> DataFrame:
+    """``df``, already computed, to be sent to every task if it has few rows."""
+    return F.broadcast(df) if df.count() <= FEW_ROWS else df
+
+
+def repeated_keys(
+    source: DataFrame, keys: DataFrame, key: str, patterns: Patterns, counterparties: DataFrame, seed: int
+) -> DataFrame:
+    """The numbers in ``key``, all below 2^48, whose contract has an id of ``source``, or parties, amount and time of one of its contracts.
+
+    A drawn id ends with its number, so the source's own ids tell which numbers lead to them. Whole contracts are
+    drawn only for the numbers whose amount and time occur together in the source.
+    """
+    spelled = F.conv(F.concat(F.substring("id", 20, 4), F.substring("id", 25, 12)), 16, 10).try_cast("bigint")
+    # A number below 2^48 leaves the fourth group zero, which spares most other ids the rest of the comparison.
+    ends = source.where(F.substring("id", 20, 4) == "0000").select("id", spelled.alias(key))
+    taken = ends.where(F.col("id") == unique_id_expr(F.col(key), seed, "lookalike")).select(key).checkpoint()
+    moment = ["notional_amount", "reporting_timestamp"]
+    drawn = _with_parts(keys, key, patterns, seed, ["side_1", "report"]).select(key, *moment)
+    near = _hinted(drawn.join(source.select(*moment), moment, "left_semi").checkpoint())
+    contracts = draw_contracts(keys.join(near.select(key), key, "left_semi"), key, patterns, counterparties, seed)
+    same = ["counterparty_id_1", "counterparty_id_2", *moment]
+    held = source.select(*same).join(near.select(*moment), moment, "left_semi")
+    repeats = contracts.join(held, same, "left_semi").select(key)
+    if not taken.isEmpty():
+        repeats = repeats.union(keys.join(_hinted(taken), key, "left_semi").select(key)).distinct()
+    return repeats.checkpoint()
+
+
 def write_lookalikes(
     source: DataFrame, patterns: DataFrame, counterparties: DataFrame, rows: int, database: str,
     seed: int = DEFAULT_SEED, table: str = "contracts_lookalike",
@@ -138,13 +201,12 @@ def write_lookalikes(
     """
     spark = source.sparkSession
     work_dir(spark)  # sets the checkpoint folder of a local session
-    same = ["counterparty_id_1", "counterparty_id_2", "notional_amount", "reporting_timestamp"]
+    ready = Patterns.of(patterns)
     keys = generate_table(spark, rows, 0, files_for(rows), column="_row")
     for attempt in range(ATTEMPTS):
-        drawn = draw_contracts(keys, "_row", patterns, counterparties, seed + attempt).checkpoint()
-        known = [drawn.join(source.select(*c), c, "left_semi").select("_row") for c in (["id"], same)]
-        repeats = known[0].union(known[1]).distinct().checkpoint()
-        append_table(conform(drawn.join(repeats, "_row", "left_anti"), CONTRACTS_SCHEMA), database, table)
+        repeats = repeated_keys(source, keys, "_row", ready, counterparties, seed + attempt)
+        drawn = draw_contracts(keys, "_row", ready, counterparties, seed + attempt)
+        append_table(conform(drawn.join(_hinted(repeats), "_row", "left_anti"), CONTRACTS_SCHEMA), database, table)
         if repeats.isEmpty():
             return spark.table(qualified(database, table))
         keys = repeats
