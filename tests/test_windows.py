@@ -239,3 +239,12 @@ def test_scans_do_not_depend_on_session_layout(spark, skewed, partitions, adapti
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before[0])
         spark.conf.set("spark.sql.adaptive.enabled", before[1])
+
+
+def test_ordered_scan_shuffles_no_rows_after_the_chunks_are_written(spark):
+    df = spark.range(60).select((F.col("id") % 3).alias("g"), "id")
+    scanned = ordered_scan(df, ["g"], [F.col("id").asc()], previous={"before": "id"}, group_size="n", chunks=5)
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    expected = [(i % 3, i, i // 3 + 1, 20, i - 3 if i > 2 else None) for i in range(60)]
+    assert sorted(map(tuple, scanned.select("g", "id", "row_number", "n", "before").collect())) == sorted(expected)

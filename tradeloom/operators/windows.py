@@ -8,12 +8,12 @@ into range *chunks* of bounded size:
 1. ``repartitionByRange`` on (group, order) cuts the global order into contiguous slices,
    and each row's slice number becomes its chunk;
 2. a window over (group, chunk) computes local row numbers, running sums, lags and leads;
-3. a small table with one row per (group, chunk) -- at most groups + chunks rows -- gets
-   the totals of all earlier chunks of the same group and the boundary rows of the
-   neighbouring chunks, by a window over chunk numbers;
+3. each chunk of a group that goes on over several chunks gets the totals of the group's earlier
+   chunks and the boundary rows of the neighbouring chunks, by a window over chunk numbers;
 4. joining that table back adds the earlier chunks' totals, which gives exact results.
 
-Step 4's join keys equal step 2's partitioning, so the large side is not shuffled again.
+At most one group goes on from a chunk to the next, so step 3's table has under two rows per chunk.
+It is sent to every task, and the rows are not shuffled again.
 Steps 3 and 4 read one checkpoint of step 2's output in the shared work folder, so both see
 the same chunks. Every call writes its own, so a changed input always shows, and Spark
 removes it with the result.
@@ -137,6 +137,8 @@ def ordered_scan(
     local_cols += [F.lead(f"_fv{i}").over(local_w).alias(f"_lf{i}") for i in range(len(following))]
     local_before = local_w.rowsBetween(Window.unboundedPreceding, -1)
     local_cols += [F.last(f"_kv{i}", ignorenulls=True).over(local_before).alias(f"_lk{i}") for i in range(len(known))]
+    if group_size:
+        local_cols.append(F.count(F.lit(1)).over(Window.partitionBy(*gk, "_chunk")).alias("_lsize"))
     # Both the per-chunk totals and the rows read this one materialisation: two separate
     # range exchanges would sample their bounds independently and could cut different chunks.
     work_dir(df.sparkSession)  # sets the checkpoint folder of a local session
@@ -155,6 +157,7 @@ def ordered_scan(
     offset_cols = [
         F.col("_cnt"),
         F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_ocnt"),
+        F.count(F.lit(1)).over(Window.partitionBy(*gk)).alias("_parts"),
     ]
     if group_size:
         offset_cols.append(F.sum("_cnt").over(Window.partitionBy(*gk)).alias("_gsize"))
@@ -166,16 +169,17 @@ def ordered_scan(
     offset_cols += [F.lag(f"_tl{i}").over(chunk_w).alias(f"_pl{i}") for i in range(len(previous))]
     offset_cols += [F.lead(f"_tf{i}").over(chunk_w).alias(f"_nf{i}") for i in range(len(following))]
     offset_cols += [F.last(f"_tk{i}", ignorenulls=True).over(earlier).alias(f"_ok{i}") for i in range(len(known))]
-    offsets = totals.select(*gk, "_chunk", *offset_cols)
+    offsets = totals.select(*gk, "_chunk", *offset_cols).where("_parts > 1")
 
-    joined = local.join(offsets, on=[*gk, "_chunk"], how="inner")
+    # A group within one chunk finds no offsets: what was computed in the chunk is whole.
+    joined = local.join(F.broadcast(offsets), on=[*gk, "_chunk"], how="left")
     out = [F.col(c) for c in df.columns]
     if row_number:
-        out.append((F.col("_ocnt") + F.col("_lrn")).cast("bigint").alias(row_number))
+        out.append((F.coalesce("_ocnt", F.lit(0)) + F.col("_lrn")).cast("bigint").alias(row_number))
     if group_size:
-        out.append(F.col("_gsize").cast("bigint").alias(group_size))
+        out.append(F.coalesce("_gsize", "_lsize").cast("bigint").alias(group_size))
     for i, name in enumerate(sums):
-        nonnull = F.col(f"_oc{i}") + F.col(f"_lc{i}")
+        nonnull = F.coalesce(f"_oc{i}", F.lit(0)) + F.col(f"_lc{i}")
         total = F.coalesce(F.col(f"_os{i}"), F.lit(0)) + F.coalesce(F.col(f"_ls{i}"), F.lit(0))
         out.append(F.when(nonnull > 0, total).alias(name))
     for i, name in enumerate(previous):

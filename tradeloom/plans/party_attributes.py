@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.operators.quality import with_known
+from tradeloom.operators.quality import distinct_rows, with_known
 from tradeloom.operators.windows import ordered_scan
-from tradeloom.plans.clean_contracts import CLEANED_CTES, cleaned_contracts
+from tradeloom.plans.clean_contracts import CLEANED_CTES, cleaned_values
+from tradeloom.schemas import CONTRACTS_SCHEMA
 from tradeloom.session import read_table, scratch_database, work_dir
-from tradeloom.sources.tables import append_table, qualified, table_exists, write_partitioned
+from tradeloom.sources.tables import append_table, conform, qualified, table_exists, write_partitioned
 
 ATTRIBUTES = ["sector", "jurisdiction"]
 
@@ -85,18 +86,22 @@ def known_attributes(contracts: DataFrame, chunks: int | None = None) -> DataFra
     return result.select("id", *(f"known_{a}_{side}" for side in (1, 2) for a in ATTRIBUTES))
 
 
-def contracts_with_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cleaned contracts with the parties of both sides, computed once for all later steps."""
-    vocab = read_table(spark, tables_dir, "vocabularies")
-    cleaned = cleaned_contracts(read_table(spark, tables_dir, "contracts"), vocab)
+def contracts_with_parties(contracts: DataFrame, vocab: DataFrame) -> DataFrame:
+    """``contracts``, cleaned row by row, with the parties of both sides."""
+    return with_parties(cleaned_values(contracts, vocab), vocab)
+
+
+def reported_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns of raw contracts that report attributes of parties."""
     columns = ["id", "reporting_timestamp", *(f"counterparty_{c}_{side}" for c in ("id", *ATTRIBUTES) for side in (1, 2))]
-    work_dir(spark)  # sets the checkpoint folder of a local session
-    return with_parties(cleaned.select(*columns), vocab).checkpoint()
+    return conform(read_table(spark, tables_dir, "contracts"), CONTRACTS_SCHEMA).select(*columns)
 
 
 def known_party_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each contract with the sector and jurisdiction that were known of its parties when it was reported."""
-    return known_attributes(contracts_with_parties(spark, tables_dir))
+    contracts = distinct_rows(reported_columns(spark, tables_dir))
+    work_dir(spark)  # sets the checkpoint folder of a local session
+    return known_attributes(contracts_with_parties(contracts, read_table(spark, tables_dir, "vocabularies")).checkpoint())
 
 
 BUILD_PARTY_HISTORY_SQL = f"""
@@ -129,9 +134,10 @@ class PartyHistory:
     """A stored table of each party's attributes over time, kept up to date by deliveries of reports.
 
     ``party_reports`` keeps, per party and moment, the report that counts: that of the largest contract id, and
-    of side 2 within it. A delivery adds only moments that are new or overruled by it. Only parties
-    with such moments get their intervals anew, so late reports split or close them and a repeated
-    delivery changes nothing. The result doesn't depend on how contracts are dealt into deliveries.
+    of side 2 within it. A delivery adds only moments that are new or overruled by it. Parties are dealt
+    into slices, and only slices with such moments get their intervals anew, so late reports split or close
+    them and a repeated delivery changes nothing. The result doesn't depend on how contracts are dealt into
+    deliveries, nor on copies of them.
 
     The history is written before the reports. A delivery that was stopped is therefore whole once it
     is applied again. Only one delivery at a time may be applied.
@@ -146,31 +152,22 @@ class PartyHistory:
     def _stored(self, table: str) -> DataFrame | None:
         return self.spark.table(qualified(self.database, table)) if table_exists(self.spark, self.database, table) else None
 
-    def _counting(self, reports: DataFrame) -> DataFrame:
-        """The one report of each party and moment that counts."""
-        best = F.max(F.struct("id", "side", *ATTRIBUTES)).alias("_best")
-        return reports.groupBy("party", "at").agg(best).select("party", "at", "_best.*")
-
     def apply(self, reports: DataFrame) -> int:
         """Take in a delivery (see ``party_reports``); returns how many moments it changed."""
-        changed, known = self._counting(reports), self._stored(self.REPORTS)
+        reports, known = reports.withColumn("_known", F.lit(False)), self._stored(self.REPORTS)
         if known is not None:
-            held = known.groupBy("party", "at").agg(F.max(F.struct("id", "side")).alias("_held"))
-            changed = changed.join(held, ["party", "at"], "left").where(
-                F.col("_held").isNull() | (F.struct("id", "side") > F.col("_held"))
-            ).drop("_held")
-        changed = changed.checkpoint()
+            reports = reports.unionByName(known.withColumn("_known", F.lit(True)))
+        # The one report of each party and moment that counts; a stored one counts before its own repeat.
+        best = F.max(F.struct("id", "side", "_known", *ATTRIBUTES)).alias("_best")
+        counting = reports.groupBy("party", "at").agg(best).select("party", "at", "_best.*").checkpoint()
+        changed = counting.where(~F.col("_known")).drop("_known")
         moments = changed.count()
         if not moments:
             return 0
-        parties = changed.select("party").distinct()
-        reported = changed if known is None else self._counting(known.join(parties, "party", "left_semi").unionByName(changed))
-        history, current = attribute_intervals(reported.select("party", "at", *ATTRIBUTES)), self._stored(self.HISTORY)
-        history = history.withColumn("slice", F.pmod(F.xxhash64("party"), F.lit(self.SLICES)).cast("int"))
-        if current is not None:
-            slices = history.select("slice").distinct()
-            others = current.join(F.broadcast(slices), "slice", "left_semi").join(parties, "party", "left_anti")
-            history = history.unionByName(others).checkpoint()  # it replaces the files that it was read from
+        slice_ = F.pmod(F.xxhash64("party"), F.lit(self.SLICES)).cast("int")
+        slices = changed.select(slice_.alias("_slice")).distinct()
+        reported = counting.join(F.broadcast(slices), slice_ == F.col("_slice"), "left_semi")
+        history = attribute_intervals(reported.select("party", "at", *ATTRIBUTES)).withColumn("slice", slice_)
         write_partitioned(history, self.database, self.HISTORY, ["slice"], "overwrite", within=["party", "valid_from"])
         append_table(changed, self.database, self.REPORTS)
         return moments
@@ -187,9 +184,12 @@ class PartyHistory:
 def build_party_history(spark: SparkSession, tables_dir: str, deliveries: int = 2) -> DataFrame:
     """Each party's sector and jurisdiction over time, from contracts taken in as several deliveries.
 
-    Every delivery holds contracts from the whole period, so later ones correct what earlier ones built.
+    Every delivery holds contracts from the whole period, so later ones correct what earlier ones built. Copies
+    of a contract are in the same delivery and make no difference to the history.
     """
-    reports = party_reports(contracts_with_parties(spark, tables_dir))
+    contracts = contracts_with_parties(reported_columns(spark, tables_dir), read_table(spark, tables_dir, "vocabularies"))
+    reports = party_reports(contracts)
+    work_dir(spark)  # sets the checkpoint folder of a local session
     database, _ = scratch_database(spark, "party_history")
     history = PartyHistory(spark, database)
     for delivery in range(deliveries):
