@@ -59,6 +59,8 @@ def test_known_attributes_are_the_last_before(spark):
     expected = [(i, *(last(p, at, c) for p in (p1, p2) for c in (4, 5))) for i, at, p1, p2, *_ in rows]
     for chunks in (1, 6):
         assert sorted(map(tuple, known_attributes(contracts, chunks).collect())) == sorted(expected)
+    # Copies of a contract, as a repeated load leaves them, count once.
+    assert sorted(map(tuple, known_attributes(contracts.union(contracts)).collect())) == sorted(expected)
 
 
 def test_rings_equal_trying_all_threes(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeloom.operators.quality import distinct_rows, with_known
+from tradeloom.operators.quality import distinct_by_id, with_known
 from tradeloom.operators.windows import ordered_scan
 from tradeloom.plans.clean_contracts import CLEANED_CTES, cleaned_values
 from tradeloom.schemas import CONTRACTS_SCHEMA
@@ -48,6 +48,15 @@ def party_reports(contracts: DataFrame) -> DataFrame:
     return sides.where("party IS NOT NULL")
 
 
+def reports_by_moment(reports: DataFrame) -> DataFrame:
+    """``reports`` dealt out by party and moment, before the one that counts is found.
+
+    Few reports share both. Comparing them already where they are read would sort nearly every row of a task's
+    files in memory and remove next to none.
+    """
+    return reports.repartition("party", "at")
+
+
 KNOWN_PARTY_ATTRIBUTES_SQL = f"""
 WITH {REPORTS_CTES},
 instants AS (SELECT party, moment, arg_max(sector, (id, side)) FILTER (sector IS NOT NULL) AS sector,
@@ -66,19 +75,21 @@ FROM cleaned c LEFT JOIN of_side a ON a.id = c.id AND a.side = 1 LEFT JOIN of_si
 def known_attributes(contracts: DataFrame, chunks: int | None = None) -> DataFrame:
     """For each side of a contract, the attributes last reported for its party at an earlier moment.
 
-    ``contracts`` comes from ``with_parties``. All reports of one moment are first reduced to one value per
-    attribute, that of the largest id (and of side 2 within it), before any shuffle. The last value is
-    then carried along each party's moments, also from one range of time to the next, and joined back
+    ``contracts`` comes from ``with_parties``. All of a party's reports of one moment are first reduced to one value
+    per attribute, that of the largest id (and of side 2 within it). The last value is then
+    carried along each party's moments, also from one range of time to the next, and joined back
     by party and moment; so a bank that takes part in every third contract is spread over many tasks.
+    Copies of a contract are removed where the first of these joins has brought them together.
     """
 
     def of_last(attribute: str) -> Column:
         return F.max_by(attribute, F.when(F.col(attribute).isNotNull(), F.struct("id", "side"))).alias(attribute)
 
-    moments = party_reports(contracts).groupBy("party", "at").agg(*map(of_last, ATTRIBUTES))
+    moments = reports_by_moment(party_reports(contracts)).groupBy("party", "at").agg(*map(of_last, ATTRIBUTES))
     known = ordered_scan(moments, ["party"], [F.col("at").asc()], known={f"known_{a}": a for a in ATTRIBUTES},
                          row_number=None, chunks=chunks)
-    result = contracts.select("id", F.col("reporting_timestamp").alias("at"), "party_1", "party_2")
+    sides = contracts.select("id", F.col("reporting_timestamp").alias("at"), "party_1", "party_2")
+    result = distinct_by_id(sides.repartition("party_1", "at"))
     for side in (1, 2):
         of_side = known.select(F.col("party").alias(f"party_{side}"), "at",
                                *(F.col(f"known_{a}").alias(f"known_{a}_{side}") for a in ATTRIBUTES))
@@ -86,22 +97,17 @@ def known_attributes(contracts: DataFrame, chunks: int | None = None) -> DataFra
     return result.select("id", *(f"known_{a}_{side}" for side in (1, 2) for a in ATTRIBUTES))
 
 
-def contracts_with_parties(contracts: DataFrame, vocab: DataFrame) -> DataFrame:
-    """``contracts``, cleaned row by row, with the parties of both sides."""
-    return with_parties(cleaned_values(contracts, vocab), vocab)
-
-
-def reported_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The columns of raw contracts that report attributes of parties."""
+def contracts_with_parties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All rows of contracts, copies included, cleaned one by one, with the parties of both sides."""
+    vocab = read_table(spark, tables_dir, "vocabularies")
     columns = ["id", "reporting_timestamp", *(f"counterparty_{c}_{side}" for c in ("id", *ATTRIBUTES) for side in (1, 2))]
-    return conform(read_table(spark, tables_dir, "contracts"), CONTRACTS_SCHEMA).select(*columns)
+    contracts = conform(read_table(spark, tables_dir, "contracts"), CONTRACTS_SCHEMA).select(*columns)
+    return with_parties(cleaned_values(contracts, vocab), vocab)
 
 
 def known_party_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each contract with the sector and jurisdiction that were known of its parties when it was reported."""
-    contracts = distinct_rows(reported_columns(spark, tables_dir))
-    work_dir(spark)  # sets the checkpoint folder of a local session
-    return known_attributes(contracts_with_parties(contracts, read_table(spark, tables_dir, "vocabularies")).checkpoint())
+    return known_attributes(contracts_with_parties(spark, tables_dir))
 
 
 BUILD_PARTY_HISTORY_SQL = f"""
@@ -159,7 +165,7 @@ class PartyHistory:
             reports = reports.unionByName(known.withColumn("_known", F.lit(True)))
         # The one report of each party and moment that counts; a stored one counts before its own repeat.
         best = F.max(F.struct("id", "side", "_known", *ATTRIBUTES)).alias("_best")
-        counting = reports.groupBy("party", "at").agg(best).select("party", "at", "_best.*").checkpoint()
+        counting = reports_by_moment(reports).groupBy("party", "at").agg(best).select("party", "at", "_best.*").checkpoint()
         changed = counting.where(~F.col("_known")).drop("_known")
         moments = changed.count()
         if not moments:
@@ -187,8 +193,7 @@ def build_party_history(spark: SparkSession, tables_dir: str, deliveries: int =
     Every delivery holds contracts from the whole period, so later ones correct what earlier ones built. Copies
     of a contract are in the same delivery and make no difference to the history.
     """
-    contracts = contracts_with_parties(reported_columns(spark, tables_dir), read_table(spark, tables_dir, "vocabularies"))
-    reports = party_reports(contracts)
+    reports = party_reports(contracts_with_parties(spark, tables_dir))
     work_dir(spark)  # sets the checkpoint folder of a local session
     database, _ = scratch_database(spark, "party_history")
     history = PartyHistory(spark, database)
