@@ -8,7 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tradeloom.operators.band_join import grid_join
+from tradeloom.operators.band_join import grid_join, meeting_rows
 from tradeloom.operators.clustering import cluster_rows, file_ranges, filter_reach
 from tradeloom.operators.intervals import peak_open_total
 from tradeloom.plans.notional_reports import open_lists, top_of_days, update_open_lists
@@ -69,6 +69,27 @@ def test_grid_join_equals_comparing_all_rows(spark):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_grid_join_with_two_bands_of_any_length(spark):
+    rng = random.Random(7)
+    rows = [(rng.choice(["hot", "hot", "a"]), rng.choice([None, *range(-300, 300)]), rng.randrange(-20, 20), i) for i in range(400)]
+    left = spark.createDataFrame(rows, "k string, x long, v long, i int").withColumn("reach", F.col("i") % 50 - 2)
+    right = left.select("k", F.col("x").alias("y"), F.col("v").alias("w"), F.col("i").alias("j"))
+    got = grid_join(left, right, ["k"], [
+        (F.col("x") + 1, F.col("x") + F.col("reach"), F.col("y"), 3.0), (F.col("v") - 2, F.col("v") + 2, F.col("w"), 5.0),
+    ]).select("i", "j").collect()
+    expected = [(i, j) for k, x, v, i in rows for m, y, w, j in rows
+                if k == m and x is not None and y is not None and x + 1 <= y <= x + i % 50 - 2 and abs(v - w) <= 2]
+    assert expected and sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_grid_join_sends_few_copies(spark):
+    left = spark.range(10_000).select(F.lit("hot").alias("k"), F.col("id").alias("x"))
+    right = left.select("k", F.col("x").alias("y"))
+    rows, _ = meeting_rows(left, right, ["k"], [(F.col("x") + 1, F.col("x") + 24, F.col("y"), 24.0)])
+    assert rows.where("_right IS NOT NULL").count() == 10_000
+    assert 10_000 <= rows.where("_left IS NOT NULL").count() <= 10_500
+
+
 def test_clustered_files_are_even_and_skipped(spark):
     rng = random.Random(8)
     rows = [(rng.choice(["hot", None, *map(str, range(200))]) if i % 10 else "hot", dt.date(2026, 1, 1) + dt.timedelta(days=rng.randrange(90)),
