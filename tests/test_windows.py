@@ -66,6 +66,14 @@ def test_ordered_scan_splits_hot_group(skewed):
     assert sliced.where(F.col("g") == "hot").select("p").distinct().count() > 4
 
 
+def test_ordered_scan_gives_each_task_one_chunk(spark):
+    """Chunks of a hot group don't meet in one task, which would then hold several times the rows of others."""
+    rows = spark.range(8000).select(F.when(F.col("id") % 4 > 0, "hot").otherwise(F.col("id").cast("string")).alias("g"), "id")
+    scanned = ordered_scan(rows, ["g"], [F.col("id").asc()], chunks=16)
+    held = [r["count"] for r in scanned.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == 8000 and max(held) < 2 * 8000 / 16
+
+
 def test_ordered_scan_without_groups(skewed):
     got = ordered_scan(skewed, [], [F.col("k").asc()], sums={"rs": "v"}, chunks=5)
     w = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)

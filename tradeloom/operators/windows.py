Ordered scans keep one chunk of rows in each task

Symptom: build_party_history sorted up to three times as many rows in some tasks as in others, and such tasks spill first when the contracts grow.
Evidence: the window behind the ordered scan dealt its chunks out by hash, so several chunks of a party with many contracts met in one task; on 2.85 million contracts its largest task held 235 MB.
Fix: each chunk goes to the task that has its number, by the same shuffle as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2663 -> 2233 s, shuffle 8.32 -> 7.27 GB, spill 0.47 -> 0.12 GB, read 1.20 -> 1.20 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 872 -> 705 MB; at 6 GB of input CPU 10690 -> 8581 s, shuffle 45.82 -> 39.95 GB, spill 2.48 -> 1.13 GB, read 7.16 -> 7.16 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 1141 -> 906 MB; with hot keys, at 1 GB of input CPU 2410 -> 2816 s, shuffle 8.92 -> 7.64 GB, spill 0.45 -> 0.04 GB, read 1.17 -> 1.17 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 872 -> 671 MB.

@@ -7,7 +7,7 @@ into range *chunks* of bounded size:
 
 1. ``repartitionByRange`` on (group, order) cuts the global order into contiguous slices,
    and each row's slice number becomes its chunk;
-2. a window over (group, chunk) computes local row numbers, running sums, lags and leads;
+2. each chunk goes to a task of its own, where a window over (group, chunk) computes local row numbers, running sums, lags and leads;
 3. each chunk of a group that goes on over several chunks gets the totals of the group's earlier
    chunks and the boundary rows of the neighbouring chunks, by a window over chunk numbers;
 4. joining that table back adds the earlier chunks' totals, which gives exact results.
@@ -123,7 +123,10 @@ def ordered_scan(
     # adaptive execution may merge neighbouring ones; merged ranges stay contiguous and in
     # order, so partition ids still number the chunks in the group's order.
     ranged = base.repartitionByRange(int(chunks), *range_keys) if chunks else base.repartitionByRange(*range_keys)
-    sliced = ranged.withColumn("_chunk", F.spark_partition_id())
+    # Left to itself, the window would deal the chunks out by hash, and several chunks of a hot group would meet in
+    # one task.
+    tasks = int(chunks or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = ranged.withColumn("_chunk", F.spark_partition_id()).repartitionById(tasks, F.col("_chunk"))
 
     local_w = Window.partitionBy(*gk, "_chunk").orderBy(*order)
     local_run = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
