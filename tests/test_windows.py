@@ -74,6 +74,17 @@ def test_ordered_scan_gives_each_task_one_chunk(spark):
     assert sum(held) == 8000 and max(held) < 2 * 8000 / 16
 
 
+def test_ordered_scan_holds_no_column_twice(spark):
+    rows = [(None, 1, "x"), (None, 2, None), ("", 1, None), ("", 3, "y"), ("", 4, None), ("a", 2, "z"), ("a", 5, "w")]
+    df = spark.createDataFrame(rows, "g string, k int, v string")
+    scanned = ordered_scan(df, ["g"], [F.col("k").asc()], previous={"before": "v"}, known={"last": "v"}, row_number=None, chunks=3)
+    expected = [(None, 1, None, None), (None, 2, "x", "x"), ("", 1, None, None), ("", 3, None, None), ("", 4, "y", "y"),
+                ("a", 2, None, None), ("a", 5, "z", "z")]
+    assert set(map(tuple, scanned.select("g", "k", "before", "last").collect())) == set(expected)
+    held = scanned._jdf.queryExecution().analyzed().collectLeaves().apply(0).output()
+    assert held.size() == 7  # the three columns, the chunk, the place in it and the two results
+
+
 def test_ordered_scan_without_groups(skewed):
     got = ordered_scan(skewed, [], [F.col("k").asc()], sums={"rs": "v"}, chunks=5)
     w = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)

Ordered scans hold each column once in a row

Symptom: known_party_attributes spills while it sorts the moments of parties with many contracts.
Evidence: the scan added copies of the party and of every value to look back at, so each sorted row held most of its text twice; Spark's event log showed all spill in that sort.
Fix: the scan reads the columns where they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2067 -> 2058 s, shuffle 7.21 -> 6.88 GB, spill 0.43 -> 0.06 GB, read 1.16 -> 1.16 GB, longest task 29 -> 23 s, peak JVM execution memory of a task 872 -> 738 MB; at 6 GB of input CPU 9445 -> 9183 s, shuffle 41.38 -> 39.57 GB, spill 1.34 -> 0.61 GB, read 6.97 -> 6.97 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 1141 -> 738 MB; with hot keys, at 1 GB of input CPU 2135 -> 2103 s, shuffle 7.29 -> 6.89 GB, spill 0.32 -> 0.04 GB, read 1.13 -> 1.13 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 872 -> 738 MB.

@@ -109,16 +109,21 @@ def ordered_scan(
     previous = dict(previous or {})
     following = dict(following or {})
     known = dict(known or {})
-    key_exprs, gk = null_safe_keys(df, by)
-
-    value_exprs = (
-        [_col(c).alias(f"_sv{i}") for i, c in enumerate(sums.values())]
-        + [_col(c).alias(f"_pv{i}") for i, c in enumerate(previous.values())]
-        + [_col(c).alias(f"_fv{i}") for i, c in enumerate(following.values())]
-        + [_col(c).alias(f"_kv{i}") for i, c in enumerate(known.values())]
-    )
-    base = df.select("*", *key_exprs, *value_exprs)
-    range_keys = [*[F.col(k).asc() for k in gk], *order]
+    computed: list[Column] = []
+
+    def names_of(values: Mapping[str, object], prefix: str) -> list[str]:
+        """The columns that hold ``values``; those of ``df`` are read where they are, not held twice in each row."""
+        names = []
+        for i, c in enumerate(values.values()):
+            if not (isinstance(c, str) and c in df.columns):
+                computed.append(_col(c).alias(f"{prefix}{i}"))
+                c = f"{prefix}{i}"
+            names.append(c)
+        return names
+
+    sv, pv, fv, kv = names_of(sums, "_sv"), names_of(previous, "_pv"), names_of(following, "_fv"), names_of(known, "_kv")
+    base = df.select("*", *computed)
+    range_keys = [*[F.col(b).asc() for b in by], *order]
     # Without an explicit count the range exchange has the session's shuffle partitions and
     # adaptive execution may merge neighbouring ones; merged ranges stay contiguous and in
     # order, so partition ids still number the chunks in the group's order.
@@ -128,34 +133,32 @@ def ordered_scan(
     tasks = int(chunks or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = ranged.withColumn("_chunk", F.spark_partition_id()).repartitionById(tasks, F.col("_chunk"))
 
-    local_w = Window.partitionBy(*gk, "_chunk").orderBy(*order)
+    local_w = Window.partitionBy(*by, "_chunk").orderBy(*order)
     local_run = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local_cols = [F.row_number().over(local_w).alias("_lrn")]
-    for i in range(len(sums)):
-        local_cols += [
-            F.sum(f"_sv{i}").over(local_run).alias(f"_ls{i}"),
-            F.count(f"_sv{i}").over(local_run).alias(f"_lc{i}"),
-        ]
-    local_cols += [F.lag(f"_pv{i}").over(local_w).alias(f"_lp{i}") for i in range(len(previous))]
-    local_cols += [F.lead(f"_fv{i}").over(local_w).alias(f"_lf{i}") for i in range(len(following))]
+    for i, c in enumerate(sv):
+        local_cols += [F.sum(c).over(local_run).alias(f"_ls{i}"), F.count(c).over(local_run).alias(f"_lc{i}")]
+    local_cols += [F.lag(c).over(local_w).alias(f"_lp{i}") for i, c in enumerate(pv)]
+    local_cols += [F.lead(c).over(local_w).alias(f"_lf{i}") for i, c in enumerate(fv)]
     local_before = local_w.rowsBetween(Window.unboundedPreceding, -1)
-    local_cols += [F.last(f"_kv{i}", ignorenulls=True).over(local_before).alias(f"_lk{i}") for i in range(len(known))]
+    local_cols += [F.last(c, ignorenulls=True).over(local_before).alias(f"_lk{i}") for i, c in enumerate(kv)]
     if group_size:
-        local_cols.append(F.count(F.lit(1)).over(Window.partitionBy(*gk, "_chunk")).alias("_lsize"))
+        local_cols.append(F.count(F.lit(1)).over(Window.partitionBy(*by, "_chunk")).alias("_lsize"))
     # Both the per-chunk totals and the rows read this one materialisation: two separate
     # range exchanges would sample their bounds independently and could cut different chunks.
     work_dir(df.sparkSession)  # sets the checkpoint folder of a local session
     local = sliced.select("*", *local_cols).checkpoint()
 
-    totals = local.groupBy(*gk, "_chunk").agg(
+    gk = [f"_g{i}" for i in range(len(by))]
+    totals = local.groupBy(*(F.col(b).alias(g) for b, g in zip(by, gk)), F.col("_chunk").alias("_gchunk")).agg(
         F.max("_lrn").alias("_cnt"),
-        *[F.sum(f"_sv{i}").alias(f"_ts{i}") for i in range(len(sums))],
-        *[F.count(f"_sv{i}").alias(f"_tc{i}") for i in range(len(sums))],
-        *[F.max_by(f"_pv{i}", "_lrn").alias(f"_tl{i}") for i in range(len(previous))],
-        *[F.min_by(f"_fv{i}", "_lrn").alias(f"_tf{i}") for i in range(len(following))],
-        *[F.max_by(f"_kv{i}", F.when(F.col(f"_kv{i}").isNotNull(), F.col("_lrn"))).alias(f"_tk{i}") for i in range(len(known))],
+        *[F.sum(c).alias(f"_ts{i}") for i, c in enumerate(sv)],
+        *[F.count(c).alias(f"_tc{i}") for i, c in enumerate(sv)],
+        *[F.max_by(c, "_lrn").alias(f"_tl{i}") for i, c in enumerate(pv)],
+        *[F.min_by(c, "_lrn").alias(f"_tf{i}") for i, c in enumerate(fv)],
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("_lrn"))).alias(f"_tk{i}") for i, c in enumerate(kv)],
     )
-    chunk_w = Window.partitionBy(*gk).orderBy("_chunk")
+    chunk_w = Window.partitionBy(*gk).orderBy("_gchunk")
     earlier = chunk_w.rowsBetween(Window.unboundedPreceding, -1)
     offset_cols = [
         F.col("_cnt"),
@@ -172,10 +175,13 @@ def ordered_scan(
     offset_cols += [F.lag(f"_tl{i}").over(chunk_w).alias(f"_pl{i}") for i in range(len(previous))]
     offset_cols += [F.lead(f"_tf{i}").over(chunk_w).alias(f"_nf{i}") for i in range(len(following))]
     offset_cols += [F.last(f"_tk{i}", ignorenulls=True).over(earlier).alias(f"_ok{i}") for i in range(len(known))]
-    offsets = totals.select(*gk, "_chunk", *offset_cols).where("_parts > 1")
+    offsets = totals.select(*gk, "_gchunk", *offset_cols).where("_parts > 1")
 
     # A group within one chunk finds no offsets: what was computed in the chunk is whole.
-    joined = local.join(F.broadcast(offsets), on=[*gk, "_chunk"], how="left")
+    same_chunk = F.col("_chunk") == F.col("_gchunk")
+    for b, g in zip(by, gk):
+        same_chunk = same_chunk & F.col(b).eqNullSafe(F.col(g))
+    joined = local.join(F.broadcast(offsets), same_chunk, "left")
     out = [F.col(c) for c in df.columns]
     if row_number:
         out.append((F.coalesce("_ocnt", F.lit(0)) + F.col("_lrn")).cast("bigint").alias(row_number))
