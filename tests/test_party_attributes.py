@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tradeloom.plans.contract_chains import rings_of_three
+from tradeloom.plans.contract_chains import ring_links, rings_of_three
 from tradeloom.plans.party_attributes import PartyHistory, known_attributes, party_reports
 from tradeloom.session import scratch_database
 
@@ -82,3 +82,13 @@ def test_rings_equal_trying_all_threes(spark):
                         expected.append((currency, a, b, c, sum(s[0] for s in steps), min(s[1] for s in steps)))
     clean = spark.createDataFrame(rows, "notional_currency string, counterparty_id_1 string, counterparty_id_2 string, notional_amount float")
     assert sorted(map(tuple, rings_of_three(clean).collect())) == sorted(expected) and len(expected) > 20
+
+
+def test_links_that_can_be_in_no_ring_are_left_out(spark):
+    rows = [("EUR", "a", "b", 1.0), ("EUR", "b", "a", 2.0), ("EUR", "a", "b", 4.0), ("EUR", "b", "c", None), ("EUR", "c", "a", 5.0),
+            ("EUR", "d", "a", 6.0), ("EUR", "a", "d", 7.0), ("EUR", "e", "a", 6.0), ("EUR", "e", "b", 7.0), ("EUR", "a", "a", 8.0), ("EUR", None, "b", 9.0), ("USD", "a", "b", 3.0),
+            (None, "a", "b", 1.0), (None, "b", "c", 1.0), (None, "c", "a", 1.0)]
+    clean = spark.createDataFrame(rows, "notional_currency string, counterparty_id_1 string, counterparty_id_2 string, notional_amount float")
+    links = {(r.notional_currency, r.low, r.high): (r.out and tuple(r.out), r.back and tuple(r.back)) for r in ring_links(clean).collect()}
+    assert links == {("EUR", "b", "a"): ((1, 2.0), (2, 5.0)), ("EUR", "c", "b"): (None, (1, None)), ("EUR", "c", "a"): ((1, 5.0), None)}
+    assert [tuple(r) for r in rings_of_three(clean).collect()] == [("EUR", "a", "b", "c", 4, 5.0)]
